@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid import session
-from fuelgrid.operators import cleaning, scores, timeseries
+from fuelgrid.models import linear, trees
+from fuelgrid.models.scaling import ZScore
+from fuelgrid.operators import cleaning, sampling, scores, timeseries
 from fuelgrid.operators import telemetry as tel
+from fuelgrid.plans import experiments
 from fuelgrid.plans.fleet import Fleet
 from fuelgrid.sources import exports, writers
 
@@ -376,3 +379,123 @@ def save_run_config(spark: SparkSession, data_dir: str, run_id: str | None = Non
     writers.write_json_record(record, path)
     return writers.read_json_record(spark, path, record.schema)
 
+
+
+# --------------------------------------------------------------------------
+# Splits, pooling and scaling
+# --------------------------------------------------------------------------
+
+
+def split_vehicles(spark: SparkSession, data_dir: str, policy: str = "fleet",
+                   seed: int = 42) -> DataFrame:
+    """Whole vehicles cut into training and test sets by seeded hash order."""
+    return sampling.split_vehicles(Fleet(spark, data_dir).vehicles, policy, seed)
+
+
+def fleet_coverage(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Per split: vehicles offered, accepted, and their feature rows."""
+    fleet, c = _linear(spark, data_dir, period_s)
+    split = sampling.split_vehicles(fleet.vehicles, "fleet")
+    return sampling.fleet_coverage(fleet.audit(c), split)
+
+
+def pool_training_vehicles(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Feature rows of the accepted training vehicles (fleet split)."""
+    fleet = Fleet(spark, data_dir)
+    feats = fleet.clean(period_s, cleaning.LINEAR).features
+    return sampling.pool_vehicles(feats, sampling.split_vehicles(fleet.vehicles, "fleet"))
+
+
+def exclude_vehicle(spark: SparkSession, data_dir: str, vehicle_id: str | None = None,
+                    period_s: int = 30) -> DataFrame:
+    """All accepted vehicles' features but one named vehicle's.
+
+    Without ``vehicle_id`` the vehicle with the most feature rows is left out.
+    """
+    fleet = Fleet(spark, data_dir)
+    feats = fleet.persisted_features(fleet.clean(period_s, cleaning.LINEAR), "exclude_vehicle")
+    if vehicle_id is None:
+        vehicle_id = sampling.most_rows_vehicle(feats)
+    return feats.where(F.col("vehicle_id") != vehicle_id)
+
+
+def _leaderboard_data(spark, data_dir, job, cap=1_500_000):
+    fleet = Fleet(spark, data_dir)
+    return fleet, experiments.holdout_data(fleet, 120, "leaderboard", cap, job=job)
+
+
+def cap_training_rows(spark: SparkSession, data_dir: str, n: int = 1_500_000,
+                      seed: int = 42) -> DataFrame:
+    """Training rows capped at an exact count by seeded hash order."""
+    _, d = _leaderboard_data(spark, data_dir, "cap_training_rows", cap=None)
+    return sampling.cap_training_rows(d.train, n, seed)
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test rows z-scored with training statistics only."""
+    _, d = _leaderboard_data(spark, data_dir, "standardize_features")
+    model = ZScore(inputCols=["speed", "acceleration"],
+                   outputCols=["speed_z", "acceleration_z"]).fit(d.train)
+    rows = d.features.join(F.broadcast(d.split), "vehicle_id").where(
+        F.col("split").isin("train", "test"))
+    return model.transform(rows).select("vehicle_id", "bucket", "split", "speed_z",
+                                        "acceleration_z")
+
+
+def _linear_fit(spark, data_dir, kind):
+    _, d = _leaderboard_data(spark, data_dir, f"fit_{kind}")
+    fit = linear.LinearEstimator(kind).fit_moments(linear.moments(d.train))
+    return linear.coefficients_frame(spark, fit)
+
+
+def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients over the pooled training rows."""
+    return _linear_fit(spark, data_dir, "linear")
+
+
+def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge coefficients (alpha 1) over the pooled training rows."""
+    return _linear_fit(spark, data_dir, "ridge")
+
+
+def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso coefficients (alpha 0.1) over the pooled training rows."""
+    return _linear_fit(spark, data_dir, "lasso")
+
+
+def predict_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each linear model's prediction for every held-out feature row."""
+    _, d = _leaderboard_data(spark, data_dir, "predict_held_out")
+    mo = linear.moments(d.train)
+    out = None
+    for kind in ("linear", "ridge", "lasso"):
+        fit = linear.LinearEstimator(kind).fit_moments(mo)
+        part = d.test.select(F.lit(fit.name).alias("model_name"), "vehicle_id", "bucket",
+                             "fuel_rate", fit.predict().alias("prediction"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# --------------------------------------------------------------------------
+# Single models on the leaderboard split
+# --------------------------------------------------------------------------
+
+
+def _holdout_job(spark, data_dir, job, model):
+    _, d = _leaderboard_data(spark, data_dir, job)
+    return experiments.holdout_scores(model, d)
+
+
+def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One regression tree of depth 10, scored per held-out vehicle."""
+    return _holdout_job(spark, data_dir, "fit_decision_tree", trees.decision_tree())
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 100-tree random forest of depth 10, scored per held-out vehicle."""
+    return _holdout_job(spark, data_dir, "fit_random_forest", trees.random_forest())
+
+
+def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees (100 x depth 5, learning rate 0.1), scored per held-out vehicle."""
+    return _holdout_job(spark, data_dir, "fit_gradient_boosting", trees.gradient_boosting())
