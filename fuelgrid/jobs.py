@@ -9,15 +9,19 @@ and return what they read back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid import session
-from fuelgrid.models import linear, trees
-from fuelgrid.models.scaling import ZScore
+from fuelgrid.models import catalog, linear, trees
+from fuelgrid.models.extra_trees import ExtraTreesRegressor
+from fuelgrid.models.knn import KNNRegressor
+from fuelgrid.models.mlp import MLPRegressor
+from fuelgrid.models.scaling import Standardized, ZScore
 from fuelgrid.operators import cleaning, sampling, scores, timeseries
 from fuelgrid.operators import telemetry as tel
-from fuelgrid.plans import experiments
+from fuelgrid.plans import experiments, ingest
 from fuelgrid.plans.fleet import Fleet
 from fuelgrid.sources import exports, writers
 
@@ -499,3 +503,210 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (100 x depth 5, learning rate 0.1), scored per held-out vehicle."""
     return _holdout_job(spark, data_dir, "fit_gradient_boosting", trees.gradient_boosting())
+
+
+def fit_extra_trees(spark: SparkSession, data_dir: str, n_trees: int = 100,
+                    max_depth: int = 10) -> DataFrame:
+    """Extremely randomised trees (100 x depth 10), scored per held-out vehicle."""
+    model = Standardized(ExtraTreesRegressor(n_trees=n_trees, max_depth=max_depth, seed=42))
+    return _holdout_job(spark, data_dir, "fit_extra_trees", model)
+
+
+# --------------------------------------------------------------------------
+# Training strategies
+# --------------------------------------------------------------------------
+
+
+def _fleet_extra_trees(n_trees=200, max_depth=15):
+    return Standardized(ExtraTreesRegressor(n_trees=n_trees, max_depth=max_depth, seed=42))
+
+
+def _fleet_holdout(spark, data_dir, period_s=30):
+    fleet = Fleet(spark, data_dir)
+    d = experiments.holdout_data(fleet, period_s, "fleet", None, job="fleet_holdout")
+    return experiments.holdout_scores(_fleet_extra_trees(), d)
+
+
+def _single_vehicle(spark, data_dir, vehicle_id=None, period_s=30):
+    fleet = Fleet(spark, data_dir)
+    feats = fleet.persisted_features(fleet.clean(period_s, cleaning.LINEAR), "single_vehicle")
+    if vehicle_id is None:
+        vehicle_id = sampling.most_rows_vehicle(feats)
+    train = feats.where(F.col("vehicle_id") == vehicle_id)
+    test = feats.where(F.col("vehicle_id") != vehicle_id)
+    pred = experiments.predict(_fleet_extra_trees(), train, test)
+    return experiments.score_by_vehicle(pred)
+
+
+def fleet_holdout_scores(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Train on pooled fleet vehicles, score each held-out vehicle; writes CSV."""
+    table = _fleet_holdout(spark, data_dir, period_s)
+    path = f"{session.output_dir(spark, 'fleet_holdout_scores')}/scores"
+    writers.write_report(table, path)
+    return writers.read_report(spark, path, table.schema)
+
+
+def single_vehicle_transfer(spark: SparkSession, data_dir: str, vehicle_id: str | None = None,
+                            period_s: int = 30) -> DataFrame:
+    """Train on one vehicle (default: most feature rows), score every other."""
+    return _single_vehicle(spark, data_dir, vehicle_id, period_s)
+
+
+def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-vehicle against fleet training, summarised per strategy; writes CSV."""
+    single = _single_vehicle(spark, data_dir).withColumn("strategy", F.lit("single"))
+    fleet = _fleet_holdout(spark, data_dir).withColumn("strategy", F.lit("fleet"))
+    table = experiments.strategy_summary(single.unionByName(fleet))
+    path = f"{session.output_dir(spark, 'compare_strategies')}/summary"
+    writers.write_report(table, path)
+    return writers.read_report(spark, path, table.schema)
+
+
+def knn_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Mean label of the k nearest training rows in z-scored feature space."""
+    _, d = _leaderboard_data(spark, data_dir, "knn_regression")
+    pred = experiments.predict(Standardized(KNNRegressor(k)), d.train, d.test)
+    return pred.select("vehicle_id", "bucket", "fuel_rate", "prediction")
+
+
+def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-hidden-layer ReLU regressor (50, 25), scored per held-out vehicle."""
+    return _holdout_job(spark, data_dir, "fit_mlp", Standardized(MLPRegressor()))
+
+
+# --------------------------------------------------------------------------
+# Experiments
+# --------------------------------------------------------------------------
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine candidate regressors on one split, ranked by mean per-vehicle R².
+
+    Cleans once; writes the leaderboard and one score CSV per model, and
+    writes the winner and top three beside them.
+    """
+    fleet, d = _leaderboard_data(spark, data_dir, "model_leaderboard")
+    specs = [r.asDict() for r in fleet.table("model_specs").collect()]
+    train = d.train.persist()
+    test = d.test.persist()
+    per_model = None
+    for spec in sorted(specs, key=lambda s: s["model_name"]):
+        pred = experiments.predict(catalog.build(spec), train, test)
+        part = experiments.score_by_vehicle(pred).withColumn(
+            "model_name", F.lit(spec["model_name"]))
+        part = part.persist()
+        part.count()
+        per_model = part if per_model is None else per_model.unionByName(part)
+    out = session.output_dir(spark, "model_leaderboard")
+    writers.write_scores_by_model(per_model, f"{out}/scores")
+    board = experiments.leaderboard(per_model)
+    writers.write_report(board, f"{out}/leaderboard")
+    back = writers.read_report(spark, f"{out}/leaderboard", board.schema)
+    writers.write_report(back.where(F.col("rank") <= 3).select("rank", "model_name", "r2_mean"),
+                         f"{out}/top3")
+    return back
+
+
+def period_sweep(spark: SparkSession, data_dir: str, n_trees: int = 200,
+                 max_depth: int = 7, learning_rate: float = 0.1,
+                 cap: int = 100_000) -> DataFrame:
+    """Re-clean, refit and rescore at every valid sampling period.
+
+    The telemetry is parsed once and persisted for all periods; the split
+    is made once so every period starts from the same vehicles. Periods
+    without training rows are skipped. Writes the sweep table, the best
+    period and the 30 s trade-off.
+    """
+    fleet = Fleet(spark, data_dir)
+    periods = [r["period_s"] for r in scores.bandwidth_usage(fleet.table("sweep_periods"))
+               .where("valid").orderBy("period_s").collect()]
+    fleet.telemetry.persist()
+    split = sampling.split_vehicles(fleet.vehicles, "fleet").persist()
+    rows = None
+    for p in periods:
+        d = experiments.holdout_data(fleet, p, "fleet", cap, cleaning.LINEAR_COMPLETE,
+                                     job=f"period_sweep_{p}", split=split)
+        if d.train.limit(1).count() == 0:
+            continue
+        model = trees.gradient_boosting(n_trees, max_depth, learning_rate)
+        s = experiments.holdout_scores(model, d).withColumns({
+            "run_id": F.lit("sweep"), "model_name": F.lit("Gradient Boosting"),
+            "period_s": F.lit(p).cast("int")}).persist()
+        s.count()
+        rows = s if rows is None else rows.unionByName(s)
+    if rows is None:
+        raise ValueError("no sampling period has training rows")
+    sweep = scores.period_sweep_summary(rows).select(
+        "period", "period_s", "r2_mean", "r2_median", "r2_std", "rmse_mean", "rmse_std",
+        "n_vehicles", "n_good", "n_fair", "n_poor", "bandwidth_pct")
+    out = session.output_dir(spark, "period_sweep")
+    writers.write_report(sweep, f"{out}/sweep")
+    back = writers.read_report(spark, f"{out}/sweep", sweep.schema)
+    best = scores.best_row(back.withColumn("_g", F.lit(1)), ["_g"],
+                           [F.desc_nulls_last("r2_mean"), F.asc("period_s")]).drop("_g")
+    writers.write_report(best.select("period_s", "r2_mean", "n_vehicles"), f"{out}/best_period")
+    writers.write_report(
+        back.where(F.col("period_s") == 30).select(
+            "period_s", "r2_mean",
+            (F.lit(100.0) - F.col("bandwidth_pct")).alias("bandwidth_saved_pct")),
+        f"{out}/tradeoff_30s")
+    fleet.telemetry.unpersist()
+    return back
+
+
+def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
+                      n_trees: int = 200, max_depth: int = 7, learning_rate: float = 0.1,
+                      cap: int = 1_500_000) -> DataFrame:
+    """Carry-fill cleaning, final boosted model, per-vehicle scores.
+
+    Writes the scores as CSV, the fitted scaler and model (and checks that
+    the reloaded model predicts the same), the run configuration and the
+    vehicle audit.
+    """
+    fleet = Fleet(spark, data_dir)
+    cleaned = fleet.clean(period_s, cleaning.CARRY_COMPLETE)
+    out = session.output_dir(spark, "train_final_model")
+    cleaned.annotated.persist()
+    writers.write_table(fleet.audit(cleaned), f"{out}/audit")
+    d = experiments.holdout_data(fleet, period_s, "fleet", cap, cleaning.CARRY_COMPLETE,
+                                 job="train_final_model")
+    cleaned.annotated.unpersist()
+    pipeline = trees.gradient_boosting(n_trees, max_depth, learning_rate)
+    model = pipeline.fit(d.train)
+    model.write().overwrite().save(f"{out}/model")
+    reloaded = PipelineModel.load(f"{out}/model")
+    test = d.test.persist()
+    pred = model.transform(test).select("vehicle_id", "bucket", "fuel_rate", "prediction")
+    again = reloaded.transform(test).select("vehicle_id", "bucket",
+                                            F.col("prediction").alias("again"))
+    differs = pred.join(again, ["vehicle_id", "bucket"]).where(
+        ~F.col("prediction").eqNullSafe(F.col("again"))).count()
+    if differs:
+        raise RuntimeError(f"reloaded model disagrees on {differs} rows")
+    table = experiments.score_by_vehicle(pred)
+    writers.write_report(table, f"{out}/scores")
+    back = writers.read_report(spark, f"{out}/scores", table.schema)
+    summary = scores.score_summary(back.withColumn("_g", F.lit(1)), ["_g"])
+    config = summary.select(
+        F.lit("Gradient Boosting").alias("algorithm"),
+        F.array(F.lit("speed"), F.lit("acceleration")).alias("features"),
+        F.lit(period_s).cast("int").alias("period_s"),
+        F.lit(n_trees).cast("int").alias("n_trees"),
+        F.lit(max_depth).cast("int").alias("max_depth"),
+        "r2_mean", "r2_median", "rmse_mean",
+        F.lit(100.0 - 100.0 / period_s).alias("bandwidth_saved_pct"))
+    writers.write_json_record(config, f"{out}/run_config")
+    test.unpersist()
+    return back
+
+
+# --------------------------------------------------------------------------
+# Ingestion
+# --------------------------------------------------------------------------
+
+
+def ingest_fleet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate all exports; write telemetry (by vehicle), quarantine, file counts."""
+    fleet = Fleet(spark, data_dir)
+    out = session.output_dir(spark, "ingest_fleet_exports")
+    return ingest.ingest_exports(spark, fleet.lines, out)

@@ -59,3 +59,29 @@ class ZScore(Estimator, _ZScoreParams, DefaultParamsReadable, DefaultParamsWrita
         stds = [float(row[f"s_{c}"]) if row[f"s_{c}"] else 1.0 for c in cols]
         return ZScoreModel(inputCols=cols, outputCols=self.getOutputCols(),
                            means=means, stds=stds)
+
+
+class Standardized:
+    """Any estimator fitted on z-scored speed and acceleration.
+
+    The scaler is fitted on the training rows only and applied unchanged to
+    every scored row.
+    """
+
+    def __init__(self, estimator, features=("speed", "acceleration")):
+        self.estimator = estimator
+        self.features = list(features)
+
+    def fit(self, train: DataFrame) -> "StandardizedModel":
+        scaler = ZScore(inputCols=self.features,
+                        outputCols=[f"{c}_z" for c in self.features]).fit(train)
+        return StandardizedModel(scaler, self.estimator.fit(scaler.transform(train)))
+
+
+class StandardizedModel:
+    def __init__(self, scaler: ZScoreModel, model):
+        self.scaler = scaler
+        self.model = model
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(self.scaler.transform(df))

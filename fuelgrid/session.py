@@ -9,15 +9,28 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
+def ship_code() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    Batch functions passed to ``mapInPandas`` then run on executors that do
+    not have the package installed.
+    """
+    import fuelgrid
+
+    cloudpickle.register_pickle_by_value(fuelgrid)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the telemetry semantics depend on.
 
     Timestamps carry no zone and are read as UTC; adaptive execution
     coalesces small shuffles and splits skewed join partitions.
     """
+    ship_code()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
