@@ -61,13 +61,16 @@ class KNNModel:
         ref = self._reference_points().persist()
         span_row = ref.agg(F.min("x0"), F.max("x0"), F.min("x1"), F.max("x1"),
                            F.count("*")).first()
-        queries = df.select(F.col(a).alias("q0"), F.col(b).alias("q1")).distinct()
+        queries = df.select(F.col(a).alias("q0"), F.col(b).alias("q1")).distinct().persist()
         lo0, hi0, lo1, hi1, n_ref = span_row
-        span = max(hi0 - lo0, hi1 - lo1, 1e-12)
-        h = span / max(1.0, math.sqrt(n_ref / k))
+        # The block is certain to hold every point once h spans training
+        # points and queries together.
+        q = queries.agg(F.min("q0"), F.max("q0"), F.min("q1"), F.max("q1")).first()
+        span = max(max(hi0, q[1]) - min(lo0, q[0]), max(hi1, q[3]) - min(lo1, q[2]), 1e-12)
+        h = max(hi0 - lo0, hi1 - lo1, 1e-12) / max(1.0, math.sqrt(n_ref / k))
         answers = None
-        pending = queries.persist()
-        held = [ref, pending]
+        pending = queries
+        held = [ref, queries]
         while True:
             cells = ref.select("*", F.floor(F.col("x0") / h).alias("cx"),
                                F.floor(F.col("x1") / h).alias("cy"))
