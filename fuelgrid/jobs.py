@@ -52,7 +52,8 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines set aside for a wrong cell count, bad time or bad value."""
-    return exports.quarantine_bad_lines(Fleet(spark, data_dir).lines)
+    fleet = Fleet(spark, data_dir)
+    return exports.quarantine_bad_lines(fleet.lines, fleet.n_files)
 
 
 # --------------------------------------------------------------------------
@@ -68,13 +69,13 @@ def drop_invalid_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle and signal: readings surviving time parsing, and their span."""
     fleet = Fleet(spark, data_dir)
-    return tel.select_signals(fleet.telemetry, fleet.header_flags)
+    return tel.select_signals(fleet.telemetry, fleet.header_flags, fleet.n_files)
 
 
 def require_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles whose headers carry the fuel counter and a speed source."""
     fleet = Fleet(spark, data_dir)
-    return tel.require_signals(fleet.telemetry, fleet.header_flags)
+    return tel.require_signals(fleet.telemetry, fleet.header_flags, fleet.n_files)
 
 
 # --------------------------------------------------------------------------
@@ -201,7 +202,7 @@ def iqr_filter(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFr
 def require_min_rows(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Each clean vehicle's row counts against the cleaning gates."""
     fleet, c = _linear(spark, data_dir, period_s)
-    return cleaning.require_min_rows(fleet.status, c.gate_counts, c.preset)
+    return cleaning.require_min_rows(c.status, c.gate_counts, c.preset, fleet.n_files)
 
 
 def vehicle_audit(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
@@ -219,7 +220,7 @@ def _clean_and_write(spark, data_dir, period_s, preset, job):
     c.annotated.persist()
     writers.write_table(c.features, f"{out}/features")
     writers.write_table(fleet.audit(c), f"{out}/audit")
-    c.annotated.unpersist()
+    c.release()
     return spark.read.parquet(f"{out}/features")
 
 

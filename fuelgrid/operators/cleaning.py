@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from fuelgrid.functions import columns as C
 from fuelgrid.operators import timeseries as T
 from fuelgrid.operators.joins import lookup_join
-from fuelgrid.operators.telemetry import vehicle_status_flags
+from fuelgrid.operators.telemetry import with_header_flags
 
 FEATURE_COLUMNS = ["vehicle_id", "bucket", "speed", "acceleration", "fuel_rate"]
 
@@ -58,15 +58,51 @@ CARRY_COMPLETE = Preset(fill="carry", complete_cases=True, fill_limit=3)
 PRESETS = {"linear": LINEAR, "linear_complete": LINEAR_COMPLETE, "carry_complete": CARRY_COMPLETE}
 
 
-def eligible_buckets(telemetry: DataFrame, status: DataFrame, period_s: int) -> DataFrame:
-    """Bucket means of the clean telemetry, with the vehicle's header flags."""
-    ok = status.where(
+def bucket_summary(telemetry: DataFrame, period_s: int) -> DataFrame:
+    """One row per vehicle and bucket (null bucket: lines without a valid time).
+
+    Holds the bucket means and the line counts and bad-value flags the
+    vehicle checks need, so the raw lines are scanned and shuffled once for
+    both. The aggregate combines partially before its shuffle.
+    """
+    period_s = T.check_period(period_s)
+    reading = (F.col("gps_speed").isNotNull() | F.col("obd_speed").isNotNull()
+               | F.col("fuel_consumed").isNotNull())
+    bucket = F.when(F.col("ts").isNotNull(), T.bucket_of(F.col("ts"), period_s))
+    return telemetry.groupBy("vehicle_id", bucket.alias("bucket")).agg(
+        F.count("*").alias("n_lines"),
+        F.bool_or("bad_value").alias("any_bad_value"),
+        F.count_if(reading & F.col("ts").isNotNull()).alias("n_readings"),
+        *[F.avg(c).alias(c) for c in C.SIGNALS],
+    )
+
+
+def status_from_summary(summary: DataFrame, header_flags: DataFrame,
+                        max_vehicles: int | None = None) -> DataFrame:
+    """Per vehicle: lines, lines with a valid time, bad values, header signals."""
+    counts = summary.groupBy("vehicle_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.col("n_lines"))), F.lit(0))
+        .cast("bigint").alias("n_valid_time"),
+        F.bool_or("any_bad_value").alias("any_bad_value"),
+    )
+    return with_header_flags(counts, header_flags, max_vehicles)
+
+
+def clean_vehicles(status: DataFrame) -> DataFrame:
+    """Vehicles with a valid time, a fuel and a speed column, and no bad value."""
+    return status.where(
         F.col("has_fuel") & (F.col("has_gps") | F.col("has_obd"))
         & ~F.col("any_bad_value") & (F.col("n_valid_time") > 0)
     ).select("vehicle_id", "has_gps", "has_obd")
-    rows = telemetry.where(F.col("ts").isNotNull()).select("vehicle_id", "ts", *C.SIGNALS)
-    buckets = T.resample_mean(rows, period_s)
-    return lookup_join(buckets, ok, "vehicle_id", "inner")
+
+
+def buckets_from_summary(summary: DataFrame, status: DataFrame,
+                         max_vehicles: int | None = None) -> DataFrame:
+    """Bucket means of clean vehicles, with their header flags."""
+    rows = summary.where(F.col("bucket").isNotNull() & (F.col("n_readings") > 0)).select(
+        "vehicle_id", "bucket", *C.SIGNALS)
+    return lookup_join(rows, clean_vehicles(status), "vehicle_id", "inner", max_vehicles)
 
 
 def filled_grid(buckets: DataFrame, preset: Preset) -> DataFrame:
@@ -149,13 +185,11 @@ def vehicle_gate_counts(annotated: DataFrame, preset: Preset) -> DataFrame:
     )
 
 
-def require_min_rows(status: DataFrame, gate_counts: DataFrame, preset: Preset) -> DataFrame:
+def require_min_rows(status: DataFrame, gate_counts: DataFrame, preset: Preset,
+                     max_vehicles: int | None = None) -> DataFrame:
     """Where every clean vehicle stands against the row-count gates."""
-    base = status.where(
-        F.col("has_fuel") & (F.col("has_gps") | F.col("has_obd"))
-        & ~F.col("any_bad_value") & (F.col("n_valid_time") > 0)
-    ).select("vehicle_id")
-    out = lookup_join(base, gate_counts, "vehicle_id", "left")
+    base = clean_vehicles(status).select("vehicle_id")
+    out = lookup_join(base, gate_counts, "vehicle_id", "left", max_vehicles)
     n_filled = F.coalesce(F.col("n_filled"), F.lit(0)).cast("bigint")
     reached_rates = n_filled >= preset.min_filled
     n_rates = F.when(reached_rates, F.coalesce("n_rates", F.lit(0))).otherwise(0).cast("bigint")
@@ -172,14 +206,14 @@ def require_min_rows(status: DataFrame, gate_counts: DataFrame, preset: Preset)
 
 
 def vehicle_audit(vehicles: DataFrame, status: DataFrame, gate_counts: DataFrame,
-                  preset: Preset) -> DataFrame:
+                  preset: Preset, max_vehicles: int | None = None) -> DataFrame:
     """Every listed vehicle with the first cleaning gate it failed, or accepted.
 
     ``vehicles`` has one row per distinct ``vehicle_id``; vehicles whose files
     are all empty are rejected for having no valid time.
     """
-    out = lookup_join(vehicles, status, "vehicle_id", "left")
-    out = lookup_join(out, gate_counts, "vehicle_id", "left")
+    out = lookup_join(vehicles, status, "vehicle_id", "left", max_vehicles)
+    out = lookup_join(out, gate_counts, "vehicle_id", "left", max_vehicles)
     n_lines = F.coalesce(F.col("n_lines"), F.lit(0))
     n_filled = F.coalesce(F.col("n_filled"), F.lit(0))
     n_rates = F.coalesce(F.col("n_rates"), F.lit(0))
@@ -216,16 +250,27 @@ class Cleaned:
     status: DataFrame
     gate_counts: DataFrame
     preset: Preset
+    summary: DataFrame | None = None
 
     @property
     def features(self) -> DataFrame:
         return features(self.annotated)
 
+    def release(self) -> None:
+        """Drop cached intermediate data."""
+        if self.summary is not None:
+            self.summary.unpersist()
+        self.annotated.unpersist()
+
 
 def clean(telemetry: DataFrame, header_flags: DataFrame, period_s: int,
-          preset: Preset = LINEAR) -> Cleaned:
+          preset: Preset = LINEAR, max_vehicles: int | None = None) -> Cleaned:
     """Run one cleaning preset over the whole fleet."""
-    status = vehicle_status_flags(telemetry, header_flags)
-    buckets = eligible_buckets(telemetry, status, period_s)
+    # Persisted: the vehicle checks and the bucket means both read it, so the
+    # raw lines are scanned and shuffled once.
+    summary = bucket_summary(telemetry, period_s).persist()
+    status = status_from_summary(summary, header_flags, max_vehicles)
+    buckets = buckets_from_summary(summary, status, max_vehicles)
     annotated = annotate(buckets, period_s, preset)
-    return Cleaned(annotated, status, vehicle_gate_counts(annotated, preset), preset)
+    return Cleaned(annotated, status, vehicle_gate_counts(annotated, preset), preset,
+                   summary)

@@ -14,14 +14,18 @@ def lookup_join(
     small: DataFrame,
     on: str | list[str],
     how: str = "inner",
+    max_rows: int | None = None,
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join a lookup table (one row per key) onto a large table.
+    """Join a lookup table (at most one row per key) onto a large table.
 
-    The lookup is counted first; it is broadcast only when its row count is
-    within ``row_limit``, otherwise Spark shuffles both sides and adaptive
-    execution splits skewed partitions of the large side.
+    ``max_rows`` is an upper bound on the lookup's rows known from a cheap
+    source (for per-file and per-vehicle lookups, the number of listed
+    files). The lookup is broadcast only when that bound is within
+    ``row_limit``. Otherwise both sides are shuffled; adaptive execution
+    still turns the join into a broadcast when the lookup's measured size
+    is small, and splits skewed partitions of the large side.
     """
-    if small.count() <= row_limit:
+    if max_rows is not None and max_rows <= row_limit and how != "right":
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

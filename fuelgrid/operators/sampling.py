@@ -105,10 +105,11 @@ def cap_training_rows(rows: DataFrame, n: int = 1_500_000, seed: int = 42) -> Da
     return ranked.where(F.col("ord") <= n).drop("_h", "ord")
 
 
-def pool_vehicles(features: DataFrame, split: DataFrame, which: str = "train") -> DataFrame:
+def pool_vehicles(features: DataFrame, split: DataFrame, which: str = "train",
+                  max_vehicles: int | None = None) -> DataFrame:
     """Feature rows of the vehicles marked ``which`` in the split."""
     chosen = split.where(F.col("split") == which).select("vehicle_id")
-    return lookup_join(features, chosen, "vehicle_id", "left_semi")
+    return lookup_join(features, chosen, "vehicle_id", "left_semi", max_vehicles)
 
 
 def exclude_vehicles(features: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -125,9 +126,11 @@ def most_rows_vehicle(features: DataFrame) -> str:
     return top[0]["vehicle_id"]
 
 
-def fleet_coverage(audit: DataFrame, split: DataFrame) -> DataFrame:
+def fleet_coverage(audit: DataFrame, split: DataFrame,
+                   max_vehicles: int | None = None) -> DataFrame:
     """Per split: vehicles offered, vehicles accepted, and their feature rows."""
-    joined = lookup_join(split.select("vehicle_id", "split"), audit, "vehicle_id", "left")
+    joined = lookup_join(split.select("vehicle_id", "split"), audit, "vehicle_id", "left",
+                         max_vehicles)
     accepted = F.col("status") == "accepted"
     return joined.groupBy("split").agg(
         F.count("*").alias("n_vehicles"),

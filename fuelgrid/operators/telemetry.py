@@ -21,13 +21,14 @@ def drop_invalid_time(telemetry: DataFrame) -> DataFrame:
     ).withColumn("no_valid_time", F.col("n_valid_time") == 0)
 
 
-def require_signals(telemetry: DataFrame, header_flags: DataFrame) -> DataFrame:
+def require_signals(telemetry: DataFrame, header_flags: DataFrame,
+                    max_vehicles: int | None = None) -> DataFrame:
     """Per vehicle with data: which signals its headers name, and eligibility.
 
     Header presence decides: a fuel column that is never filled still counts.
     """
     vehicles = telemetry.select("vehicle_id").distinct()
-    out = lookup_join(vehicles, header_flags, "vehicle_id", "left")
+    out = lookup_join(vehicles, header_flags, "vehicle_id", "left", max_vehicles)
     return out.select(
         "vehicle_id",
         F.coalesce("has_gps", F.lit(False)).alias("has_gps"),
@@ -38,7 +39,8 @@ def require_signals(telemetry: DataFrame, header_flags: DataFrame) -> DataFrame:
     )
 
 
-def select_signals(telemetry: DataFrame, header_flags: DataFrame) -> DataFrame:
+def select_signals(telemetry: DataFrame, header_flags: DataFrame,
+                   max_vehicles: int | None = None) -> DataFrame:
     """Per vehicle and signal named in its headers: readings and their time span.
 
     Rows with no valid time, or carrying no signal at all, are ignored.
@@ -57,7 +59,7 @@ def select_signals(telemetry: DataFrame, header_flags: DataFrame) -> DataFrame:
             F.max(F.when(reading, F.col("ts"))).alias(f"last_{s}"),
         ]
     per_vehicle = rows.groupBy("vehicle_id").agg(*aggs)
-    per_vehicle = lookup_join(per_vehicle, header_flags, "vehicle_id", "left")
+    per_vehicle = lookup_join(per_vehicle, header_flags, "vehicle_id", "left", max_vehicles)
     present = {"gps_speed": "has_gps", "obd_speed": "has_obd", "fuel_consumed": "has_fuel"}
     stacked = F.explode(F.array(*[
         F.struct(
@@ -74,14 +76,20 @@ def select_signals(telemetry: DataFrame, header_flags: DataFrame) -> DataFrame:
             .select("vehicle_id", "sig.signal", "sig.n_readings", "sig.first_ts", "sig.last_ts"))
 
 
-def vehicle_status_flags(telemetry: DataFrame, header_flags: DataFrame) -> DataFrame:
+def vehicle_status_flags(telemetry: DataFrame, header_flags: DataFrame,
+                         max_vehicles: int | None = None) -> DataFrame:
     """Per vehicle with data lines: counts and flags the early cleaning gates use."""
     counts = telemetry.groupBy("vehicle_id").agg(
         F.count("*").alias("n_lines"),
         F.count("ts").alias("n_valid_time"),
         F.bool_or("bad_value").alias("any_bad_value"),
     )
-    out = lookup_join(counts, header_flags, "vehicle_id", "left")
+    return with_header_flags(counts, header_flags, max_vehicles)
+
+
+def with_header_flags(counts: DataFrame, header_flags: DataFrame,
+                      max_vehicles: int | None = None) -> DataFrame:
+    out = lookup_join(counts, header_flags, "vehicle_id", "left", max_vehicles)
     return out.select(
         "vehicle_id", "n_lines", "n_valid_time", "any_bad_value",
         F.coalesce("has_gps", F.lit(False)).alias("has_gps"),

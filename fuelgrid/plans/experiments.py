@@ -37,10 +37,10 @@ def holdout_data(fleet: Fleet, period_s: int, policy: str, cap: int | None,
     if split is None:
         split = sampling.split_vehicles(fleet.vehicles, policy, seed)
     split = split.persist()
-    train = sampling.pool_vehicles(feats, split, "train")
+    train = sampling.pool_vehicles(feats, split, "train", fleet.n_files)
     if cap is not None:
         train = sampling.cap_training_rows(train, cap, seed)
-    test = sampling.pool_vehicles(feats, split, "test")
+    test = sampling.pool_vehicles(feats, split, "test", fleet.n_files)
     return HoldoutData(feats, split, train, test)
 
 

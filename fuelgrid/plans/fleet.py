@@ -35,9 +35,14 @@ class Fleet:
     def files(self) -> DataFrame:
         return self.table("export_files")
 
+    @cached_property
+    def n_files(self) -> int:
+        """Listed files: a cheap upper bound on per-file and per-vehicle lookups."""
+        return self.files.count()
+
     @cached_property
     def telemetry(self) -> DataFrame:
-        return exports.read_telemetry(self.lines)
+        return exports.read_telemetry(self.lines, self.n_files)
 
     @cached_property
     def header_flags(self) -> DataFrame:
@@ -45,7 +50,7 @@ class Fleet:
 
     @cached_property
     def status(self) -> DataFrame:
-        return vehicle_status_flags(self.telemetry, self.header_flags)
+        return vehicle_status_flags(self.telemetry, self.header_flags, self.n_files)
 
     @cached_property
     def vehicles(self) -> DataFrame:
@@ -53,16 +58,18 @@ class Fleet:
         return exports.list_vehicles(self.files).select("vehicle_id").distinct()
 
     def buckets(self, period_s: int) -> DataFrame:
-        return cleaning.eligible_buckets(self.telemetry, self.status, period_s)
+        """Bucket means of clean vehicles, with their header flags."""
+        summary = cleaning.bucket_summary(self.telemetry, period_s).persist()
+        status = cleaning.status_from_summary(summary, self.header_flags, self.n_files)
+        return cleaning.buckets_from_summary(summary, status, self.n_files)
 
     def clean(self, period_s: int, preset: cleaning.Preset = cleaning.LINEAR) -> cleaning.Cleaned:
-        annotated = cleaning.annotate(self.buckets(period_s), period_s, preset)
-        return cleaning.Cleaned(annotated, self.status,
-                                cleaning.vehicle_gate_counts(annotated, preset), preset)
+        return cleaning.clean(self.telemetry, self.header_flags, period_s, preset,
+                              self.n_files)
 
     def audit(self, cleaned: cleaning.Cleaned) -> DataFrame:
-        return cleaning.vehicle_audit(self.vehicles, self.status, cleaned.gate_counts,
-                                      cleaned.preset)
+        return cleaning.vehicle_audit(self.vehicles, cleaned.status, cleaned.gate_counts,
+                                      cleaned.preset, self.n_files)
 
     def persisted_features(self, cleaned: cleaning.Cleaned, job: str) -> DataFrame:
         """Write the features once and read them back.

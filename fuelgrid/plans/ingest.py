@@ -25,7 +25,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fuelgrid.functions import columns as C
 from fuelgrid.operators import cleaning
-from fuelgrid.operators.telemetry import vehicle_status_flags
 from fuelgrid.sources import exports, writers
 
 INGEST_COLUMNS = [c for c in exports.TELEMETRY_COLUMNS if c != "bad_value"]
@@ -114,12 +113,10 @@ class FeatureStore:
         lines = all_lines.join(touched_files, "file_path", "left_semi")
         telemetry = exports.read_telemetry(lines)
         flags = exports.vehicle_header_flags(lines)
-        status = vehicle_status_flags(telemetry, flags)
-        buckets = cleaning.eligible_buckets(telemetry, status, self.period_s)
-        annotated = cleaning.annotate(buckets, self.period_s, self.preset)
-        gates = cleaning.vehicle_gate_counts(annotated, self.preset)
-        fresh = cleaning.features(annotated)
-        fresh_audit = cleaning.vehicle_audit(touched, status, gates, self.preset)
+        cleaned = cleaning.clean(telemetry, flags, self.period_s, self.preset)
+        fresh = cleaned.features
+        fresh_audit = cleaning.vehicle_audit(touched, cleaned.status, cleaned.gate_counts,
+                                             self.preset)
         old = self.features()
         old_audit = self.audit()
         if old is not None:

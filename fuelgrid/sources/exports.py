@@ -51,16 +51,17 @@ def _cell(cells, idx):
     return F.when(idx > 0, F.get(cells, idx - 1))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, max_files: int | None = None) -> DataFrame:
     """Typed rows of every data line, with the checks that decide quarantine.
 
     Beside the telemetry columns it keeps ``line``, ``count_mismatch``,
     ``bad_time`` and ``bad_signal`` so validation and ingestion share one scan.
+    ``max_files`` bounds the number of files, and so of header rows.
     """
     lines = distinct_lines(lines)
     headers = file_headers(lines)
     data = lines.where(F.col("line_no") >= 2)
-    joined = lookup_join(data, headers, "file_path")
+    joined = lookup_join(data, headers, "file_path", max_rows=max_files)
     cells = F.split(F.col("line"), ",", -1)
     mismatch = F.size(cells) != F.col("n_header_cells")
     ok = ~mismatch
@@ -96,14 +97,14 @@ TELEMETRY_COLUMNS = [
 ]
 
 
-def read_telemetry(lines: DataFrame) -> DataFrame:
+def read_telemetry(lines: DataFrame, max_files: int | None = None) -> DataFrame:
     """Typed telemetry, one row per data line, cells bound by header name."""
-    return parse_lines(lines).select(*TELEMETRY_COLUMNS)
+    return parse_lines(lines, max_files).select(*TELEMETRY_COLUMNS)
 
 
-def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
+def quarantine_bad_lines(lines: DataFrame, max_files: int | None = None) -> DataFrame:
     """Data lines with a wrong cell count, an unreadable time or a malformed value."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, max_files)
     reason = (
         F.when(F.col("count_mismatch"), "cell_count")
         .when(F.col("bad_time"), "bad_time")
