@@ -9,6 +9,8 @@ and return what they read back.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from fuelgrid.models.mlp import MLPRegressor
 from fuelgrid.models.scaling import Standardized, ZScore
 from fuelgrid.operators import cleaning, sampling, scores, timeseries
 from fuelgrid.operators import telemetry as tel
-from fuelgrid.plans import experiments, ingest
+from fuelgrid.plans import experiments, ingest, parallel
 from fuelgrid.plans.fleet import Fleet
 from fuelgrid.sources import exports, writers
 
@@ -555,8 +557,13 @@ def single_vehicle_transfer(spark: SparkSession, data_dir: str, vehicle_id: str
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-vehicle against fleet training, summarised per strategy; writes CSV."""
-    single = _single_vehicle(spark, data_dir).withColumn("strategy", F.lit("single"))
-    fleet = _fleet_holdout(spark, data_dir).withColumn("strategy", F.lit("fleet"))
+    def scored(fn, strategy):
+        part = fn(spark, data_dir).withColumn("strategy", F.lit(strategy)).persist()
+        part.count()
+        return part
+
+    single, fleet = parallel.run_side_by_side(
+        spark, [partial(scored, _single_vehicle, "single"), partial(scored, _fleet_holdout, "fleet")])
     table = experiments.strategy_summary(single.unionByName(fleet))
     path = f"{session.output_dir(spark, 'compare_strategies')}/summary"
     writers.write_report(table, path)
@@ -590,14 +597,20 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [r.asDict() for r in fleet.table("model_specs").collect()]
     train = d.train.persist()
     test = d.test.persist()
-    per_model = None
-    for spec in sorted(specs, key=lambda s: s["model_name"]):
+    train.count()
+    test.count()
+
+    def one_model(spec):
         pred = experiments.predict(catalog.build(spec), train, test)
         part = experiments.score_by_vehicle(pred).withColumn(
-            "model_name", F.lit(spec["model_name"]))
-        part = part.persist()
+            "model_name", F.lit(spec["model_name"])).persist()
         part.count()
-        per_model = part if per_model is None else per_model.unionByName(part)
+        return part
+
+    # The candidates share one split and are fitted independently: run them together.
+    parts = parallel.run_side_by_side(
+        spark, [partial(one_model, s) for s in sorted(specs, key=lambda s: s["model_name"])])
+    per_model = reduce(DataFrame.unionByName, parts)
     out = session.output_dir(spark, "model_leaderboard")
     writers.write_scores_by_model(per_model, f"{out}/scores")
     board = experiments.leaderboard(per_model)
@@ -623,20 +636,26 @@ def period_sweep(spark: SparkSession, data_dir: str, n_trees: int = 200,
                .where("valid").orderBy("period_s").collect()]
     fleet.telemetry.persist()
     split = sampling.split_vehicles(fleet.vehicles, "fleet").persist()
-    rows = None
-    for p in periods:
+    split.count()
+
+    def one_period(p):
         d = experiments.holdout_data(fleet, p, "fleet", cap, cleaning.LINEAR_COMPLETE,
                                      job=f"period_sweep_{p}", split=split)
         if d.train.limit(1).count() == 0:
-            continue
+            return None
         model = trees.gradient_boosting(n_trees, max_depth, learning_rate)
         s = experiments.holdout_scores(model, d).withColumns({
             "run_id": F.lit("sweep"), "model_name": F.lit("Gradient Boosting"),
             "period_s": F.lit(p).cast("int")}).persist()
         s.count()
-        rows = s if rows is None else rows.unionByName(s)
-    if rows is None:
+        return s
+
+    # Periods are independent fits over small feature tables: run them together.
+    fitted = [s for s in parallel.run_side_by_side(
+        spark, [partial(one_period, p) for p in periods]) if s is not None]
+    if not fitted:
         raise ValueError("no sampling period has training rows")
+    rows = reduce(DataFrame.unionByName, fitted)
     sweep = scores.period_sweep_summary(rows).select(
         "period", "period_s", "r2_mean", "r2_median", "r2_std", "rmse_mean", "rmse_std",
         "n_vehicles", "n_good", "n_fair", "n_poor", "bandwidth_pct")
