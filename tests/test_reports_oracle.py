@@ -35,6 +35,12 @@ CASES = [
     ("list_vehicles", exports_sql.LIST_VEHICLES_SQL, ["file_path"]),
     ("vehicle_id_from_path", exports_sql.VEHICLE_ID_FROM_PATH_SQL, ["file_path"]),
     ("header_layouts", exports_sql.HEADER_LAYOUTS_SQL, ["header"]),
+    ("read_telemetry", exports_sql.READ_TELEMETRY_SQL, ["file_path", "line_no"]),
+    ("quarantine_bad_lines", exports_sql.QUARANTINE_BAD_LINES_SQL, ["file_path", "line_no"]),
+    ("drop_invalid_time", exports_sql.DROP_INVALID_TIME_SQL, ["vehicle_id"]),
+    ("select_signals", exports_sql.SELECT_SIGNALS_SQL, ["vehicle_id", "signal"]),
+    ("require_signals", exports_sql.REQUIRE_SIGNALS_SQL, ["vehicle_id"]),
+    ("resample_mean", exports_sql.RESAMPLE_MEAN_SQL, ["vehicle_id", "bucket"]),
 ]
 
 
@@ -53,6 +59,7 @@ def test_matches_reference_sql(spark, data_root, folder, name, sql, keys):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{folder} tables not present")
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     expected = con.execute(sql).fetchdf()
