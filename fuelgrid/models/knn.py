@@ -11,6 +11,11 @@ Distributed search
   point outside the block is farther than h, so a query whose k-th
   candidate lies within h is final. The others retry with h doubled, and
   once h spans the whole feature range the block holds every point.
+* h starts well below the mean spacing of the training points (by the
+  factor ``start_shrink``). Standardised driving features crowd around a
+  few values, so queries there finish on a block close to their own k-th
+  distance instead of joining thousands of candidates; queries in sparse
+  regions take a few more doubling rounds.
 * At most k training rows per identical point can ever be chosen (ties go
   to the smallest keys), so each identical point keeps its k smallest keys
   first, in two salted rounds that never gather one hot point in one task.
@@ -25,9 +30,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fuelgrid import session
+
 
 class KNNModel:
-    def __init__(self, train: DataFrame, k: int, features, label: str, keys, salt: int):
+    def __init__(self, train: DataFrame, k: int, features, label: str, keys, salt: int,
+                 start_shrink: float = 16.0):
+        self.start_shrink = start_shrink
         self.train = train
         self.k = k
         self.features = list(features)
@@ -52,6 +61,7 @@ class KNNModel:
     def transform(self, df: DataFrame) -> DataFrame:
         a, b = self.features
         k = self.k
+        session.shared_root(df.sparkSession)
         n_train = self.train.count()
         if n_train == 0:
             raise ValueError("no training rows")
@@ -67,10 +77,9 @@ class KNNModel:
         # points and queries together.
         q = queries.agg(F.min("q0"), F.max("q0"), F.min("q1"), F.max("q1")).first()
         span = max(max(hi0, q[1]) - min(lo0, q[0]), max(hi1, q[3]) - min(lo1, q[2]), 1e-12)
-        h = max(hi0 - lo0, hi1 - lo1, 1e-12) / max(1.0, math.sqrt(n_ref / k))
+        h = max(hi0 - lo0, hi1 - lo1, 1e-12) / max(1.0, math.sqrt(n_ref / k)) / self.start_shrink
         answers = None
         pending = queries
-        held = [ref, queries]
         while True:
             cells = ref.select("*", F.floor(F.col("x0") / h).alias("cx"),
                                F.floor(F.col("x1") / h).alias("cy"))
@@ -88,19 +97,18 @@ class KNNModel:
                 F.count("*").alias("n"), F.max("d2").alias("kth"), F.avg("y").alias("prediction"))
             final = h >= span
             done = per_query.where((F.col("n") >= k) & (F.col("kth") <= h * h) | F.lit(final))
-            done = done.select("q0", "q1", "prediction").persist()
-            held.append(done)
+            # Each round is checkpointed: the next round's plan starts from
+            # stored rows instead of nesting every earlier round twice.
+            done = done.select("q0", "q1", "prediction").checkpoint()
             answers = done if answers is None else answers.unionByName(done)
             if final:
                 break
-            pending = pending.join(done.select("q0", "q1"), ["q0", "q1"], "left_anti").persist()
-            held.append(pending)
-            if pending.count() == 0:
+            pending = pending.join(done.select("q0", "q1"), ["q0", "q1"], "left_anti").checkpoint()
+            if pending.isEmpty():
                 break
             h *= 2.0
         out = df.join(answers.withColumnRenamed("q0", a).withColumnRenamed("q1", b), [a, b],
                       "left")
-        self._held = held
         return out
 
 
@@ -108,7 +116,9 @@ class KNNRegressor:
     """Estimator of :class:`KNNModel` on two feature columns."""
 
     def __init__(self, k: int = 5, features=("speed_z", "acceleration_z"),
-                 label: str = "fuel_rate", keys=("vehicle_id", "bucket"), salt: int = 16):
+                 label: str = "fuel_rate", keys=("vehicle_id", "bucket"), salt: int = 16,
+                 start_shrink: float = 16.0):
+        self.start_shrink = start_shrink
         self.k = k
         self.features = features
         self.label = label
@@ -116,4 +126,5 @@ class KNNRegressor:
         self.salt = salt
 
     def fit(self, train: DataFrame) -> KNNModel:
-        return KNNModel(train, self.k, self.features, self.label, self.keys, self.salt)
+        return KNNModel(train, self.k, self.features, self.label, self.keys, self.salt,
+                        self.start_shrink)

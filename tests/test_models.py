@@ -118,6 +118,28 @@ def test_knn_equals_brute_force_with_ties(spark):
         assert np.isclose(got[i], np.mean([rows[j][4] for j in order]))
 
 
+def test_knn_equals_brute_force_over_dense_and_sparse_regions(spark):
+    # Invented points: a tight cluster beside a wide sparse halo, so queries
+    # finish in different doubling rounds of the grid search.
+    rng = np.random.default_rng(11)
+    dense = rng.normal(0.0, 0.01, size=(300, 2))
+    sparse = rng.uniform(-50.0, 50.0, size=(60, 2))
+    pts = np.vstack([dense, sparse])
+    rows = [(f"v{i % 4}", i, float(x), float(y), float(rng.normal()))
+            for i, (x, y) in enumerate(pts)]
+    train = spark.createDataFrame(rows, "vehicle_id string, bucket bigint, speed_z double, "
+                                        "acceleration_z double, fuel_rate double")
+    q_pts = np.vstack([rng.normal(0.0, 0.01, size=(20, 2)), rng.uniform(-80, 80, size=(20, 2))])
+    qs = [("q", i, float(a), float(b), 0.0) for i, (a, b) in enumerate(q_pts)]
+    test = spark.createDataFrame(qs, train.schema)
+    got = {r.bucket: r.prediction for r in KNNRegressor(5).fit(train).transform(test).collect()}
+    assert len(got) == len(qs)
+    for i, (_, _, a, b, _) in enumerate(qs):
+        d2 = (pts[:, 0] - a) ** 2 + (pts[:, 1] - b) ** 2
+        order = sorted(range(len(rows)), key=lambda j: (d2[j], rows[j][0], rows[j][1]))[:5]
+        assert np.isclose(got[i], np.mean([rows[j][4] for j in order]))
+
+
 def test_extra_trees_repeat_under_a_seed(data):
     _, train, test, _ = data
     a = Standardized(ExtraTreesRegressor(5, 6, seed=7)).fit(train).transform(test)
