@@ -173,7 +173,14 @@ class ExtraTreesRegressor:
         a, b = self.features
         rows = train.select(F.col(a).cast("double").alias("x0"),
                             F.col(b).cast("double").alias("x1"),
-                            F.col(self.label).cast("double").alias("y")).persist()
+                            F.col(self.label).cast("double").alias("y"))
+        # Every level is a full pass over these rows: spread them over all
+        # task slots once, instead of inheriting the few partitions of a
+        # small feature table.
+        slots = train.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < slots:
+            rows = rows.repartition(slots)
+        rows = rows.persist()
         root = rows.agg(F.count("*").alias("n"), F.sum("y").alias("sy"),
                         F.sum(F.col("y") * F.col("y")).alias("syy"),
                         F.min("x0").alias("lo0"), F.max("x0").alias("hi0"),
