@@ -159,20 +159,72 @@ FROM vehicle_flags f
 WHERE f.vehicle_id IN (SELECT vehicle_id FROM parsed)
 """
 
-# Bucket means at the default 30 s period.
-RESAMPLE_MEAN_SQL = f"""
-WITH {PARSED_LINES_CTE}, {_VEHICLE_FLAGS_CTE},
+# Bucket means at the default 30 s period, of vehicles that are eligible
+# and have no malformed line.
+_BUCKET_MEANS_CTE = """
 clean_vehicles AS (
   SELECT f.vehicle_id FROM vehicle_flags f
   WHERE f.has_fuel AND (f.has_gps OR f.has_obd)
     AND f.vehicle_id IN (SELECT vehicle_id FROM parsed)
     AND f.vehicle_id NOT IN (SELECT vehicle_id FROM parsed
-                             WHERE count_mismatch OR bad_signal))
-SELECT vehicle_id, floor(epoch(ts) / 30)::BIGINT AS bucket,
-       avg(gps_speed) AS gps_speed, avg(obd_speed) AS obd_speed,
-       avg(fuel_consumed) AS fuel_consumed
-FROM parsed
-WHERE ts IS NOT NULL AND vehicle_id IN (SELECT vehicle_id FROM clean_vehicles)
-GROUP BY 1, 2
-HAVING count(gps_speed) + count(obd_speed) + count(fuel_consumed) > 0
+                             WHERE count_mismatch OR bad_signal)),
+means AS (
+  SELECT vehicle_id, floor(epoch(ts) / 30)::BIGINT AS bucket,
+         avg(gps_speed) AS gps_speed, avg(obd_speed) AS obd_speed,
+         avg(fuel_consumed) AS fuel_consumed
+  FROM parsed
+  WHERE ts IS NOT NULL AND vehicle_id IN (SELECT vehicle_id FROM clean_vehicles)
+  GROUP BY 1, 2
+  HAVING count(gps_speed) + count(obd_speed) + count(fuel_consumed) > 0)
+"""
+
+RESAMPLE_MEAN_SQL = f"""
+WITH {PARSED_LINES_CTE}, {_VEHICLE_FLAGS_CTE}, {_BUCKET_MEANS_CTE}
+SELECT vehicle_id, bucket, gps_speed, obd_speed, fuel_consumed FROM means
+"""
+
+# The grid of a vehicle: the union of each signal's first-to-last bucket
+# span, merged into disjoint islands; a bucket's position counts the grid
+# buckets of the islands before its own plus its offset in its island.
+_GRID_CTE = """
+spans AS (
+  SELECT vehicle_id, min(bucket) AS lo, max(bucket) AS hi FROM means
+  WHERE gps_speed IS NOT NULL GROUP BY 1
+  UNION ALL
+  SELECT vehicle_id, min(bucket), max(bucket) FROM means
+  WHERE obd_speed IS NOT NULL GROUP BY 1
+  UNION ALL
+  SELECT vehicle_id, min(bucket), max(bucket) FROM means
+  WHERE fuel_consumed IS NOT NULL GROUP BY 1),
+ordered AS (
+  SELECT *, max(hi) OVER (PARTITION BY vehicle_id ORDER BY lo, hi
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_hi
+  FROM spans),
+islands AS (
+  SELECT *, sum(CASE WHEN prev_hi IS NULL OR lo > prev_hi + 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY vehicle_id ORDER BY lo, hi ROWS UNBOUNDED PRECEDING) AS island
+  FROM ordered),
+merged AS (
+  SELECT vehicle_id, island, min(lo) AS lo, max(hi) AS hi FROM islands GROUP BY 1, 2),
+offsets AS (
+  SELECT *, coalesce(sum(hi - lo + 1) OVER (PARTITION BY vehicle_id ORDER BY lo
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM merged),
+grid_rows AS (
+  SELECT m.vehicle_id, m.bucket, (o.before + m.bucket - o.lo)::BIGINT AS pos,
+         m.gps_speed, m.obd_speed, m.fuel_consumed
+  FROM means m JOIN offsets o
+    ON m.vehicle_id = o.vehicle_id AND m.bucket BETWEEN o.lo AND o.hi)
+"""
+
+DENSIFY_BUCKETS_SQL = f"""
+WITH {PARSED_LINES_CTE}, {_VEHICLE_FLAGS_CTE}, {_BUCKET_MEANS_CTE}, {_GRID_CTE}
+SELECT vehicle_id, bucket, pos, gps_speed, obd_speed, fuel_consumed FROM grid_rows
+"""
+
+ALIGN_SIGNALS_SQL = f"""
+WITH {PARSED_LINES_CTE}, {_VEHICLE_FLAGS_CTE}, {_BUCKET_MEANS_CTE}, {_GRID_CTE}
+SELECT vehicle_id, bucket, pos, gps_speed, obd_speed, fuel_consumed,
+       coalesce(gps_speed, obd_speed) AS speed
+FROM grid_rows
 """

@@ -41,6 +41,8 @@ CASES = [
     ("select_signals", exports_sql.SELECT_SIGNALS_SQL, ["vehicle_id", "signal"]),
     ("require_signals", exports_sql.REQUIRE_SIGNALS_SQL, ["vehicle_id"]),
     ("resample_mean", exports_sql.RESAMPLE_MEAN_SQL, ["vehicle_id", "bucket"]),
+    ("densify_buckets", exports_sql.DENSIFY_BUCKETS_SQL, ["vehicle_id", "bucket"]),
+    ("align_signals", exports_sql.ALIGN_SIGNALS_SQL, ["vehicle_id", "bucket"]),
 ]
 
 
