@@ -25,7 +25,7 @@ from fuelgrid.llm.batches import texts_of, with_results
 from fuelgrid.llm.tokens import WordEncoder, broadcast_tokenizer, word_encoder
 
 #: Bytes that the rolling hash looks back on, and the mean length of a chunk.
-WINDOW, CHUNK_BYTES = 8, 1024
+WINDOW, CHUNK_BYTES = 8, 2048
 ROLL = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64)
 
 

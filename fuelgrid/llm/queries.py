@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgrid.llm import bpe, licenses, quality, token_counts
+from fuelgrid.llm import bpe, licenses, quality, substrings, token_counts
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,3 +64,9 @@ def scan_document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union("named", "matched")), ",").alias("labels"),
         "score",
     )
+
+
+def dedup_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document, how many stood in repeated passages, and a digest of the others."""
+    found = substrings.remove_repeated(documents(spark, sf_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
