@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgrid.llm import bpe, licenses, quality, substrings, token_counts
+from fuelgrid.llm import bpe, jaccard, licenses, quality, substrings, token_counts
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,3 +70,9 @@ def dedup_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of each document, how many stood in repeated passages, and a digest of the others."""
     found = substrings.remove_repeated(documents(spark, sf_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_near_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shingles of each document and the smallest id that near-duplicate links reach from it."""
+    found = jaccard.near_duplicates(documents(spark, sf_dir))
+    return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
