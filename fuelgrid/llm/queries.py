@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgrid.llm import bpe, jaccard, licenses, quality, substrings, token_counts
+from fuelgrid.llm import bpe, decontamination, jaccard, licenses, quality, substrings, token_counts
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,3 +76,17 @@ def group_near_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shingles of each document and the smallest id that near-duplicate links reach from it."""
     found = jaccard.near_duplicates(documents(spark, sf_dir))
     return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that stand in passages of benchmark items, and a digest of those items' ids."""
+    found = decontamination.find_contamination(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hits = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hits.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (hits > 0).alias("contaminated"),
+    )
