@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgrid.llm import bpe, decontamination, jaccard, licenses, quality, substrings, token_counts
+from fuelgrid.llm import bpe, decontamination, jaccard, licenses, likelihood, quality, substrings, token_counts
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,3 +90,13 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (hits > 0).alias("contaminated"),
     )
+
+
+def score_document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of each document, by models that have seen none of the held-out seventh of the ids."""
+    texts = documents(spark, sf_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    language = likelihood.learn(texts.where(~held_out), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    found = likelihood.score_texts(texts, language)
+    train_tokens = F.lit(language.train_tokens).cast("long").alias("train_tokens")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
