@@ -93,7 +93,7 @@ def repeated(texts: DataFrame, short: int, length: int) -> DataFrame:
     return places.where("n > 1").groupBy("key").agg(F.collect_list("span").alias("spans"))
 
 
-def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text") -> DataFrame:
+def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text", layout: bool = False) -> DataFrame:
     """``documents`` without the words of passages that occur more than once.
 
     Words are runs of bytes other than ASCII white space, unchanged. A word goes
@@ -101,8 +101,9 @@ def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text")
     text or another; repeated rows repeat all their windows. Windows are judged on
     the input as a whole, not on what is left of it.
 
-    ``text`` becomes the kept words joined by one space; ``n_words`` and
-    ``n_removed`` count the text's words and those removed. Null and empty texts,
+    ``text`` becomes the kept words joined by one space; with ``layout``, a text
+    that loses nothing stays as it is. ``n_words`` and ``n_removed`` count the
+    text's words and those removed. Null and empty texts,
     and texts shorter than a window, lose nothing; a null becomes an empty text.
     """
     rows = documents.withColumn(text, F.coalesce(text, F.lit(""))).withColumn("__key", F.unhex(F.md5(text)))
@@ -127,7 +128,7 @@ def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text")
                         np.add.at(gone, (packed & 0xFFFFFFFF) + length, -1)
                     stays = np.cumsum(gone[:-1]) == 0
                     left = words if stays.all() else [word for word, stay in zip(words, stays.tolist(), strict=True) if stay]
-                    kept.append(b" ".join(left).decode())
+                    kept.append((value if layout and left is words else b" ".join(left)).decode())
                     counts.append((len(words), len(words) - len(left)))
                 n_words, n_removed = np.array(counts, np.int64).T
                 yield pa.RecordBatch.from_arrays(

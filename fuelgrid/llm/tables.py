@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fuelgrid.session import output_dir
 
@@ -16,3 +17,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = output_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, row_bytes: int, limit: int = 16 << 20) -> DataFrame:
+    """``df`` marked for broadcasting if its rows, of about ``row_bytes`` each, stay below ``limit`` bytes.
+
+    A larger table is joined by shuffling. ``df`` should be cheap to count, as saved tables are.
+    """
+    return F.broadcast(df) if df.count() * row_bytes <= limit else df
