@@ -44,10 +44,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    keyed = docs.withColumn("__digest", F.md5("text"))
-    found = decontamination.find_contamination(keyed.select("__digest", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = saved(found.where(F.size("hit_words") > 0).select("__digest").distinct(), "leaks")
-    return keyed.join(sent_if_small(leaks, 80), "__digest", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("leak_key", F.md5("text"))
+    found = decontamination.find_contamination(keyed.select("leak_key", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaks = saved(found.where(F.size("hit_words") > 0).select("leak_key").distinct(), "leaks")
+    return keyed.join(sent_if_small(leaks, 80), "leak_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
