@@ -107,7 +107,8 @@ def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text",
     and texts shorter than a window, lose nothing; a null becomes an empty text.
     """
     rows = documents.withColumn(text, F.coalesce(text, F.lit(""))).withColumn("__key", F.unhex(F.md5(text)))
-    texts = rows.groupBy(F.col("__key").alias("key")).agg(F.first(text).alias("text"), F.count(F.lit(1)).alias("copies"))
+    # No key is null; inner joins below would state that, and so shuffle the texts once more than outer ones.
+    texts = rows.where(F.col("__key").isNotNull()).groupBy(F.col("__key").alias("key")).agg(F.first(text).alias("text"), F.count(F.lit(1)).alias("copies"))
     found = None
     for short in levels(length):
         found = repeated(texts.join(found, "key") if found else texts, short, length)
