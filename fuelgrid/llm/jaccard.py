@@ -9,7 +9,8 @@
    its own. A group of near copies thus costs as many pairs as it has members.
 3. A pair's overlap is counted in each fragment apart and summed.
 4. Then sets that share a prefix n-gram but aren't connected yet are paired with
-   one another, which completes the components.
+   one another, unless their overlaps with the leader rule a link out. This
+   completes the components.
 
 Equal sets are one node throughout.
 """
@@ -33,7 +34,7 @@ from fuelgrid.llm.tables import saved
 #: Bytes of text for each fragment of the counting step; a fragment's n-grams fit into one task.
 FRAGMENT_BYTES = 16 << 20
 #: Fragments in which the overlaps of pairs are counted.
-PARTS = 8
+PARTS = 4
 
 
 def gram_set(text: bytes, size: int, known: WordHashes) -> np.ndarray:
@@ -143,14 +144,18 @@ def least_overlap(n: Column, other: Column, percent: int) -> Column:
     return F.ceil((n + other) * percent / (100.0 + percent) - 1e-6)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (left, right) that reach the threshold; overlaps are counted by fragment and summed."""
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (left, right) with their sizes and ``common``, their overlap: counted by fragment and summed."""
     part = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.filter("grams", lambda g: F.pmod(g, F.lit(PARTS)) == p))
     cuts = sets.select("set", "n", F.posexplode(part).alias("part", "grams"))
     left = pairs.join(cuts.toDF("left", "n", "part", "grams"), "left")
     both = left.join(cuts.toDF("right", "other_n", "part", "other_grams"), ["right", "part"])
-    overlap = both.groupBy("left", "right", "n", "other_n").agg(F.sum(F.size(F.array_intersect("grams", "other_grams"))).alias("common"))
-    return overlap.where(F.col("common") * 100 >= (F.col("n") + F.col("other_n") - F.col("common")) * percent).select("left", "right")
+    return both.groupBy("left", "right", "n", "other_n").agg(F.sum(F.size(F.array_intersect("grams", "other_grams"))).alias("common"))
+
+
+def linked(found: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap reaches the threshold."""
+    return found.where(F.col("common") * 100 >= (F.col("n") + F.col("other_n") - F.col("common")) * percent).select("left", "right")
 
 
 def near_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -164,23 +169,31 @@ def near_sets(sets: DataFrame, percent: int) -> DataFrame:
     def fits(n: str, shared: str, other_n: str, other_shared: str) -> Column:
         return F.least(shared, other_shared) >= least_overlap(F.col(n), F.col(other_n), percent)
 
-    stars = keys.join(leaders.select("gram", F.col("x.set").alias("right"), F.col("x.n").alias("m"), F.col("x.shared").alias("held")), "gram")
-    stars = stars.where((F.col("set") != F.col("right")) & fits("n", "shared", "m", "held"))
-    links = saved(linked(stars.select(F.col("set").alias("left"), "right").distinct(), sets, percent), "links")
+    leaders = leaders.select("gram", F.col("x.set").alias("leader"), F.col("x.n").alias("m"), F.col("x.shared").alias("held"))
+    keys = saved(keys.join(leaders, "gram"), "led")
+    stars = keys.where((F.col("set") != F.col("leader")) & fits("n", "shared", "m", "held"))
+    tested = saved(overlaps(stars.select(F.col("set").alias("left"), F.col("leader").alias("right")).distinct(), sets), "overlaps")
+    links = linked(tested, percent)
     labels = components(links)
 
     placed = keys.join(labels.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    placed = saved(placed, "placed")
+    placed = placed.join(tested.select(F.col("left").alias("set"), F.col("right").alias("leader"), "common"), ["set", "leader"], "left")
+    # What a set has in common with the leader; unknown if their sizes ruled out a link.
+    common = F.when(F.col("set") == F.col("leader"), F.col("shared")).otherwise(F.col("common"))
+    placed = saved(placed.select("gram", "set", "n", "shared", "component", common.alias("common")), "placed")
     sizes = placed.groupBy("gram", "component").count().groupBy("gram")
     largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("k")).where("k > 1")
     open_ = placed.join(largest.drop("k"), "gram").where("component != largest")
-    right = placed.select("gram", F.col("set").alias("right"), F.col("n").alias("m"), F.col("shared").alias("held"), F.col("component").alias("beside"))
+    right = placed.toDF("gram", "right", "m", "held", "beside", "other_common")
+    # Two sets share at most what both have of the leader, and what both have besides.
+    most = F.least("common", "other_common") + F.least(F.col("shared") - F.col("common"), F.col("held") - F.col("other_common"))
+    unknown = F.col("common").isNull() | F.col("other_common").isNull()
+    near_enough = unknown | (most >= least_overlap(F.col("n"), F.col("m"), percent))
     # Of two sets outside the largest component, only the smaller looks for the other.
-    rest = open_.join(right, "gram").where(
-        (F.col("component") != F.col("beside")) & ((F.col("beside") == F.col("largest")) | (F.col("set") < F.col("right"))) & fits("n", "shared", "m", "held")
-    )
-    more = linked(rest.select(F.col("set").alias("left"), "right").distinct(), sets, percent)
-    return components(links.union(more))
+    once = (F.col("beside") == F.col("largest")) | (F.col("set") < F.col("right"))
+    rest = open_.join(right, "gram").where((F.col("component") != F.col("beside")) & once & fits("n", "shared", "m", "held") & near_enough)
+    more = overlaps(rest.select(F.col("set").alias("left"), "right").distinct(), sets)
+    return components(links.union(linked(more, percent)))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

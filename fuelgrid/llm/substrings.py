@@ -7,7 +7,7 @@ the full length one window of each level is enough to stand for a full one: that
 with the smallest hash inside it, which is the same one wherever the full window
 occurs. On the first level that leaves about one row for every 14 words.
 
-Equal texts are taken once, with their number. Each level shuffles only hashes
+Equal texts, known by 96 bits of a digest, are taken once, with their number. Each level shuffles only hashes
 and places. Places that repeat within a task's slice of texts are settled there,
 so a passage that a third of all texts share brings one row a slice to its hash.
 """
@@ -106,7 +106,7 @@ def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text",
     text's words and those removed. Null and empty texts,
     and texts shorter than a window, lose nothing; a null becomes an empty text.
     """
-    rows = documents.withColumn(text, F.coalesce(text, F.lit(""))).withColumn("__key", F.unhex(F.md5(text)))
+    rows = documents.withColumn(text, F.coalesce(text, F.lit(""))).withColumn("__key", F.substring(F.unhex(F.md5(text)), 1, 12))
     # No key is null; inner joins below would state that, and so shuffle the texts once more than outer ones.
     texts = rows.where(F.col("__key").isNotNull()).groupBy(F.col("__key").alias("key")).agg(F.first(text).alias("text"), F.count(F.lit(1)).alias("copies"))
     found = None
