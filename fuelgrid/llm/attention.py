@@ -16,6 +16,8 @@ SYMBOLS, WINDOW, OVERLAP, WIDTH = 64, 32, 8, 16
 END = SYMBOLS - 1
 #: Windows that are computed at once.
 BATCH = 64
+SEEN = np.tri(WINDOW, dtype=np.float32)
+ONES = np.ones(SYMBOLS, np.float32)
 HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
@@ -71,16 +73,34 @@ def forward(model: Model, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     return logits, x, q, k, v, weights, h
 
 
+def log_chances(model: Model, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The targets' log probabilities, by fewer passes over the arrays than ``forward`` takes."""
+    x = model.symbol[inputs] + model.place
+    weights = (x @ (model.query * np.float32(WIDTH**-0.5))) @ (x @ model.key).transpose(0, 2, 1)
+    np.exp(weights, out=weights)
+    weights *= SEEN
+    h = weights @ (x @ model.value)
+    h /= weights.sum(axis=2, keepdims=True)
+    h += x
+    logits = h.reshape(-1, WIDTH) @ model.out
+    logits += model.bias
+    chosen = logits[np.arange(len(logits)), targets.ravel()]
+    np.exp(logits, out=logits)
+    return (chosen - np.log(logits @ ONES)).reshape(targets.shape)
+
+
 def score(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """The natural log probability of each text's symbols and its end."""
     inputs, targets, counted, owner = windows(texts)
     sums = np.empty(len(inputs))
     for at in range(0, len(inputs), BATCH):
         part = slice(at, at + BATCH)
-        logits = forward(model, inputs[part])[0]
-        chosen = np.take_along_axis(logits, targets[part][:, :, None], axis=2)[:, :, 0]
-        np.exp(logits, out=logits)
-        sums[part] = ((chosen - np.log(logits.sum(axis=2))) * counted[part]).sum(axis=1)
+        with np.errstate(all="ignore"):
+            found = log_chances(model, inputs[part], targets[part])
+        if not np.isfinite(found).all():  # an exponential went beyond what floats hold
+            logits = forward(model, inputs[part])[0]
+            found = np.take_along_axis(logits, targets[part][:, :, None], axis=2)[:, :, 0] - np.log(np.exp(logits).sum(axis=2))
+        sums[part] = (found * counted[part]).sum(axis=1)
     return np.bincount(owner, sums, len(texts))
 
 

@@ -162,8 +162,8 @@ def near_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets that are linked with others."""
     unshared = F.col("n") - F.size("grams")
     prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100.0 - 1e-6) + 1 - unshared).cast("int")
-    keys = sets.select("set", "n", F.size("grams").alias("shared"), F.explode(F.slice("grams", F.lit(1), F.greatest(prefix, F.lit(0)))).alias("gram"))
-    keys = saved(keys, "prefixes")
+    keys = sets.select("set", "n", F.size("grams").alias("shared"), F.posexplode(F.slice("grams", F.lit(1), F.greatest(prefix, F.lit(0)))).alias("at", "gram"))
+    keys = saved(keys.withColumn("rest", F.col("shared") - F.col("at")).drop("at"), "prefixes")
     leaders = keys.groupBy("gram").agg(F.min(F.struct((1 - F.col("shared") / F.col("n")).alias("own"), "set", "n", "shared")).alias("x"))
 
     def fits(n: str, shared: str, other_n: str, other_shared: str) -> Column:
@@ -180,18 +180,19 @@ def near_sets(sets: DataFrame, percent: int) -> DataFrame:
     placed = placed.join(tested.select(F.col("left").alias("set"), F.col("right").alias("leader"), "common"), ["set", "leader"], "left")
     # What a set has in common with the leader; unknown if their sizes ruled out a link.
     common = F.when(F.col("set") == F.col("leader"), F.col("shared")).otherwise(F.col("common"))
-    placed = saved(placed.select("gram", "set", "n", "shared", "component", common.alias("common")), "placed")
+    placed = saved(placed.select("gram", "set", "n", "shared", "rest", "component", common.alias("common")), "placed")
     sizes = placed.groupBy("gram", "component").count().groupBy("gram")
     largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("k")).where("k > 1")
     open_ = placed.join(largest.drop("k"), "gram").where("component != largest")
-    right = placed.toDF("gram", "right", "m", "held", "beside", "other_common")
+    right = placed.toDF("gram", "right", "m", "held", "other_rest", "beside", "other_common")
     # Two sets share at most what both have of the leader, and what both have besides.
     most = F.least("common", "other_common") + F.least(F.col("shared") - F.col("common"), F.col("held") - F.col("other_common"))
     unknown = F.col("common").isNull() | F.col("other_common").isNull()
     near_enough = unknown | (most >= least_overlap(F.col("n"), F.col("m"), percent))
     # Of two sets outside the largest component, only the smaller looks for the other.
     once = (F.col("beside") == F.col("largest")) | (F.col("set") < F.col("right"))
-    rest = open_.join(right, "gram").where((F.col("component") != F.col("beside")) & once & fits("n", "shared", "m", "held") & near_enough)
+    # At the first n-gram that two sets share, both must have enough left from there on.
+    rest = open_.join(right, "gram").where((F.col("component") != F.col("beside")) & once & fits("n", "rest", "m", "other_rest") & near_enough)
     more = overlaps(rest.select(F.col("set").alias("left"), "right").distinct(), sets)
     return components(links.union(linked(more, percent)))
 
