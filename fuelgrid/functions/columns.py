@@ -49,9 +49,14 @@ def _is_missing_token(trimmed: Column) -> Column:
     )
 
 
+def trimmed_text(cell: Column) -> Column:
+    """The cell without white space at its ends: spaces, tabs and line ends of any system."""
+    return F.btrim(cell, F.lit(" \t\r\n\f\v"))
+
+
 def signal_value(cell: Column) -> Column:
     """A signal cell as a double; null for no reading, infinity or junk."""
-    trimmed = F.trim(cell)
+    trimmed = trimmed_text(cell)
     return F.when(
         ~_is_missing_token(trimmed) & trimmed.rlike(DECIMAL_PATTERN),
         trimmed.try_cast("double"),
@@ -60,7 +65,7 @@ def signal_value(cell: Column) -> Column:
 
 def signal_is_bad(cell: Column) -> Column:
     """True when a cell holds text that is neither a reading nor missing."""
-    trimmed = F.trim(cell)
+    trimmed = trimmed_text(cell)
     return F.coalesce(
         ~_is_missing_token(trimmed) & ~trimmed.rlike(DECIMAL_PATTERN), F.lit(False)
     )

@@ -707,7 +707,8 @@ def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
     writers.write_report(table, f"{out}/scores")
     back = writers.read_report(spark, f"{out}/scores", table.schema)
     summary = scores.score_summary(back.withColumn("_g", F.lit(1)), ["_g"])
-    config = summary.select(
+    # Without an accepted test vehicle the record holds the settings and no metrics.
+    config = spark.range(1).join(summary, F.lit(True), "left").select(
         F.lit("Gradient Boosting").alias("algorithm"),
         F.array(F.lit("speed"), F.lit("acceleration")).alias("features"),
         F.lit(period_s).cast("int").alias("period_s"),

@@ -116,7 +116,8 @@ def score_band_shares(scores: DataFrame, by: list[str] = GROUP) -> DataFrame:
 def score_histogram(scores: DataFrame, bins: int = 20, by: list[str] = GROUP) -> DataFrame:
     """Equal-width histogram of R² per group, empty bins included.
 
-    Bin i covers ``[lo + (i-1)w, lo + iw)``; the last also holds the maximum.
+    ``lo`` and ``hi`` are the group's range. Bin i covers ``[lo + (i-1)w, lo + iw)``
+    with ``w = (hi - lo) / bins``; the last also holds the maximum.
     When all values are equal the range is widened by 0.5 each side.
     """
     s = scored(scores)
@@ -142,9 +143,8 @@ def score_histogram(scores: DataFrame, bins: int = 20, by: list[str] = GROUP) ->
     out = grid.join(counts, [*by, "bin"], "left")
     return out.select(
         *by, "bin",
-        (F.col("glo") + (F.col("bin") - 1) * F.col("gw")).alias("lo"),
-        F.when(F.col("bin") == bins, F.col("ghi"))
-        .otherwise(F.col("glo") + F.col("bin") * F.col("gw")).alias("hi"),
+        F.col("glo").alias("lo"),
+        F.col("ghi").alias("hi"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
 

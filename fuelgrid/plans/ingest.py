@@ -10,7 +10,7 @@ The feature table is kept equal to a full clean of every file seen so far.
 Fills and quartiles depend on a vehicle's whole history, so a batch of new
 files recomputes every vehicle it touches from all of that vehicle's files;
 untouched vehicles keep their rows. Each merge writes a new version of the
-state and then switches a small pointer table to it, so a merge stopped
+state and then appends it to the table of complete versions, so a merge stopped
 half-way leaves the previous version current, and replaying a batch gives
 the same version again.
 """
@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fuelgrid.functions import columns as C
 from fuelgrid.operators import cleaning
@@ -59,14 +60,16 @@ def read_telemetry_table(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(path).select(*INGEST_COLUMNS)
 
 
-_POINTER = StructType([StructField("version", StringType())])
+_COMMITS = StructType([StructField("number", LongType()), StructField("version", StringType())])
 
 
 class FeatureStore:
     """A feature table kept equal to a full clean of every file merged so far.
 
     State lives under ``root``: ``versions/<id>/{features,audit,seen}`` and
-    the one-row pointer table ``current``.
+    the table ``commits`` with a numbered row for each complete version. Rows
+    are only ever appended, after all of a version's tables are written, so an
+    interrupted merge leaves the last complete version in place.
     """
 
     def __init__(self, spark: SparkSession, root: str, period_s: int = 30,
@@ -76,12 +79,19 @@ class FeatureStore:
         self.period_s = period_s
         self.preset = preset
 
-    def current(self) -> str | None:
+    def _last_commit(self) -> tuple[int, str | None]:
+        """Number and id of the newest complete version; (0, None) before the first."""
         try:
-            rows = self.spark.read.schema(_POINTER).parquet(f"{self.root}/current").collect()
-        except Exception:
-            return None
-        return rows[0]["version"] if rows else None
+            commits = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, None
+        row = commits.orderBy(F.desc("number"), "version").first()
+        return (row["number"], row["version"]) if row else (0, None)
+
+    def current(self) -> str | None:
+        return self._last_commit()[1]
 
     def _part(self, name: str) -> DataFrame | None:
         version = self.current()
@@ -128,6 +138,6 @@ class FeatureStore:
         writers.write_table(fresh, f"{base}/features")
         writers.write_table(fresh_audit, f"{base}/audit")
         writers.write_table(seen, f"{base}/seen")
-        pointer = self.spark.createDataFrame([(version,)], _POINTER)
-        pointer.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/current")
+        commit = self.spark.createDataFrame([(self._last_commit()[0] + 1, version)], _COMMITS)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return version
