@@ -31,7 +31,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     hdr = lines.where(F.col("line_no") == 1).select(
         "file_path", F.col("line").alias("header")
     )
-    names = F.split(F.col("header"), ",", -1)
+    names = F.transform(F.split(F.col("header"), ",", -1), C.trimmed_text)
     return hdr.select(
         "file_path",
         "header",
@@ -143,7 +143,7 @@ def header_layouts(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"),
         F.count_if(F.col("line_no") >= 2).alias("n_data_lines"),
     ).where(F.col("header").isNotNull())
-    names = F.split(F.col("header"), ",", -1)
+    names = F.transform(F.split(F.col("header"), ",", -1), C.trimmed_text)
     return per_file.groupBy("header").agg(
         F.count("*").alias("n_files"),
         F.sum("n_data_lines").alias("n_data_lines"),
