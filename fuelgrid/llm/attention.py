@@ -73,20 +73,20 @@ def forward(model: Model, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     return logits, x, q, k, v, weights, h
 
 
-def log_chances(model: Model, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The targets' log probabilities, by fewer passes over the arrays than ``forward`` takes."""
+def log_chances(model: Model, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Log probabilities of the targets that count, by fewer passes over the arrays than ``forward`` takes."""
     x = model.symbol[inputs] + model.place
-    weights = (x @ (model.query * np.float32(WIDTH**-0.5))) @ (x @ model.key).transpose(0, 2, 1)
+    weights = (x @ (model.query @ model.key.T * np.float32(WIDTH**-0.5))) @ x.transpose(0, 2, 1)
     np.exp(weights, out=weights)
     weights *= SEEN
     h = weights @ (x @ model.value)
-    h /= weights.sum(axis=2, keepdims=True)
+    h /= (weights @ ONES[:WINDOW])[:, :, None]
     h += x
-    logits = h.reshape(-1, WIDTH) @ model.out
+    logits = h[counted] @ model.out
     logits += model.bias
-    chosen = logits[np.arange(len(logits)), targets.ravel()]
+    chosen = logits[np.arange(len(logits)), targets[counted]]
     np.exp(logits, out=logits)
-    return (chosen - np.log(logits @ ONES)).reshape(targets.shape)
+    return chosen - np.log(logits @ ONES)
 
 
 def score(model: Model, texts: list[np.ndarray]) -> np.ndarray:
@@ -96,11 +96,12 @@ def score(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     for at in range(0, len(inputs), BATCH):
         part = slice(at, at + BATCH)
         with np.errstate(all="ignore"):
-            found = log_chances(model, inputs[part], targets[part])
+            found = log_chances(model, inputs[part], targets[part], counted[part])
         if not np.isfinite(found).all():  # an exponential went beyond what floats hold
             logits = forward(model, inputs[part])[0]
-            found = np.take_along_axis(logits, targets[part][:, :, None], axis=2)[:, :, 0] - np.log(np.exp(logits).sum(axis=2))
-        sums[part] = (found * counted[part]).sum(axis=1)
+            chosen = np.take_along_axis(logits, targets[part][:, :, None], axis=2)[:, :, 0]
+            found = (chosen - np.log(np.exp(logits).sum(axis=2)))[counted[part]]
+        sums[part] = np.bincount(np.nonzero(counted[part])[0], found, len(inputs[part]))
     return np.bincount(owner, sums, len(texts))
 
 

@@ -46,18 +46,42 @@ def subword_encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
-class Symbols(dict):
-    """For each word its subwords' symbols, packed, and the log10 of what symbols alone leave open."""
+class Words(dict):
+    """Numbers of words, looked up far faster than encoded; emptied between batches once ``limit`` words are in it.
 
-    def __init__(self, ranks: str, symbol: np.ndarray, share: np.ndarray, limit: int = 300_000):
-        self.encoding, self.symbol, self.share, self.limit = subword_encoding(ranks), symbol, share, limit
+    By number: the word, its symbols, the log10 of what symbols alone leave open, and its count in training if it is frequent there.
+    """
 
-    def __missing__(self, word: bytes) -> tuple[bytes, float]:
-        if len(self) >= self.limit:
-            self.clear()
+    def __init__(self, ranks: str, symbol: np.ndarray, share: np.ndarray, frequent: dict[bytes, int] | None = None, limit: int = 300_000):
+        self.encoding, self.symbol, self.share, self.frequent, self.limit = subword_encoding(ranks), symbol, share, frequent or {}, limit
+        self.names, self.symbols, self.open, self.counts = [], [], [], []
+
+    def __missing__(self, word: bytes) -> int:
         ids = self.encoding.encode_ordinary(" " + word.decode())
-        value = self[word] = self.symbol[ids].tobytes(), float(self.share[ids].sum())
-        return value
+        self.names.append(word)
+        self.symbols.append(self.symbol[ids].tobytes())
+        self.open.append(float(self.share[ids].sum()))
+        self.counts.append(self.frequent.get(word, 0))
+        number = self[word] = len(self)
+        return number
+
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of ``texts``, and how many each text has."""
+        if len(self) >= self.limit:
+            for held in (self, self.names, self.symbols, self.open, self.counts):
+                held.clear()
+        numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in (text.translate(LOWER).split() for text in texts)]
+        return np.concatenate([np.empty(0, np.int64), *numbers]), np.array([len(x) for x in numbers], np.int64)
+
+    def symbols_of(self, numbers: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """Each text's symbols."""
+        sizes = np.array([len(x) for x in self.symbols], np.int64)
+        starts, taken = np.cumsum(sizes) - sizes, sizes[numbers]
+        ends = np.append(0, np.cumsum(taken))
+        places = np.repeat(starts[numbers] - ends[:-1], taken)
+        places += np.arange(len(places))
+        flat = np.frombuffer(b"".join(self.symbols), np.uint8)[places]
+        return np.split(flat, ends[np.cumsum(lengths)[:-1]])
 
 
 class Language(NamedTuple):
@@ -94,12 +118,6 @@ def count_words(documents: DataFrame, text: str) -> DataFrame:
     return documents.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def symbol_texts(column: pa.Array, known: Symbols) -> tuple[list[np.ndarray], list[float]]:
-    """Each text's symbols, and the log10 of what they leave open."""
-    found = [[known[word] for word in value.translate(LOWER).split()] for value in texts_of(column)]
-    return [np.frombuffer(b"".join([x[0] for x in words]), np.uint8) for words in found], [math.fsum([x[1] for x in words]) for words in found]
-
-
 def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", share: int = 20, rounds: int = 2) -> Language:
     """Learn from all ``documents``; the attention model trains on one in ``share`` of them.
 
@@ -139,10 +157,10 @@ def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", share:
 
         def fit(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
             ranks, symbol, rest, model = start.value
-            known, weight = Symbols(ranks, symbol, rest), 0
+            known, weight = Words(ranks, symbol, rest), 0
             for batch in batches:
                 for part in slices(batch, text):
-                    texts = symbol_texts(part.column(text), known)[0]
+                    texts = known.symbols_of(*known.of(texts_of(part.column(text))))
                     model = attention.train(model, texts, steps=100, rate=0.02 / (1 + turn))
                     weight += sum(map(len, texts)) + len(texts)
             flat = np.concatenate([x.ravel() for x in model]).astype(np.float64) * weight
@@ -175,33 +193,34 @@ def score_texts(documents: DataFrame, language: Language, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, language = sent.value
-        known = Symbols(language.ranks, language.symbol, language.share)
-        row = TaskContext.get().partitionId() << 33
+        known = Words(language.ranks, language.symbol, language.share, frequent)
+        first = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text"):
-                texts, open_ = symbol_texts(part.column("text"), known)
-                scores = attention.score(language.model, texts) / math.log(10) + open_
-                first, ids, missed, times, heads = row, [], [], [], []
-                for value in texts_of(part.column("text")):
-                    words = value.translate(LOWER).split()
-                    counts = [n for n in map(frequent.get, words) if n]
-                    rare = Counter([word for word in words if word not in frequent]) if len(counts) < len(words) else {}
-                    heads.append((len(words) + 1, len(counts) + (language.ends > 0), float(np.log10(np.array([*counts, language.ends]) + 1.0).sum())))
-                    ids += [row] * (len(rare) + 1)
-                    missed += [b" %d" % row, *rare]  # with a space: no word, and no two rows' the same
-                    times += [0, *rare.values()]
-                    row += 1
-                places = np.flatnonzero(np.array(times) == 0)
-                index = np.full(len(ids), -1)
-                index[places] = np.arange(len(places))
-                take = pa.array(index, mask=index < 0)
-                n_tokens, n_known, base = (np.array(x) for x in zip(*heads, strict=True))
-                columns = [part.column("own"), pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(scores)]
+                numbers, lengths = known.of(texts_of(part.column("text")))
+                n, owner = part.num_rows, np.repeat(np.arange(part.num_rows), lengths)
+                counts = np.array(known.counts, np.int64)[numbers]
+                total = lambda values, owner=owner, n=n: np.bincount(owner, values, n)
+                scores = attention.score(language.model, known.symbols_of(numbers, lengths)) / math.log(10) + total(np.array(known.open)[numbers])
+                heads = [
+                    part.column("own"),
+                    pa.array(lengths + 1),
+                    pa.array(total(counts > 0).astype(np.int64) + (language.ends > 0)),
+                    pa.array(total(np.log10(counts + 1.0)) + math.log10(language.ends + 1)),
+                    pa.array(scores),
+                ]
+                # A row for each text, then one for each of its rarer words.
+                pairs, times = np.unique((owner * len(known) + numbers)[counts == 0], return_counts=True)
+                rare_of, rare = np.divmod(pairs, max(1, len(known)))
+                ids = first + np.append(np.arange(n), rare_of)
+                words = [b" %d" % i for i in ids[:n]]  # with a space: no word, and no two rows' the same
+                words += map(known.names.__getitem__, rare.tolist())
+                take = pa.array(np.arange(len(ids)), mask=np.arange(len(ids)) >= n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(missed, pa.binary()), pa.array(times, pa.int64()), *(x.take(take) for x in columns)],
+                    [pa.array(ids), pa.array(words, pa.binary()), pa.array(np.append(np.zeros(n, np.int64), times)), *(x.take(take) for x in heads)],
                     names=["row", "word", "times", "own", *added],
                 )
-                assert row - first == part.num_rows
+                first += n
 
     own = rows.schema["own"].dataType.simpleString()
     found = rows.mapInArrow(run, f"row long, word binary, times long, own {own}, n_tokens long, n_known long, base_score double, score double")
