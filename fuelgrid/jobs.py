@@ -219,7 +219,6 @@ def _clean_and_write(spark, data_dir, period_s, preset, job):
     fleet = Fleet(spark, data_dir)
     c = fleet.clean(period_s, preset)
     out = session.output_dir(spark, job)
-    c.annotated.persist()
     writers.write_table(c.features, f"{out}/features")
     writers.write_table(fleet.audit(c), f"{out}/audit")
     c.release()
@@ -686,11 +685,9 @@ def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
     fleet = Fleet(spark, data_dir)
     cleaned = fleet.clean(period_s, cleaning.CARRY_COMPLETE)
     out = session.output_dir(spark, "train_final_model")
-    cleaned.annotated.persist()
     writers.write_table(fleet.audit(cleaned), f"{out}/audit")
     d = experiments.holdout_data(fleet, period_s, "fleet", cap, cleaning.CARRY_COMPLETE,
                                  job="train_final_model")
-    cleaned.annotated.unpersist()
     pipeline = trees.gradient_boosting(n_trees, max_depth, learning_rate)
     model = pipeline.fit(d.train)
     model.write().overwrite().save(f"{out}/model")

@@ -1,29 +1,29 @@
-"""Feed-forward regressor trained data-parallel (federated averaging).
+"""Feed-forward regressor fitted on all rows at once.
 
 Architecture: inputs -> ReLU layers (50, 25 by default) -> linear output;
 loss is half the mean squared error plus ``alpha / 2n`` times the squared
-weights (biases unpenalised); Adam with learning rate 1e-3.
-
-Each round broadcasts the current weights; every partition of the training
-rows runs a few local epochs of mini-batch Adam in NumPy and emits its
-weights scaled by its row count; Spark sums them per parameter and the
-driver divides by the total (McMahan et al., 2017). Partitioning and the
-order within partitions are fixed, and each partition's shuffles are seeded
-by (seed, round, partition), so a seed repeats. Training stops after
-``max_iter`` passes over the data, or when the loss stops improving.
+weights (biases unpenalised).
+
+Each pass broadcasts the current weights; every task sums the loss and the
+gradient over its rows in NumPy, Spark adds the sums up, and the driver takes a
+quasi-Newton step (L-BFGS: Nocedal, 1980). The method is the same for any number
+of rows and partitions. Sums are added as decimals, whose order does not matter,
+so a seed repeats.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 _PARTIAL = StructType([StructField("i", LongType()), StructField("v", DoubleType())])
 
+# Steps whose curvature is remembered, and halvings tried before a step is given up.
+MEMORY, HALVINGS = 10, 12
+
 
 def init_weights(sizes, seed: int):
     """Glorot-uniform weights and biases for layer sizes ``sizes``."""
@@ -62,48 +62,59 @@ def forward(params, x):
     return acts
 
 
-def loss_and_grads(params, x, y, alpha):
+def loss_and_gradient(params, x, y) -> tuple[float, np.ndarray]:
+    """Half the squared error summed over the rows, and its gradient."""
     acts = forward(params, x)
-    n = len(x)
-    out = acts[-1][:, 0]
-    err = out - y
-    weights = params[0::2]
-    loss = 0.5 * np.mean(err ** 2) + 0.5 * alpha * sum((w ** 2).sum() for w in weights) / n
+    delta = acts[-1] - y[:, None]
+    loss = 0.5 * float((delta ** 2).sum())
     grads = [None] * len(params)
-    delta = (err / n)[:, None]
-    n_layers = len(params) // 2
-    for j in reversed(range(n_layers)):
-        grads[2 * j] = acts[j].T @ delta + alpha * params[2 * j] / n
+    for j in reversed(range(len(params) // 2)):
+        grads[2 * j] = acts[j].T @ delta
         grads[2 * j + 1] = delta.sum(axis=0)
         if j > 0:
             delta = (delta @ params[2 * j].T) * (acts[j] > 0)
-    return loss, grads
-
-
-def local_epochs(params, x, y, epochs, batch, lr, alpha, rng):
-    """Mini-batch Adam from ``params``; returns new params and the last epoch's mean loss."""
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    step = 0
-    last = 0.0
-    n = len(x)
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        total = 0.0
-        for s in range(0, n, batch):
-            idx = order[s:s + batch]
-            loss, grads = loss_and_grads(params, x[idx], y[idx], alpha)
-            total += loss * len(idx)
-            step += 1
-            for j, g in enumerate(grads):
-                m[j] = b1 * m[j] + (1 - b1) * g
-                v[j] = b2 * v[j] + (1 - b2) * g * g
-                mh = m[j] / (1 - b1 ** step)
-                vh = v[j] / (1 - b2 ** step)
-                params[j] = params[j] - lr * mh / (np.sqrt(vh) + eps)
-        last = total / n
-    return params, last
+    return loss, flatten(grads)
+
+
+def minimise(function, start: np.ndarray, passes: int, tol: float) -> np.ndarray:
+    """L-BFGS with step halving; ``function`` gives the value and the gradient at a point.
+
+    Ends after ``passes`` evaluations, or when ten steps together gain less than ``tol`` of the value.
+    """
+    at, (value, slope) = start, function(start)
+    used, pairs, values = 1, [], [value]
+    while used < passes:
+        step, weights = -slope, []
+        for s, g in reversed(pairs):
+            weights.append((s @ step) / (s @ g))
+            step = step - weights[-1] * g
+        if pairs:
+            s, g = pairs[-1]
+            step = step * ((s @ g) / (g @ g))
+        else:
+            step = step / max(1.0, np.linalg.norm(slope))
+        for (s, g), w in zip(pairs, reversed(weights)):
+            step = step + s * (w - (g @ step) / (s @ g))
+        size, fall = 1.0, slope @ step
+        for _ in range(HALVINGS):
+            new_value, new_slope = function(at + size * step)
+            used += 1
+            if new_value <= value + 1e-4 * size * fall or used >= passes:
+                break
+            size /= 2
+        if not new_value < value:
+            if not pairs:
+                break
+            pairs = []  # start again along the slope
+            continue
+        moved, turned = size * step, new_slope - slope
+        if moved @ turned > 1e-12:
+            pairs = [*pairs, (moved, turned)][-MEMORY:]
+        at, value, slope = at + moved, new_value, new_slope
+        values.append(value)
+        if len(values) > 10 and values[-11] - value < tol * value:
+            break
+    return at
 
 
 class MLPModel:
@@ -131,75 +142,53 @@ class MLPModel:
 class MLPRegressor:
     """Estimator of :class:`MLPModel` on two feature columns."""
 
-    def __init__(self, hidden=(50, 25), alpha: float = 1e-4, max_iter: int = 500,
+    def __init__(self, hidden=(50, 25), alpha: float = 1e-4, max_iter: int = 100,
                  seed: int = 42, features=("speed_z", "acceleration_z"),
-                 label: str = "fuel_rate", keys=("vehicle_id", "bucket"),
-                 local_epochs: int = 10, batch_size: int = 200, learning_rate: float = 1e-3,
-                 tol: float = 1e-4, rows_per_partition: int = 20_000):
+                 label: str = "fuel_rate", tol: float = 1e-3):
         self.hidden = tuple(hidden)
         self.alpha = alpha
         self.max_iter = max_iter
         self.seed = seed
         self.features = list(features)
         self.label = label
-        self.keys = list(keys)
-        self.local_epochs = local_epochs
-        self.batch_size = batch_size
-        self.learning_rate = learning_rate
         self.tol = tol
-        self.rows_per_partition = rows_per_partition
 
     def fit(self, train: DataFrame) -> MLPModel:
+        """``max_iter`` bounds the passes over the rows."""
         a, b = self.features
         rows = train.select(F.col(a).alias("x0"), F.col(b).alias("x1"),
-                            F.col(self.label).alias("y"), *self.keys)
+                            F.col(self.label).alias("y")).persist()
         n = rows.count()
         if n == 0:
             raise ValueError("no training rows")
-        n_parts = max(1, -(-n // self.rows_per_partition))
-        fixed = (rows.repartition(n_parts, *self.keys).sortWithinPartitions(*self.keys)
-                 .select("x0", "x1", "y").persist())
         sizes = [2, *self.hidden, 1]
-        weights = flatten(init_weights(sizes, self.seed))
-        best, stale, rounds = np.inf, 0, max(1, self.max_iter // self.local_epochs)
-        for r in range(rounds):
-            weights, loss = self._round(fixed, weights, sizes, r, n)
-            if loss > best - self.tol:
-                stale += 1
-                if stale >= 2:
-                    break
-            else:
-                stale = 0
-            best = min(best, loss)
-        fixed.unpersist()
+        start = init_weights(sizes, self.seed)
+        penalised = flatten([np.full(p.shape, float(p.ndim == 2)) for p in start])
+
+        def mean_loss(weights):
+            sums = _sums(rows, weights, sizes)
+            decay = self.alpha * penalised * weights
+            return ((sums[-1] + 0.5 * decay @ weights) / n, (sums[:-1] + decay) / n)
+
+        weights = minimise(mean_loss, flatten(start), self.max_iter, self.tol)
+        rows.unpersist()
         return MLPModel(weights, sizes, self.features)
 
-    def _round(self, rows: DataFrame, weights, sizes, r: int, n_total: int):
-        bc = rows.sparkSession.sparkContext.broadcast(weights)
-        cfg = (sizes, self.local_epochs, self.batch_size, self.learning_rate, self.alpha,
-               self.seed, r)
-        n_params = len(weights)
-
-        def train_part(batches):
-            sizes_, epochs, batch, lr, alpha, seed, rnd = cfg
-            frames = [pdf for pdf in batches if len(pdf)]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
+
+def _sums(rows: DataFrame, weights: np.ndarray, sizes) -> np.ndarray:
+    """The gradient and, last, the loss, summed over all rows."""
+    sent = rows.sparkSession.sparkContext.broadcast(weights)
+
+    def partial(batches):
+        params, total = unflatten(sent.value, sizes), np.zeros(len(sent.value) + 1)
+        for pdf in batches:
             x = np.column_stack([pdf["x0"].to_numpy(float), pdf["x1"].to_numpy(float)])
-            y = pdf["y"].to_numpy(float)
-            part = TaskContext.get().partitionId()
-            rng = np.random.default_rng([seed, rnd, part])
-            params = unflatten(bc.value.copy(), sizes_)
-            params, loss = local_epochs(params, x, y, epochs, batch, lr, alpha, rng)
-            m = float(len(x))
-            vec = flatten(params) * m
-            idx = np.arange(n_params + 2, dtype=np.int64)
-            vals = np.concatenate([vec, [m, loss * m]])
-            yield pd.DataFrame({"i": idx, "v": vals})
-
-        sums = (rows.mapInPandas(train_part, _PARTIAL).groupBy("i").agg(F.sum("v").alias("v"))
-                .toPandas().sort_values("i"))
-        v = sums["v"].to_numpy()
-        total = v[n_params]
-        return v[:n_params] / total, v[n_params + 1] / total
+            loss, gradient = loss_and_gradient(params, x, pdf["y"].to_numpy(float))
+            total += np.append(gradient, loss)
+        yield pd.DataFrame({"i": np.arange(len(total)), "v": total})
+
+    # One row for each weight of the network.
+    found = rows.mapInPandas(partial, _PARTIAL).groupBy("i").agg(
+        F.sum(F.col("v").cast("decimal(28,12)")).cast("double").alias("v")).toPandas()
+    sent.unpersist()
+    return found.sort_values("i")["v"].to_numpy()

@@ -17,10 +17,10 @@ preset                    fill                        drop after the rate
 ``carry_complete``        forward/backward, limit 3   complete cases
 ========================  ==========================  ==================
 
-Gates are not applied as they happen. Every stage's per-vehicle count is
-attached as a window aggregate over the vehicle partition, and the gates
-become one final filter. Features, the audit and the gate report all read
-the same annotated plan, with one exchange on ``vehicle_id``.
+Gates are not applied as they happen. Each vehicle's counts and quartiles are
+aggregated into one small table and joined onto its rows, and the gates become
+one final filter. Features, the audit and the gate report all read the same
+tables. No step holds all rows of a vehicle in one task.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fuelgrid import session
 from fuelgrid.functions import columns as C
 from fuelgrid.operators import timeseries as T
 from fuelgrid.operators.joins import lookup_join
@@ -105,34 +106,78 @@ def buckets_from_summary(summary: DataFrame, status: DataFrame,
     return lookup_join(rows, clean_vehicles(status), "vehicle_id", "inner", max_vehicles)
 
 
-def filled_grid(buckets: DataFrame, preset: Preset) -> DataFrame:
+def filled_grid(buckets: DataFrame, preset: Preset,
+                chunk_positions: int = T.CHUNK_POSITIONS) -> DataFrame:
     """Grid rows after the preset's fill; header flags are carried along."""
     flags = ["has_gps", "has_obd"]
     if preset.fill == "linear":
         spine = T.with_speed(T.bounded_spine(buckets, 0, preset.fill_limit, keep=flags))
-        return T.interpolate_linear(spine, [*C.SIGNALS, "speed"], preset.fill_limit)
+        return T.interpolate_linear(spine, [*C.SIGNALS, "speed"], preset.fill_limit,
+                                    chunk_positions)
     spine = T.with_speed(T.bounded_spine(buckets, preset.fill_limit, preset.fill_limit,
                                          keep=flags))
-    return T.carry_fill(spine, ["speed", "fuel_consumed"], preset.fill_limit)
+    return T.carry_fill(spine, ["speed", "fuel_consumed"], preset.fill_limit, chunk_positions)
 
 
-def annotate(buckets: DataFrame, period_s: int, preset: Preset) -> DataFrame:
+def exact_quantiles(rows: DataFrame, col: str, fractions: dict[str, float]) -> DataFrame:
+    """Per vehicle: exact, linearly interpolated quantiles of ``col``, which is not negative.
+
+    Values are counted in bins about 1 % wide; only the bins that hold a wanted
+    rank are sorted, so no task sees all values of a vehicle.
+    """
+    value = F.col(col)
+    counted = rows.where(value.isNotNull()).groupBy("vehicle_id", value.alias("_v")).agg(
+        F.count("*").alias("_n")
+    ).withColumn("_bin", F.when(F.col("_v") > 0, F.floor(F.log2("_v") * 64)).otherwise(-(1 << 20)))
+    v = Window.partitionBy("vehicle_id")
+    bins = counted.groupBy("vehicle_id", "_bin").agg(F.sum("_n").alias("_in_bin")).select(
+        "vehicle_id", "_bin", "_in_bin",
+        (F.sum("_in_bin").over(v.orderBy("_bin").rowsBetween(T.UNBOUNDED, 0))
+         - F.col("_in_bin")).alias("_start"),
+        F.sum("_in_bin").over(v).alias("_total"))
+    ranks = {}
+    for name, fraction in fractions.items():
+        at = (F.col("_total") - 1) * F.lit(fraction)
+        ranks |= {f"_lo_{name}": F.floor(at), f"_hi_{name}": F.ceil(at), f"_at_{name}": at}
+    bins = bins.withColumns(ranks)
+    sides = [r for r in ranks if not r.startswith("_at_")]
+    wanted = F.lit(False)
+    for r in sides:
+        wanted |= (F.col(r) >= F.col("_start")) & (F.col(r) < F.col("_start") + F.col("_in_bin"))
+    up_to = Window.partitionBy("vehicle_id", "_bin").orderBy("_v").rowsBetween(T.UNBOUNDED, 0)
+    placed = counted.join(bins.where(wanted), ["vehicle_id", "_bin"]).withColumn(
+        "_end", F.col("_start") + F.sum("_n").over(up_to))
+    here = lambda r: (F.col(r) < F.col("_end")) & (F.col(r) >= F.col("_end") - F.col("_n"))
+    found = placed.groupBy("vehicle_id").agg(
+        *[F.max(F.when(here(r), F.col("_v"))).alias(r) for r in sides],
+        *[F.first(r).alias(r) for r in ranks if r.startswith("_at_")])
+    out = []
+    for name in fractions:
+        lo, hi, at = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_at_{name}")
+        out.append(F.when(lo == hi, lo).otherwise(
+            (F.ceil(at) - at) * lo + (at - F.floor(at)) * hi).alias(name))
+    return found.select("vehicle_id", *out)
+
+
+def annotate(buckets: DataFrame, period_s: int, preset: Preset,
+             chunk_positions: int = T.CHUNK_POSITIONS) -> DataFrame:
     """Kept grid rows with differences, rates and every gate's per-vehicle count.
 
     Columns added: ``acceleration``, ``fuel_increment``, ``fuel_rate``,
-    ``n_filled``, ``passes_drop``, ``n_rates``, ``q1``, ``q3``, ``in_fence``,
-    ``n_clean`` and ``accepted``.
+    ``passes_drop``, ``n_filled``, ``n_rates``, ``q1``, ``q3``, ``n_clean``,
+    ``in_fence`` and ``accepted``. The filled rows, the rates and the gates are
+    each computed once, into tables of the shared folder.
     """
     period_s = T.check_period(period_s)
-    grid = filled_grid(buckets, preset)
-    kept = grid.where(F.col("speed").isNotNull() & F.col("fuel_consumed").isNotNull())
-    by_bucket = Window.partitionBy("vehicle_id").orderBy("bucket")
-    v = T.by_vehicle()
-    out = kept.withColumns({
-        "acceleration": F.col("speed") - F.lag("speed").over(by_bucket),
-        "fuel_increment": F.col("fuel_consumed") - F.lag("fuel_consumed").over(by_bucket),
-        "n_filled": F.count("*").over(v),
-    })
+    grid = filled_grid(buckets, preset, chunk_positions)
+    kept = session.saved(
+        grid.where(F.col("speed").isNotNull() & F.col("fuel_consumed").isNotNull()), "filled")
+    row = F.struct("pos", "speed", "fuel_consumed")
+    out = T.with_neighbours(kept, {"row": row}, include_row=False, chunk_positions=chunk_positions)
+    out = out.withColumns({
+        "acceleration": F.col("speed") - F.col("_prev_row.speed"),
+        "fuel_increment": F.col("fuel_consumed") - F.col("_prev_row.fuel_consumed"),
+    }).drop("_prev_row", "_next_row")
     out = out.withColumn(
         "fuel_rate", C.counter_increment_rate(F.col("fuel_increment"), period_s)
     )
@@ -149,24 +194,23 @@ def annotate(buckets: DataFrame, period_s: int, preset: Preset) -> DataFrame:
         )
     else:
         passes = F.col("fuel_rate").isNotNull()
-    out = out.withColumn("passes_drop", passes)
-    gated_rate = F.when(F.col("passes_drop"), F.col("fuel_rate"))
-    out = out.withColumns({
-        "n_rates": F.count_if(F.col("passes_drop")).over(v),
-        "_q": F.percentile(gated_rate, F.array(F.lit(0.25), F.lit(0.75))).over(v),
-    }).withColumns({"q1": F.col("_q")[0], "q3": F.col("_q")[1]}).drop("_q")
-    iqr = F.col("q3") - F.col("q1")
-    k = F.lit(preset.iqr_k)
-    in_fence = F.col("passes_drop") & F.col("fuel_rate").between(
-        F.col("q1") - k * iqr, F.col("q3") + k * iqr
-    )
-    out = out.withColumn("in_fence", F.coalesce(in_fence, F.lit(False)))
-    out = out.withColumn("n_clean", F.count_if(F.col("in_fence")).over(v))
+    rates = session.saved(out.withColumn("passes_drop", passes), "rates")
+
+    counts = rates.groupBy("vehicle_id").agg(
+        F.count("*").alias("n_filled"), F.count_if("passes_drop").alias("n_rates"))
+    quartiles = exact_quantiles(rates.where("passes_drop"), "fuel_rate", {"q1": 0.25, "q3": 0.75})
+    gates = session.saved(counts.join(quartiles, "vehicle_id", "left"), "gates")
+    spread = F.lit(preset.iqr_k) * (F.col("q3") - F.col("q1"))
+    in_fence = F.coalesce(F.col("passes_drop") & F.col("fuel_rate").between(
+        F.col("q1") - spread, F.col("q3") + spread), F.lit(False))
+    fenced = rates.join(gates, "vehicle_id").withColumn("in_fence", in_fence)
+    clean_counts = session.saved(
+        fenced.groupBy("vehicle_id").agg(F.count_if("in_fence").alias("n_clean")), "clean_counts")
     accepted = (
         (F.col("n_filled") >= preset.min_filled) & (F.col("n_rates") >= preset.min_rates)
         & (F.col("q3") > F.col("q1")) & (F.col("n_clean") >= preset.min_clean)
     )
-    return out.withColumn("accepted", accepted)
+    return fenced.join(clean_counts, "vehicle_id").withColumn("accepted", accepted)
 
 
 def features(annotated: DataFrame) -> DataFrame:
@@ -260,7 +304,6 @@ class Cleaned:
         """Drop cached intermediate data."""
         if self.summary is not None:
             self.summary.unpersist()
-        self.annotated.unpersist()
 
 
 def clean(telemetry: DataFrame, header_flags: DataFrame, period_s: int,

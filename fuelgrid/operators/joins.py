@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a per-file or per-vehicle lookup may have and still be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes that a lookup may have and still be broadcast, and what one of its rows takes at most:
+# an id or a path, and some numbers.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 512
 
 
 def lookup_join(
@@ -15,17 +17,17 @@ def lookup_join(
     on: str | list[str],
     how: str = "inner",
     max_rows: int | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
+    row_bytes: int = ROW_BYTES,
 ) -> DataFrame:
     """Join a lookup table (at most one row per key) onto a large table.
 
     ``max_rows`` is an upper bound on the lookup's rows known from a cheap
     source (for per-file and per-vehicle lookups, the number of listed
-    files). The lookup is broadcast only when that bound is within
-    ``row_limit``. Otherwise both sides are shuffled; adaptive execution
+    files). The lookup is broadcast only when that many rows of ``row_bytes``
+    stay within ``BROADCAST_BYTES``. Otherwise both sides are shuffled; adaptive execution
     still turns the join into a broadcast when the lookup's measured size
     is small, and splits skewed partitions of the large side.
     """
-    if max_rows is not None and max_rows <= row_limit and how != "right":
+    if max_rows is not None and max_rows * row_bytes <= BROADCAST_BYTES and how != "right":
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

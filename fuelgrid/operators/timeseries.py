@@ -14,12 +14,11 @@ Design
 * Fills only reach a few positions from an observed bucket, so only those
   candidate buckets are generated (the bounded spine): at most
   ``1 + back + forward`` rows per observed bucket.
-* Previous and next readings come from running ``last(..., ignorenulls)``
-  windows in ascending and descending order; a frame ending at
-  ``unboundedFollowing`` would be recomputed for every row.
-* Every window is partitioned by ``vehicle_id`` only, so after the single
-  exchange on ``vehicle_id`` the spans, spine, fills and differences run
-  without further shuffles.
+* Long histories are cut into chunks of consecutive grid positions, and every
+  window over rows runs within one chunk. The readings before and after a chunk
+  come from a small table with one row per vehicle and chunk, so a vehicle of
+  any length is spread over many tasks.
+* Per-vehicle spans are partial aggregates joined back, not windows.
 """
 
 from __future__ import annotations
@@ -29,10 +28,11 @@ from pyspark.sql import functions as F
 
 from fuelgrid.functions.columns import SIGNALS
 
-def by_vehicle():
-    return Window.partitionBy("vehicle_id")
 UNBOUNDED = Window.unboundedPreceding
 
+# Grid positions whose rows share a task.
+CHUNK_POSITIONS = 50_000
+
 GRID_COLUMNS = ["vehicle_id", "bucket", "pos", *SIGNALS]
 
 
@@ -108,18 +108,18 @@ def with_grid_position(buckets: DataFrame) -> DataFrame:
     vehicle, empty ones included; buckets between disjoint spans are not in
     the grid and take no position.
     """
-    spans = {}
+    ends = []
     for name, col in (("gps", "gps_speed"), ("obd", "obd_speed"), ("fuel", "fuel_consumed")):
         has = F.when(F.col(col).isNotNull(), F.col("bucket"))
-        spans[f"{name}_s"] = F.min(has).over(by_vehicle())
-        spans[f"{name}_e"] = F.max(has).over(by_vehicle())
-    out = buckets.withColumns(spans)
-    out = out.withColumn("merged", F.expr(_MERGE_SPANS))
-    out = out.withColumn("ivs", F.expr(_WITH_OFFSETS))
-    out = out.withColumn(
-        "n_grid", F.expr("aggregate(ivs, 0L, (a, x) -> a + x.e - x.s + 1)")
-    ).withColumn("pos", F.expr(_POS_OF_BUCKET))
-    return out.drop("merged", *spans.keys())
+        ends += [F.min(has).alias(f"{name}_s"), F.max(has).alias(f"{name}_e")]
+    spans = (
+        buckets.groupBy("vehicle_id").agg(*ends)
+        .withColumn("merged", F.expr(_MERGE_SPANS))
+        .withColumn("ivs", F.expr(_WITH_OFFSETS))
+        .select("vehicle_id", "ivs",
+                F.expr("aggregate(ivs, 0L, (a, x) -> a + x.e - x.s + 1)").alias("n_grid"))
+    )
+    return buckets.join(spans, "vehicle_id").withColumn("pos", F.expr(_POS_OF_BUCKET))
 
 
 def densify_buckets(buckets: DataFrame) -> DataFrame:
@@ -163,16 +163,42 @@ def bounded_spine(buckets: DataFrame, back: int, forward: int, keep=()) -> DataF
     )
 
 
-def _previous(col: str) -> Column:
-    w = Window.partitionBy("vehicle_id").orderBy("pos").rowsBetween(UNBOUNDED, 0)
-    mark = F.when(F.col(col).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(col).alias("v")))
-    return F.last(mark, ignorenulls=True).over(w)
+def with_neighbours(rows: DataFrame, marks: dict[str, Column], include_row: bool = True,
+                    chunk_positions: int = CHUNK_POSITIONS) -> DataFrame:
+    """Adds ``_prev_<name>`` and ``_next_<name>`` for each mark.
 
-
-def _next(col: str) -> Column:
-    w = Window.partitionBy("vehicle_id").orderBy(F.desc("pos")).rowsBetween(UNBOUNDED, 0)
-    mark = F.when(F.col(col).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(col).alias("v")))
-    return F.last(mark, ignorenulls=True).over(w)
+    A mark is a struct that starts with ``pos``, or null where the row has
+    nothing to mark. The added columns hold the vehicle's nearest mark at or
+    before the row and at or after it; without ``include_row``, strictly so.
+    """
+    marked = rows.withColumns({f"_mark_{n}": m for n, m in marks.items()}).withColumn(
+        "_chunk", F.floor(F.col("pos") / F.lit(chunk_positions)))
+    ends = marked.groupBy("vehicle_id", "_chunk").agg(
+        *[f(f"_mark_{n}").alias(f"{end}_{n}") for n in marks
+          for f, end in ((F.max, "_last"), (F.min, "_first"))])
+    chunks = Window.partitionBy("vehicle_id")
+    before = chunks.orderBy("_chunk").rowsBetween(UNBOUNDED, -1)
+    after = chunks.orderBy(F.desc("_chunk")).rowsBetween(UNBOUNDED, -1)
+    around = ends.select(
+        "vehicle_id", "_chunk",
+        *[F.max(f"_last_{n}").over(before).alias(f"_before_{n}") for n in marks],
+        *[F.min(f"_first_{n}").over(after).alias(f"_after_{n}") for n in marks])
+    inside = Window.partitionBy("vehicle_id", "_chunk")
+    edge = 0 if include_row else -1
+    up = inside.orderBy("pos").rowsBetween(UNBOUNDED, edge)
+    down = inside.orderBy(F.desc("pos")).rowsBetween(UNBOUNDED, edge)
+    near = {}
+    for side, window, outside in (("_prev", up, "_before"), ("_next", down, "_after")):
+        for n in marks:
+            near[f"{side}_{n}"] = F.coalesce(
+                F.last(f"_mark_{n}", ignorenulls=True).over(window), F.col(f"{outside}_{n}"))
+    out = marked.join(around, ["vehicle_id", "_chunk"]).withColumns(near)
+    return out.select(*rows.columns, *near)
+
+
+def _readings(cols) -> dict[str, Column]:
+    return {c: F.when(F.col(c).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(c).alias("v")))
+            for c in cols}
 
 
 def _any_not_null(cols) -> Column:
@@ -182,16 +208,15 @@ def _any_not_null(cols) -> Column:
     return cond
 
 
-def interpolate_linear(spine: DataFrame, cols, limit: int = 5) -> DataFrame:
+def interpolate_linear(spine: DataFrame, cols, limit: int = 5,
+                       chunk_positions: int = CHUNK_POSITIONS) -> DataFrame:
     """Linear gap filling in grid positions, at most ``limit`` past a reading.
 
     A null at ``i`` with previous reading (p, a) and next (q, b) becomes
     ``a + (b - a)(i - p)/(q - p)`` when ``i - p <= limit``, however far ``q``
     is; with no next reading it becomes ``a``. Leading nulls stay null.
     """
-    prevs = {f"_prev_{c}": _previous(c) for c in cols}
-    nexts = {f"_next_{c}": _next(c) for c in cols}
-    out = spine.withColumns(prevs).withColumns(nexts)
+    out = with_neighbours(spine, _readings(cols), chunk_positions=chunk_positions)
     pos = F.col("pos")
     filled = {}
     for c in cols:
@@ -202,18 +227,17 @@ def interpolate_linear(spine: DataFrame, cols, limit: int = 5) -> DataFrame:
             .when(p.isNotNull() & (pos - p["p"] <= limit),
                   F.when(n.isNotNull(), line).otherwise(p["v"]))
         )
-    return out.withColumns(filled).drop(*prevs.keys(), *nexts.keys())
+    return out.withColumns(filled).select(*spine.columns)
 
 
-def carry_fill(spine: DataFrame, cols, limit: int = 3) -> DataFrame:
+def carry_fill(spine: DataFrame, cols, limit: int = 3,
+               chunk_positions: int = CHUNK_POSITIONS) -> DataFrame:
     """Forward fill up to ``limit`` positions, then backward fill up to ``limit``.
 
     After the forward pass the nearest later value is always the next
     reading itself, so both passes come from one pair of windows.
     """
-    prevs = {f"_prev_{c}": _previous(c) for c in cols}
-    nexts = {f"_next_{c}": _next(c) for c in cols}
-    out = spine.withColumns(prevs).withColumns(nexts)
+    out = with_neighbours(spine, _readings(cols), chunk_positions=chunk_positions)
     pos = F.col("pos")
     filled = {}
     for c in cols:
@@ -223,19 +247,19 @@ def carry_fill(spine: DataFrame, cols, limit: int = 3) -> DataFrame:
             .when(p.isNotNull() & (pos - p["p"] <= limit), p["v"])
             .when(n.isNotNull() & (n["p"] - pos <= limit), n["v"])
         )
-    return out.withColumns(filled).drop(*prevs.keys(), *nexts.keys())
+    return out.withColumns(filled).select(*spine.columns)
 
 
-def forward_fill(spine: DataFrame, cols, limit: int = 3) -> DataFrame:
+def forward_fill(spine: DataFrame, cols, limit: int = 3,
+                 chunk_positions: int = CHUNK_POSITIONS) -> DataFrame:
     """Carry the last reading forward up to ``limit`` grid positions."""
-    prevs = {f"_prev_{c}": _previous(c) for c in cols}
-    out = spine.withColumns(prevs)
+    out = with_neighbours(spine, _readings(cols), chunk_positions=chunk_positions)
     filled = {}
     for c in cols:
         p = F.col(f"_prev_{c}")
         filled[c] = (F.when(F.col(c).isNotNull(), F.col(c))
                      .when(p.isNotNull() & (F.col("pos") - p["p"] <= limit), p["v"]))
-    return out.withColumns(filled).drop(*prevs.keys())
+    return out.withColumns(filled).select(*spine.columns)
 
 
 def with_speed(spine: DataFrame) -> DataFrame:

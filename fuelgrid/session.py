@@ -10,7 +10,7 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ship_code() -> None:
@@ -69,3 +69,14 @@ def output_dir(spark: SparkSession, job: str, unique: bool = True) -> str:
     """
     base = f"{shared_root(spark)}/fuelgrid/{job}"
     return f"{base}/{uuid.uuid4().hex}" if unique else base
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read from there.
+
+    What follows reads the table instead of computing ``df`` again, also after
+    an executor is lost.
+    """
+    path = output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -56,14 +56,15 @@ def parse_lines(lines: DataFrame, max_files: int | None = None) -> DataFrame:
 
     Beside the telemetry columns it keeps ``line``, ``count_mismatch``,
     ``bad_time`` and ``bad_signal`` so validation and ingestion share one scan.
-    ``max_files`` bounds the number of files, and so of header rows.
+    ``max_files`` bounds the number of files, and so of header rows. Lines of a
+    file without a header can't be bound to columns; they count as mismatched.
     """
     lines = distinct_lines(lines)
-    headers = file_headers(lines)
+    headers = file_headers(lines).drop("header")
     data = lines.where(F.col("line_no") >= 2)
-    joined = lookup_join(data, headers, "file_path", max_rows=max_files)
+    joined = lookup_join(data, headers, "file_path", "left", max_rows=max_files)
     cells = F.split(F.col("line"), ",", -1)
-    mismatch = F.size(cells) != F.col("n_header_cells")
+    mismatch = F.coalesce(F.size(cells) != F.col("n_header_cells"), F.lit(True))
     ok = ~mismatch
     time_cell = _cell(cells, F.col("time_idx"))
     gps_cell = _cell(cells, F.col("gps_idx"))
@@ -80,9 +81,7 @@ def parse_lines(lines: DataFrame, max_files: int | None = None) -> DataFrame:
         F.when(ok, C.signal_value(gps_cell)).alias("gps_speed"),
         F.when(ok, C.signal_value(obd_cell)).alias("obd_speed"),
         F.when(ok, C.signal_value(fuel_cell)).alias("fuel_consumed"),
-        "has_gps",
-        "has_obd",
-        "has_fuel",
+        *[F.coalesce(c, F.lit(False)).alias(c) for c in ("has_gps", "has_obd", "has_fuel")],
         (mismatch | bad_signal).alias("bad_value"),
         "line",
         mismatch.alias("count_mismatch"),

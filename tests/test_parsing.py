@@ -68,3 +68,14 @@ def test_vehicle_id_from_either_separator(spark):
     df = spark.createDataFrame([("x/y/123.csv",), ("C:\\d\\456.csv",), ("789.CSV",)], "p string")
     got = [r.v for r in df.select(C.vehicle_id_from_path(F.col("p")).alias("v")).collect()]
     assert got == ["123", "456", "789.CSV"]
+
+
+def test_lines_without_a_header_are_quarantined(spark):
+    # Invented lines: the second file has lost its first line.
+    df = lines_df(spark, {
+        "a/111.csv": [NARROW, "2024-01-01 00:00:02,x,1,20.5,700.0"],
+        "b/222.csv": [NARROW, "2024-01-01 00:00:02,x,1,20.5,700.0"],
+    }).where("NOT (file_path = 'b/222.csv' AND line_no = 1)")
+    assert exports.read_telemetry(df).count() == 2
+    got = exports.quarantine_bad_lines(df).collect()
+    assert [(r.file_path, r.line_no, r.reason) for r in got] == [("b/222.csv", 2, "cell_count")]

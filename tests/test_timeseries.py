@@ -182,3 +182,32 @@ def test_quartile_fences_and_zero_spread(spark):
     kept = sorted(r.fuel_rate for r in cleaning.features(ann).where("vehicle_id = 'a'").collect())
     assert kept == [1, 2, 3, 4, 5]
     assert cleaning.features(ann).where("vehicle_id = 'b'").count() == 0
+
+
+def test_chunk_size_does_not_matter(spark):
+    # Invented readings with gaps, resets and a far stray bucket.
+    rng = np.random.default_rng(5)
+    rows, total = [("a", -4000, 3.0, None, None)], 0.0
+    for i in np.flatnonzero(rng.random(160) < 0.5).tolist():
+        total = 0.0 if i == 80 else total + float(rng.integers(0, 9))
+        rows.append(("a", i, float(rng.integers(0, 90)) if i % 3 else None, float(i), total))
+    b = buckets_df(spark, rows).withColumns({"has_gps": F.lit(True), "has_obd": F.lit(True)})
+    for fill in ("linear", "carry"):
+        preset = cleaning.Preset(fill, False, 5, min_filled=0, min_rates=0, min_clean=0)
+        whole, cut, single = (
+            sorted(map(str, cleaning.annotate(b, 10, preset, size).select(
+                *cleaning.FEATURE_COLUMNS, "pos", "fuel_increment", "in_fence").collect()))
+            for size in (10**9, 7, 1))
+        assert len(whole) > 100 and whole == cut == single
+
+
+def test_quantiles_equal_a_sort(spark):
+    rng = np.random.default_rng(1)
+    values = {"a": rng.exponential(3, 500), "b": rng.integers(0, 4, 101) / 2, "c": np.zeros(3),
+              "d": np.array([7.0]), "e": np.array([1e-9, 5e9])}
+    df = spark.createDataFrame([(k, float(x)) for k, v in values.items() for x in v],
+                               "vehicle_id string, x double")
+    got = cleaning.exact_quantiles(df, "x", {"low": 0.25, "high": 0.75}).collect()
+    assert len(got) == len(values)
+    for r in got:
+        assert np.allclose((r.low, r.high), np.quantile(values[r.vehicle_id], [0.25, 0.75]), rtol=1e-12)
