@@ -726,5 +726,5 @@ def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
 def ingest_fleet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all exports; write telemetry (by vehicle), quarantine, file counts."""
     fleet = Fleet(spark, data_dir)
-    out = session.output_dir(spark, "ingest_fleet_exports")
-    return ingest.ingest_exports(spark, fleet.lines, out)
+    root = session.output_dir(spark, "ingest_fleet_exports", unique=False)
+    return ingest.ingest_exports(spark, fleet.lines, fleet.files, root)

@@ -1,10 +1,10 @@
 """Batch ingestion of raw exports, and incremental upkeep of the feature table.
 
-Ingestion writes three tables under one folder: the canonical telemetry
-(partitioned by vehicle), the quarantined lines, and per-file counts of the
-lines read. Each is written with overwrite semantics from the same parsed
-input, so re-running the job, or running it again after it was stopped,
-leaves exactly the rows of one complete run.
+Ingestion writes three tables: the canonical telemetry (partitioned by vehicle),
+the quarantined lines, and the lines read of every listed file. Each run writes
+them as a new version and then commits it. Readers take the newest complete
+version, so a run that was stopped changes nothing, and a repeated run leaves
+exactly the rows of one.
 
 The feature table is kept equal to a full clean of every file seen so far.
 Fills and quartiles depend on a vehicle's whole history, so a batch of new
@@ -31,14 +31,43 @@ from fuelgrid.sources import exports, writers
 INGEST_COLUMNS = [c for c in exports.TELEMETRY_COLUMNS if c != "bad_value"]
 
 
-def ingest_exports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+# Lines of a vehicle that go to one file of the telemetry table.
+LINES_PER_FILE = 2_000_000
+
+_COMMITS = StructType([StructField("number", LongType()), StructField("version", StringType())])
+
+
+def last_commit(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and id of the newest complete version under ``root``; (0, None) before the first."""
+    try:
+        commits = spark.read.schema(_COMMITS).parquet(f"{root}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    row = commits.orderBy(F.desc("number"), "version").first()
+    return (row["number"], row["version"]) if row else (0, None)
+
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make a version whose tables are all written the newest one."""
+    row = spark.createDataFrame([(last_commit(spark, root)[0] + 1, version)], _COMMITS)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+
+
+def ingest_exports(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Validate all lines; write telemetry, quarantine and per-file counts.
 
-    Returns the telemetry table as read back from ``out/telemetry``.
+    ``files`` lists every file; those without data lines count zero. Returns
+    the telemetry table as read back from the new version under ``root``.
     """
+    version = uuid.uuid4().hex
+    out = f"{root}/versions/{version}"
     parsed = exports.parse_lines(lines).persist()
     good = parsed.where(F.col("ts").isNotNull() & ~F.col("bad_value"))
-    telemetry = good.select(*INGEST_COLUMNS)
+    # The number of files follows from the lines, not from the tasks.
+    telemetry = good.select(*INGEST_COLUMNS).repartition(
+        "vehicle_id", F.floor(F.col("line_no") / LINES_PER_FILE))
     writers.write_table(telemetry, f"{out}/telemetry", ["vehicle_id"])
     reason = (F.when(F.col("count_mismatch"), "cell_count")
               .when(F.col("bad_time"), "bad_time")
@@ -50,8 +79,10 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame
         F.count("*").alias("n_data_lines"),
         F.count_if(F.col("ts").isNotNull() & ~F.col("bad_value")).alias("n_telemetry"),
         F.count_if(F.col("ts").isNull() | F.col("bad_value")).alias("n_quarantined"))
-    writers.write_table(counts, f"{out}/file_counts")
+    listed = files.select("file_path").distinct().join(counts, "file_path", "full").fillna(0)
+    writers.write_table(listed, f"{out}/file_counts")
     parsed.unpersist()
+    commit_version(spark, root, version)
     return read_telemetry_table(spark, f"{out}/telemetry", telemetry.schema)
 
 
@@ -60,9 +91,6 @@ def read_telemetry_table(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(path).select(*INGEST_COLUMNS)
 
 
-_COMMITS = StructType([StructField("number", LongType()), StructField("version", StringType())])
-
-
 class FeatureStore:
     """A feature table kept equal to a full clean of every file merged so far.
 
@@ -79,19 +107,9 @@ class FeatureStore:
         self.period_s = period_s
         self.preset = preset
 
-    def _last_commit(self) -> tuple[int, str | None]:
-        """Number and id of the newest complete version; (0, None) before the first."""
-        try:
-            commits = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return 0, None
-        row = commits.orderBy(F.desc("number"), "version").first()
-        return (row["number"], row["version"]) if row else (0, None)
-
     def current(self) -> str | None:
-        return self._last_commit()[1]
+        """Id of the newest complete version."""
+        return last_commit(self.spark, self.root)[1]
 
     def _part(self, name: str) -> DataFrame | None:
         version = self.current()
@@ -138,6 +156,5 @@ class FeatureStore:
         writers.write_table(fresh, f"{base}/features")
         writers.write_table(fresh_audit, f"{base}/audit")
         writers.write_table(seen, f"{base}/seen")
-        commit = self.spark.createDataFrame([(self._last_commit()[0] + 1, version)], _COMMITS)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        commit_version(self.spark, self.root, version)
         return version

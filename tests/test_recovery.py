@@ -50,3 +50,22 @@ def test_interrupted_merge_keeps_the_last_version(spark, sf0001, tmp_path, monke
     for part in ("features", "audit"):
         got, want = getattr(store, part)(), getattr(whole, part)()
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_repeated_ingestion_leaves_one_table(spark, tmp_path):
+    # Invented lines: one good and one bad, and a file without data.
+    header = "time,TRACKS.MUNIC.GPS_SPEED (km/h),TRACKS.MUNIC.MDI_OBD_FUEL (ml)"
+    good = [("a/1.csv", i, f"2024-01-01 00:00:{i:02d},1.0,2.0") for i in range(2, 50)]
+    lines = spark.createDataFrame(
+        [("a/1.csv", 1, header), *good, ("a/1.csv", 50, "x,1.0,2.0"), ("a/2.csv", 1, header)],
+        "file_path string, line_no bigint, line string").repartition(6)
+    files = spark.createDataFrame([("a/1.csv",), ("a/2.csv",), ("a/3.csv",)], "file_path string")
+    root = str(tmp_path / "table")
+    for run in (1, 2):
+        assert ingest.ingest_exports(spark, lines, files, root).count() == len(good)
+        number, version = ingest.last_commit(spark, root)
+        assert number == run
+    newest = tmp_path / "table" / "versions" / version
+    assert len(list((newest / "telemetry").rglob("*.parquet"))) == 1
+    counts = spark.read.parquet(str(newest / "file_counts")).orderBy("file_path").collect()
+    assert [tuple(r) for r in counts] == [("a/1.csv", 49, 48, 1), ("a/2.csv", 0, 0, 0), ("a/3.csv", 0, 0, 0)]
