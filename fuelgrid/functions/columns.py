@@ -83,15 +83,6 @@ def counter_increment_rate(increment: Column, period_s: int) -> Column:
     return F.when(increment >= 0, increment) / F.lit(float(period_s))
 
 
-def score_band(r2: Column) -> Column:
-    """Band used for counts: good > 0.5, fair 0.3..0.5 inclusive, poor < 0.3."""
-    return (
-        F.when(r2 > 0.5, "good")
-        .when(r2 >= 0.3, "fair")
-        .when(r2 < 0.3, "poor")
-    )
-
-
 def tier(value: Column, cuts: list[tuple[float, str]], floor_label: str) -> Column:
     """Label by strict '>' cut-offs tried in order; the rest get floor_label."""
     expr = None

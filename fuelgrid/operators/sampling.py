@@ -112,11 +112,6 @@ def pool_vehicles(features: DataFrame, split: DataFrame, which: str = "train",
     return lookup_join(features, chosen, "vehicle_id", "left_semi", max_vehicles)
 
 
-def exclude_vehicles(features: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Feature rows of every vehicle except those listed."""
-    return lookup_join(features, vehicles.select("vehicle_id"), "vehicle_id", "left_anti")
-
-
 def most_rows_vehicle(features: DataFrame) -> str:
     """The accepted vehicle with the most feature rows (ties: smallest id)."""
     top = (features.groupBy("vehicle_id").count()

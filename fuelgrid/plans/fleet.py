@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fuelgrid import session
 from fuelgrid.operators import cleaning
@@ -81,14 +80,3 @@ class Fleet:
         path = f"{session.output_dir(self.spark, job)}/features"
         cleaned.features.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
-
-    def accepted(self, features: DataFrame) -> DataFrame:
-        return features.select("vehicle_id").distinct()
-
-
-def row_count(df: DataFrame) -> int:
-    return df.count()
-
-
-def lit_none(dtype: str):
-    return F.lit(None).cast(dtype)
