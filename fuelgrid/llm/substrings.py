@@ -53,14 +53,24 @@ def standing_for(words: np.ndarray, starts: np.ndarray, short: int, length: int)
     return hashes[at[new]], (starts[new] << 32) + starts[ends]
 
 
-def settled(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's first place keeps it, with the count; others get a hash of their own and count as repeated."""
+def settled(owners: np.ndarray, hashes: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Owners, hashes, counts and spans of a slice's places, with those that repeat earlier ones settled.
+
+    Each hash's first place keeps it, with the count. The others count as repeated
+    whatever other slices hold: they get a hash of their own, and those that follow
+    one another in a text become one place.
+    """
     _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
     n = np.full(len(hashes), 2, np.int32)
     n[first] = np.minimum(counts, 2)
     own = joined(hashes, np.arange(1, len(hashes) + 1, dtype=np.uint64))
     own[first] = hashes[first]
-    return own, n
+    again = np.ones(len(hashes), bool)
+    again[first] = False
+    follows = again[1:] & again[:-1] & (owners[1:] == owners[:-1]) & ((spans[:-1] & 0xFFFFFFFF) + 1 == spans[1:] >> 32)
+    new = np.flatnonzero(np.concatenate([[True], ~follows])[: len(hashes)])
+    ends = np.concatenate([new[1:], [len(hashes)]])[: len(new)] - 1
+    return owners[new], own[new], n[new], (spans[new] >> 32 << 32) + (spans[ends] & 0xFFFFFFFF)
 
 
 def repeated(texts: DataFrame, short: int, length: int) -> DataFrame:
@@ -70,7 +80,7 @@ def repeated(texts: DataFrame, short: int, length: int) -> DataFrame:
         known = WordHashes()
         for batch in batches:
             for part in slices(batch, "text"):
-                keys, hashes, spans = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                owners, hashes, spans = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
                 for i, text in enumerate(texts_of(part.column("text"))):
                     words = known.of(text.split())
                     if len(words) < length:
@@ -81,11 +91,10 @@ def repeated(texts: DataFrame, short: int, length: int) -> DataFrame:
                     found = standing_for(words, starts, short, length)
                     hashes.append(found[0])
                     spans.append(found[1])
-                    keys.append(np.full(len(found[0]), i))
-                own, n = settled(np.concatenate(hashes))
-                key = part.column("key").take(pa.array(np.concatenate([np.empty(0, np.int64), *keys]).astype(np.int64)))
+                    owners.append(np.full(len(found[0]), i))
+                owner, own, n, span = settled(*map(np.concatenate, (owners, hashes, spans)))
                 yield pa.RecordBatch.from_arrays(
-                    [key, pa.array(own.view(np.int64)), pa.array(n), pa.array(np.concatenate(spans))],
+                    [part.column("key").take(pa.array(owner)), pa.array(own.view(np.int64)), pa.array(n), pa.array(span)],
                     names=["key", "hash", "n", "span"],
                 )
 
