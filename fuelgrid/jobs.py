@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid import session
-from fuelgrid.models import catalog, linear, trees
+from fuelgrid.models import catalog, linear, storage, trees
 from fuelgrid.models.extra_trees import ExtraTreesRegressor
 from fuelgrid.models.knn import KNNRegressor
 from fuelgrid.models.mlp import MLPRegressor
@@ -690,8 +689,8 @@ def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
                                  job="train_final_model")
     pipeline = trees.gradient_boosting(n_trees, max_depth, learning_rate)
     model = pipeline.fit(d.train)
-    model.write().overwrite().save(f"{out}/model")
-    reloaded = PipelineModel.load(f"{out}/model")
+    storage.save(spark, model, f"{out}/model")
+    reloaded = storage.load(spark, f"{out}/model")
     test = d.test.persist()
     pred = model.transform(test).select("vehicle_id", "bucket", "fuel_rate", "prediction")
     again = reloaded.transform(test).select("vehicle_id", "bucket",

@@ -15,6 +15,9 @@ from fuelgrid.models.scaling import Standardized
 RAW = ("speed", "acceleration")
 SCALED = ("speed_z", "acceleration_z")
 
+# Kinds of linear fits and the names that model_specs gives them.
+LINEAR_KINDS = {"Linear Regression": "linear", "Ridge": "ridge", "Lasso": "lasso"}
+
 
 def _get(spec, key, default):
     value = spec.get(key)
@@ -27,17 +30,15 @@ def build(spec: dict, seed: int = 42):
     family = spec["family"]
     scaled = bool(spec["scaled"])
     feats = SCALED if scaled else RAW
-    low = name.lower()
-    if family == "linear":
-        kind = "ridge" if "ridge" in low else "lasso" if "lasso" in low else "linear"
-        model = linear.LinearEstimator(kind, spec.get("alpha"))
+    if family == "linear" and name in LINEAR_KINDS:
+        model = linear.LinearEstimator(LINEAR_KINDS[name], _get(spec, "alpha", None))
         return Standardized(_Renamed(model)) if scaled else model
     if family == "tree":
         return trees.decision_tree(int(_get(spec, "max_depth", 10)), seed, scaled)
-    if family == "forest" and "extra" in low:
+    if family == "forest" and name == "Extra Trees":
         model = ExtraTreesRegressor(int(_get(spec, "n_trees", 100)),
                                     int(_get(spec, "max_depth", 10)), seed, features=feats)
-    elif family == "forest":
+    elif family == "forest" and name == "Random Forest":
         return trees.random_forest(int(_get(spec, "n_trees", 100)),
                                    int(_get(spec, "max_depth", 10)), seed, scaled)
     elif family == "boosting":
@@ -51,7 +52,7 @@ def build(spec: dict, seed: int = 42):
         model = MLPRegressor(tuple(int(h) for h in hidden), float(_get(spec, "alpha", 1e-4)),
                              int(_get(spec, "max_iter", 500)), seed, features=feats)
     else:
-        raise ValueError(f"unknown model family {family!r} for {name!r}")
+        raise ValueError(f"unknown model {name!r} of family {family!r}")
     return Standardized(model) if scaled else model
 
 
@@ -63,10 +64,10 @@ class _Renamed:
 
     def fit(self, train):
         renamed = train.drop(*RAW).withColumnsRenamed(dict(zip(SCALED, RAW)))
-        return _RenamedModel(self.model.fit(renamed))
+        return RenamedModel(self.model.fit(renamed))
 
 
-class _RenamedModel:
+class RenamedModel:
     def __init__(self, fitted):
         self.fitted = fitted
 

@@ -12,7 +12,8 @@ Distributed search
   candidate lies within h is final. The others retry with h doubled, and
   once h spans the whole feature range the block holds every point.
 * h starts well below the mean spacing of the training points (by the
-  factor ``start_shrink``). Standardised driving features crowd around a
+  factor ``start_shrink``), measured where most of them lie: one wild
+  reading must not widen the cells of all others. Standardised driving features crowd around a
   few values, so queries there finish on a block close to their own k-th
   distance instead of joining thousands of candidates; queries in sparse
   regions take a few more doubling rounds.
@@ -58,6 +59,12 @@ class KNNModel:
         return (first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= self.k)
                 .drop("_r", "_s"))
 
+    def start_width(self, ref: DataFrame, n_ref: int, full_range: float) -> float:
+        """The first cell width, from the range of the middle nine tenths of the points."""
+        middle = ref.approxQuantile(["x0", "x1"], [0.05, 0.95], 0.01)
+        spread = max(high - low for low, high in middle) or full_range
+        return spread / max(1.0, math.sqrt(n_ref / self.k)) / self.start_shrink
+
     def transform(self, df: DataFrame) -> DataFrame:
         a, b = self.features
         k = self.k
@@ -77,7 +84,7 @@ class KNNModel:
         # points and queries together.
         q = queries.agg(F.min("q0"), F.max("q0"), F.min("q1"), F.max("q1")).first()
         span = max(max(hi0, q[1]) - min(lo0, q[0]), max(hi1, q[3]) - min(lo1, q[2]), 1e-12)
-        h = max(hi0 - lo0, hi1 - lo1, 1e-12) / max(1.0, math.sqrt(n_ref / k)) / self.start_shrink
+        h = self.start_width(ref, n_ref, max(hi0 - lo0, hi1 - lo1, 1e-12))
         answers = None
         pending = queries
         while True:
@@ -107,6 +114,8 @@ class KNNModel:
             if pending.isEmpty():
                 break
             h *= 2.0
+        ref.unpersist()
+        queries.unpersist()
         out = df.join(answers.withColumnRenamed("q0", a).withColumnRenamed("q1", b), [a, b],
                       "left")
         return out

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
-from fuelgrid.models import linear, trees
+from fuelgrid.models import catalog, linear, storage, trees
 from fuelgrid.models.extra_trees import ExtraTreesRegressor
 from fuelgrid.models.knn import KNNRegressor
 from fuelgrid.models.mlp import MLPRegressor
@@ -149,12 +148,39 @@ def test_extra_trees_repeat_under_a_seed(data):
     assert pa == pb
 
 
-def test_saved_pipeline_predicts_the_same(spark, data, tmp_path):
+def test_one_wild_reading_keeps_the_cells_narrow(spark):
+    # Invented points; the last one's speed is far beyond any vehicle's.
+    rng = np.random.default_rng(17)
+    pts = np.vstack([rng.normal(size=(400, 2)), [[1e5, 0.0]]])
+    rows = [(f"v{i % 4}", i, float(x), float(y), float(rng.normal())) for i, (x, y) in enumerate(pts)]
+    train = spark.createDataFrame(rows, "vehicle_id string, bucket bigint, speed_z double, "
+                                        "acceleration_z double, fuel_rate double")
+    model = KNNRegressor(5).fit(train)
+    ref = train.select(train.speed_z.alias("x0"), train.acceleration_z.alias("x1"))
+    assert model.start_width(ref, len(rows), 1e5) < 2 * model.start_width(ref.where("x0 < 1e5"), len(rows), 10.0)
+    got = {r.bucket: r.prediction for r in model.transform(train.where("bucket < 20")).collect()}
+    for i in range(20):
+        d2 = ((pts - pts[i]) ** 2).sum(axis=1)
+        assert np.isclose(got[i], np.mean([rows[j][4] for j in np.argsort(d2)[:5]]))
+
+
+@pytest.mark.parametrize("name, family, settings", [
+    ("Linear Regression", "linear", {}), ("Ridge", "linear", {"scaled": True}), ("Lasso", "linear", {}),
+    ("Decision Tree", "tree", {}), ("Random Forest", "forest", {}), ("Extra Trees", "forest", {}),
+    ("Gradient Boosting", "boosting", {}), ("KNN", "neighbours", {}), ("MLP", "neural", {}),
+])
+def test_saved_models_predict_the_same(spark, data, tmp_path, name, family, settings):
     _, train, test, _ = data
-    model = trees.gradient_boosting(5, 3).fit(train)
-    path = str(tmp_path / "model")
-    model.write().overwrite().save(path)
-    again = PipelineModel.load(path)
+    spec = {"model_name": name, "family": family, "scaled": family != "linear", "n_trees": 3,
+            "max_depth": 3, "max_iter": 5} | settings
+    model = catalog.build(spec).fit(train)
+    storage.save(spark, model, str(tmp_path / "model"))
+    again = storage.load(spark, str(tmp_path / "model"))
     a = sorted((r.bucket, r.prediction) for r in model.transform(test).collect())
     b = sorted((r.bucket, r.prediction) for r in again.transform(test).collect())
-    assert a == b
+    assert a and a == b
+
+
+def test_unknown_model_names_are_refused():
+    with pytest.raises(ValueError, match="Extra Ridge"):
+        catalog.build({"model_name": "Extra Ridge", "family": "linear", "scaled": False})
