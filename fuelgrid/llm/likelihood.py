@@ -1,9 +1,8 @@
 """Log probabilities of texts: a smoothed word model and a causal attention model.
 
 Both learn from the training documents. Word counts cover all of them; the
-subwords' counts follow from the words'. The attention model runs over the most
-frequent subwords, each a symbol, one symbol for all others, and the text's end;
-a subword without a symbol of its own gets its share of the others' count. It is
+subwords' counts follow from the words'. The attention model runs over all subwords
+of the vocabulary, each a symbol, and the text's end. It is
 trained side by side on a fixed share of the training documents, so what it sees
 grows with them: each task trains its own copy, and the copies are averaged.
 
@@ -49,18 +48,17 @@ def subword_encoding(ranks: str) -> tiktoken.Encoding:
 class Words(dict):
     """Numbers of words, looked up far faster than encoded; emptied between batches once ``limit`` words are in it.
 
-    By number: the word, its symbols, the log10 of what symbols alone leave open, and its count in training if it is frequent there.
+    By number: the word, its symbols (a subword's id and 1, as 0 is the end), and its count in training if it is frequent there.
     """
 
-    def __init__(self, ranks: str, symbol: np.ndarray, share: np.ndarray, frequent: dict[bytes, int] | None = None, limit: int = 300_000):
-        self.encoding, self.symbol, self.share, self.frequent, self.limit = subword_encoding(ranks), symbol, share, frequent or {}, limit
-        self.names, self.symbols, self.open, self.counts = [], [], [], []
+    def __init__(self, ranks: str, frequent: dict[bytes, int] | None = None, limit: int = 300_000):
+        self.encoding, self.frequent, self.limit = subword_encoding(ranks), frequent or {}, limit
+        self.names, self.symbols, self.counts = [], [], []
 
     def __missing__(self, word: bytes) -> int:
         ids = self.encoding.encode_ordinary(" " + word.decode())
         self.names.append(word)
-        self.symbols.append(self.symbol[ids].tobytes())
-        self.open.append(float(self.share[ids].sum()))
+        self.symbols.append((np.array(ids, np.int32) + 1).tobytes())
         self.counts.append(self.frequent.get(word, 0))
         number = self[word] = len(self)
         return number
@@ -68,19 +66,19 @@ class Words(dict):
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words of ``texts``, and how many each text has."""
         if len(self) >= self.limit:
-            for held in (self, self.names, self.symbols, self.open, self.counts):
+            for held in (self, self.names, self.symbols, self.counts):
                 held.clear()
         numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in (text.translate(LOWER).split() for text in texts)]
         return np.concatenate([np.empty(0, np.int64), *numbers]), np.array([len(x) for x in numbers], np.int64)
 
     def symbols_of(self, numbers: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
         """Each text's symbols."""
-        sizes = np.array([len(x) for x in self.symbols], np.int64)
+        sizes = np.array([len(x) // 4 for x in self.symbols], np.int64)
         starts, taken = np.cumsum(sizes) - sizes, sizes[numbers]
         ends = np.append(0, np.cumsum(taken))
         places = np.repeat(starts[numbers] - ends[:-1], taken)
         places += np.arange(len(places))
-        flat = np.frombuffer(b"".join(self.symbols), np.uint8)[places]
+        flat = np.frombuffer(b"".join(self.symbols), np.int32)[places]
         return np.split(flat, ends[np.cumsum(lengths)[:-1]])
 
 
@@ -88,8 +86,6 @@ class Language(NamedTuple):
     """What scoring needs, and the table of all training words with their counts."""
 
     ranks: str
-    symbol: np.ndarray
-    share: np.ndarray
     model: attention.Model
     words: DataFrame
     train_tokens: int
@@ -141,38 +137,36 @@ def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", share:
 
     # At most one row for each subword of the vocabulary.
     found = words.mapInArrow(subwords, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.ones(subword_encoding(ranks).n_vocab)
-    counts[found["id"].to_numpy(np.int64)] += found["n"].to_numpy(np.int64)
-    other = attention.END - 1
-    top = np.argsort(-counts, kind="stable")[:other]
-    symbol = np.full(len(counts), other, np.uint8)
-    symbol[top] = np.arange(other)
-    rest = np.log10(counts / counts[symbol == other].sum())
-    rest[top] = 0
-
-    model = attention.new_model()
+    counts = np.ones(1 + subword_encoding(ranks).n_vocab)
+    counts[attention.END] += ends
+    counts[1 + found["id"].to_numpy(np.int64)] += found["n"].to_numpy(np.int64)
+
+    model = attention.new_model(counts)
     chosen = saved(documents.select(text).where(F.pmod(F.xxhash64(text), F.lit(share)) == 0), "sample")
+    numbers = [f"x{i}" for i in range(attention.WIDTH)]
     for turn in range(rounds):
-        start = spark.sparkContext.broadcast((ranks, symbol, rest, model))
+        start = spark.sparkContext.broadcast((ranks, model))
 
         def fit(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
-            ranks, symbol, rest, model = start.value
-            known, weight = Words(ranks, symbol, rest), 0
+            ranks, model = start.value
+            old, known, weight = np.concatenate(model.weights), Words(ranks), 0
             for batch in batches:
                 for part in slices(batch, text):
                     texts = known.symbols_of(*known.of(texts_of(part.column(text))))
                     model = attention.train(model, texts, steps=100, rate=0.02 / (1 + turn))
                     weight += sum(map(len, texts)) + len(texts)
-            flat = np.concatenate([x.ravel() for x in model]).astype(np.float64) * weight
-            yield pa.RecordBatch.from_pydict({"at": pa.array(np.arange(len(flat) + 1)), "value": pa.array(np.append(flat, weight))})
+            new = np.concatenate(model.weights)
+            at = np.flatnonzero((new != old).any(axis=1))
+            sums = dict(zip(numbers, new[at].T.astype(np.float64) * weight, strict=True))
+            yield pa.RecordBatch.from_pydict({"at": pa.array(at), "weight": pa.array(np.full(len(at), float(weight)))} | sums)
 
-        # One row for each weight of the model.
-        sums = chosen.mapInArrow(fit, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-        flat = sums.sort_values("at")["value"].to_numpy()
-        if len(flat) and flat[-1]:
-            parts = np.split(flat[:-1] / flat[-1], np.cumsum([x.size for x in model])[:-1])
-            model = attention.Model(*(new.reshape(old.shape).astype(np.float32) for new, old in zip(parts, model, strict=True)))
-    return Language(ranks, symbol, rest, model, words, (total[0] or 0) + ends, total[1] + (ends > 0), ends)
+        # One row at most for each row of the model's weights: the mean of the copies that changed it.
+        changed = chosen.mapInArrow(fit, ", ".join(["at long", *(f"{x} double" for x in ["weight", *numbers])]))
+        sums = changed.groupBy("at").agg(*(F.sum(x).alias(x) for x in ["weight", *numbers])).toPandas()
+        rows = np.concatenate(model.weights)
+        rows[sums["at"].to_numpy(np.int64)] = sums[numbers].to_numpy(float) / sums[["weight"]].to_numpy(float)
+        model = model._replace(weights=attention.Weights(*np.split(rows, np.cumsum([len(x) for x in model.weights])[:-1])))
+    return Language(ranks, model, words, (total[0] or 0) + ends, total[1] + (ends > 0), ends)
 
 
 def score_texts(documents: DataFrame, language: Language, text: str = "text") -> DataFrame:
@@ -193,7 +187,7 @@ def score_texts(documents: DataFrame, language: Language, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, language = sent.value
-        known = Words(language.ranks, language.symbol, language.share, frequent)
+        known = Words(language.ranks, frequent)
         first = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text"):
@@ -201,7 +195,7 @@ def score_texts(documents: DataFrame, language: Language, text: str = "text") ->
                 n, owner = part.num_rows, np.repeat(np.arange(part.num_rows), lengths)
                 counts = np.array(known.counts, np.int64)[numbers]
                 total = lambda values, owner=owner, n=n: np.bincount(owner, values, n)
-                scores = attention.score(language.model, known.symbols_of(numbers, lengths)) / math.log(10) + total(np.array(known.open)[numbers])
+                scores = attention.score(language.model, known.symbols_of(numbers, lengths)) / math.log(10)
                 heads = [
                     part.column("own"),
                     pa.array(lengths + 1),

@@ -167,7 +167,7 @@ def test_attention_learns_and_scores_each_symbol_once():
     texts = [np.tile(np.arange(7, dtype=np.uint8), n) for n in (0, 1, 5, 30)] * 20
     inputs, targets, counted, owner = attention.windows(texts)
     assert np.bincount(owner, counted.sum(axis=1)).tolist() == [len(x) + 1 for x in texts]
-    new = attention.new_model()
+    new = attention.new_model(np.ones(8))
     trained = attention.train(new, texts, steps=150)
     assert attention.score(trained, texts[3:4])[0] > attention.score(new, texts[3:4])[0] / 4
     assert math.isclose(attention.score(trained, texts)[2], attention.score(trained, texts[2:3])[0], rel_tol=1e-4)
@@ -184,6 +184,17 @@ def test_word_likelihood(rows, tokenizer_path):
     assert all(x.score < 0 for x in found)
 
 
+def test_order_of_rare_subwords_counts(spark, tokenizer_path):
+    path = os.path.join(os.path.dirname(tokenizer_path), "byte_bpe_50k.tiktoken")
+    names = [a + b for a in "bcdfghkl" for b in "abcdefghijklmnopqrst"]
+    pairs = [*zip(names[::2], names[1::2], strict=True)]
+    texts = [(" ".join(" ".join(pairs[i]) for i in RANDOM.integers(0, len(pairs), 20)),) for _ in range(400)]
+    language = likelihood.learn(spark.createDataFrame(texts, "text string").coalesce(2), path, share=1)
+    rows = [(i, turned, " ".join(pair[::-1] if turned else pair)) for i, pair in enumerate(pairs) for turned in (0, 1)]
+    found = {(x.i, x.turned): x.score for x in likelihood.score_texts(spark.createDataFrame(rows, "i int, turned int, text string"), language).collect()}
+    assert all(found[i, 0] > found[i, 1] + 0.1 for i in range(len(pairs)))
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def arc(version, fields, more, records):
         about = f"{version} 0 made-up\nURL {fields}\n".encode()
