@@ -1,10 +1,9 @@
 """Log probabilities of texts: a smoothed word model and a causal attention model.
 
-Both learn from the training documents. Word counts cover all of them; the
-subwords' counts follow from the words'. The attention model runs over all subwords
-of the vocabulary, each a symbol, and the text's end. It is
-trained side by side on a fixed share of the training documents, so what it sees
-grows with them: each task trains its own copy, and the copies are averaged.
+Both learn from all training documents. The subwords' counts follow from the
+words'. The attention model runs over all subwords of the vocabulary, each a
+symbol, and the text's end. It is trained side by side: each task trains its own
+copy on all its documents, and the copies are averaged.
 
 Scoring takes one pass. The counts of frequent words are sent to the tasks; only
 the rarer words of a text are shuffled to theirs.
@@ -114,8 +113,8 @@ def count_words(documents: DataFrame, text: str) -> DataFrame:
     return documents.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", share: int = 20, rounds: int = 2) -> Language:
-    """Learn from all ``documents``; the attention model trains on one in ``share`` of them.
+def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", rounds: int = 2) -> Language:
+    """Learn from all ``documents``; the attention model passes over them ``rounds`` times.
 
     Null and empty texts count as an end alone. Without documents all symbols are equally likely.
     """
@@ -142,7 +141,6 @@ def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", share:
     counts[1 + found["id"].to_numpy(np.int64)] += found["n"].to_numpy(np.int64)
 
     model = attention.new_model(counts)
-    chosen = saved(documents.select(text).where(F.pmod(F.xxhash64(text), F.lit(share)) == 0), "sample")
     numbers = [f"x{i}" for i in range(attention.WIDTH)]
     for turn in range(rounds):
         start = spark.sparkContext.broadcast((ranks, model))
@@ -161,7 +159,7 @@ def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", share:
             yield pa.RecordBatch.from_pydict({"at": pa.array(at), "weight": pa.array(np.full(len(at), float(weight)))} | sums)
 
         # One row at most for each row of the model's weights: the mean of the copies that changed it.
-        changed = chosen.mapInArrow(fit, ", ".join(["at long", *(f"{x} double" for x in ["weight", *numbers])]))
+        changed = documents.select(text).mapInArrow(fit, ", ".join(["at long", *(f"{x} double" for x in ["weight", *numbers])]))
         sums = changed.groupBy("at").agg(*(F.sum(x).alias(x) for x in ["weight", *numbers])).toPandas()
         rows = np.concatenate(model.weights)
         rows[sums["at"].to_numpy(np.int64)] = sums[numbers].to_numpy(float) / sums[["weight"]].to_numpy(float)

@@ -178,7 +178,7 @@ def test_word_likelihood(rows, tokenizer_path):
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
     seen = Counter(x for i, t in zip(IDS, TEXTS, strict=True) if i is not None and i > 5 for x in tokens(t))
     norm = math.log10(sum(seen.values()) + len(seen) + 1)
-    found = likelihood.score_texts(rows, likelihood.learn(rows.where("doc_id > 5"), path, share=2, rounds=1)).collect()
+    found = likelihood.score_texts(rows, likelihood.learn(rows.where("doc_id > 5"), path, rounds=1)).collect()
     expected = [(i, len(tokens(t)), sum(seen[x] > 0 for x in tokens(t)), round(sum(math.log10(seen[x] + 1) - norm for x in tokens(t)), 5)) for i, t in zip(IDS, TEXTS, strict=True)]
     same([(x.doc_id, x.n_tokens, x.n_known, round(x.base_score, 5)) for x in found], expected)
     assert all(x.score < 0 for x in found)
@@ -189,12 +189,26 @@ def test_order_of_rare_subwords_counts(spark, tokenizer_path):
     names = [a + b for a in "bcdfghkl" for b in "abcdefghijklmnopqrst"]
     pairs = [*zip(names[::2], names[1::2], strict=True)]
     texts = [(" ".join(" ".join(pairs[i]) for i in RANDOM.integers(0, len(pairs), 20)),) for _ in range(400)]
-    language = likelihood.learn(spark.createDataFrame(texts, "text string").coalesce(2), path, share=1)
+    language = likelihood.learn(spark.createDataFrame(texts, "text string").coalesce(2), path)
     rows = [(i, turned, " ".join(pair[::-1] if turned else pair)) for i, pair in enumerate(pairs) for turned in (0, 1)]
     found = {(x.i, x.turned): x.score for x in likelihood.score_texts(spark.createDataFrame(rows, "i int, turned int, text string"), language).collect()}
     assert all(found[i, 0] > found[i, 1] + 0.1 for i in range(len(pairs)))
 
 
+def test_every_text_is_learned_from(spark, tokenizer_path):
+    path = os.path.join(os.path.dirname(tokenizer_path), "byte_bpe_50k.tiktoken")
+    names = [a + b for a in "bcdfghkl" for b in "abcdefghijklmnopqrst"]
+    texts = [names[i : i + 20] for i in range(0, 160, 20)]
+    rows = [(i, turned, " ".join(words[::-1] if turned else words)) for i, words in enumerate(texts) for turned in (0, 1)]
+    df = spark.createDataFrame(rows, "i int, turned int, text string").coalesce(1)
+    found = {(x.i, x.turned): x.score for x in likelihood.score_texts(df, likelihood.learn(df.where("turned = 0"), path)).collect()}
+    assert all(found[i, 0] > found[i, 1] + 5 for i in range(len(texts)))
+    without = likelihood.learn(df.where("i < 0"), path)
+    symbols = 1 + likelihood.subword_encoding(without.ranks).n_vocab
+    end = likelihood.score_texts(spark.createDataFrame([("",)], "text string"), without).first()
+    assert math.isclose(end.score, -math.log10(symbols), rel_tol=1e-4)
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def arc(version, fields, more, records):
         about = f"{version} 0 made-up\nURL {fields}\n".encode()
