@@ -40,8 +40,23 @@ TEMPLATES = (
         compliance with the License. You may obtain a copy of the License at"""),
     ("bsd", """
         Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-        the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain
-        the above copyright notice, this list of conditions and the following disclaimer."""),
+        the following conditions are met: <<var;n=1>> Redistributions of source code must retain the above copyright
+        notice, this list of conditions and the following disclaimer. <<var;n=1>> Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution.
+        <<beginOptional>><<var;n=1>> All advertising materials mentioning features or use of this software must display
+        the following acknowledgement: This product includes software developed by <<var;n=20>><<endOptional>>
+        <<beginOptional>><<var;n=1>> Neither the name of <<var;n=20>> nor the names of <<var;n=5>> contributors may be used
+        to endorse or promote products derived from this software without specific prior written permission.<<endOptional>>
+        <<beginOptional>><<var;n=1>> The name of <<var;n=20>> may not be used to endorse or promote products derived from
+        this software without specific prior written permission.<<endOptional>>
+        THIS SOFTWARE IS PROVIDED BY <<var;n=20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED
+        TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+        <<var;n=20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+        (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+        BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+        (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+        POSSIBILITY OF SUCH DAMAGE."""),
     ("cc-by-4.0", "under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> CC BY 4.0"),
     ("cc-by-nc-4.0", "under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> CC BY-NC 4.0"),
     ("cc-by-sa-4.0", "under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> CC BY-SA 4.0"),
@@ -55,7 +70,11 @@ TEMPLATES = (
     ("isc", """
         Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose
         with or without fee is hereby granted, provided that the above copyright notice and this permission notice
-        appear in all copies."""),
+        appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;n=20>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+        SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;n=20>> BE LIABLE
+        FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+        DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
     ("mit", "under the <<beginOptional>>terms of the<<endOptional>> MIT License"),
     ("mit", """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this <<var;n=5>> (the
@@ -63,7 +82,12 @@ TEMPLATES = (
         modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
         whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all
-        copies or substantial portions of the Software."""),
+        copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+        EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+        AND <<beginOptional>>NON-INFRINGEMENT<<endOptional>> <<beginOptional>>NONINFRINGEMENT<<endOptional>>. IN NO EVENT
+        SHALL <<var;n=20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE."""),
     ("mpl-2.0", """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
         distributed with this file, You can obtain one at"""),
