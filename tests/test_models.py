@@ -184,3 +184,8 @@ def test_saved_models_predict_the_same(spark, data, tmp_path, name, family, sett
 def test_unknown_model_names_are_refused():
     with pytest.raises(ValueError, match="Extra Ridge"):
         catalog.build({"model_name": "Extra Ridge", "family": "linear", "scaled": False})
+
+
+def test_default_network_trains_as_long_as_the_leaderboards():
+    listed = catalog.build({"model_name": "MLP", "family": "neural", "scaled": True}).estimator
+    assert vars(MLPRegressor()) == vars(listed)
