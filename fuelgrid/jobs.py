@@ -619,6 +619,40 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return back
 
 
+def save_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate model saved and loaded again, with both copies' predictions of each held-out row.
+
+    The loaded copy takes raw speed and acceleration and needs only what was saved.
+    """
+    fleet, d = _leaderboard_data(spark, data_dir, "save_reload_models")
+    specs = [r.asDict() for r in fleet.table("model_specs").collect()]
+    train = session.saved(d.train, "save_reload_models/train")
+    test = session.saved(d.test.select("vehicle_id", "bucket", "speed", "acceleration", "fuel_rate"),
+                         "save_reload_models/test")
+    out = session.output_dir(spark, "save_reload_models")
+    columns = ["vehicle_id", "bucket", "fuel_rate"]
+
+    def one_model(spec):
+        name = spec["model_name"]
+        fitted = catalog.build(spec).fit(train)
+        path = f"{out}/models/{name.replace(' ', '_')}"
+        storage.save(spark, fitted, path)
+        before = fitted.transform(test).select(*columns, F.col("prediction").alias("fitted_prediction"))
+        again = storage.load(spark, path).transform(test)
+        after = again.select("vehicle_id", "bucket", F.col("prediction").alias("reloaded_prediction"))
+        both = before.join(after, ["vehicle_id", "bucket"], "left")
+        return session.saved(both.select(F.lit(name).alias("model_name"), *both.columns),
+                             "save_reload_models/predictions")
+
+    parts = parallel.run_side_by_side(
+        spark, [partial(one_model, s) for s in sorted(specs, key=lambda s: s["model_name"])])
+    table = reduce(DataFrame.unionByName, parts)
+    differs = table.where(~F.col("fitted_prediction").eqNullSafe(F.col("reloaded_prediction")))
+    if not differs.isEmpty():
+        raise RuntimeError(f"a reloaded model predicts otherwise: {differs.first()}")
+    return table.select("model_name", *columns, "fitted_prediction", "reloaded_prediction")
+
+
 def period_sweep(spark: SparkSession, data_dir: str, n_trees: int = 200,
                  max_depth: int = 7, learning_rate: float = 0.1,
                  cap: int = 100_000) -> DataFrame:

@@ -44,7 +44,7 @@ def build(spec: dict, seed: int = 42):
     elif family == "boosting":
         return trees.gradient_boosting(int(_get(spec, "n_trees", 100)),
                                        int(_get(spec, "max_depth", 5)),
-                                       float(_get(spec, "learning_rate", 0.1)), seed, scaled)
+                                       float(_get(spec, "learning_rate", 0.1)), scaled)
     elif family == "neighbours":
         model = KNNRegressor(int(_get(spec, "k_neighbours", 5)), features=feats)
     elif family == "neural":

@@ -55,6 +55,8 @@ class ZScore(Estimator, _ZScoreParams, DefaultParamsReadable, DefaultParamsWrita
         for c in cols:
             aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
         row = dataset.agg(*aggs).first()
+        if row[0] is None:
+            raise ValueError("no training rows")
         means = [float(row[f"m_{c}"]) for c in cols]
         stds = [float(row[f"s_{c}"]) if row[f"s_{c}"] else 1.0 for c in cols]
         return ZScoreModel(inputCols=cols, outputCols=self.getOutputCols(),

@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fuelgrid.functions import columns as C
 from fuelgrid.operators import cleaning
 from fuelgrid.sources import exports, writers
+from fuelgrid.sources.versions import commit_version, last_commit
 
 INGEST_COLUMNS = [c for c in exports.TELEMETRY_COLUMNS if c != "bad_value"]
 
@@ -34,27 +34,6 @@ INGEST_COLUMNS = [c for c in exports.TELEMETRY_COLUMNS if c != "bad_value"]
 # Lines of a vehicle that go to one file of the telemetry table.
 LINES_PER_FILE = 2_000_000
 
-_COMMITS = StructType([StructField("number", LongType()), StructField("version", StringType())])
-
-
-def last_commit(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """Number and id of the newest complete version under ``root``; (0, None) before the first."""
-    try:
-        commits = spark.read.schema(_COMMITS).parquet(f"{root}/commits")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    row = commits.orderBy(F.desc("number"), "version").first()
-    return (row["number"], row["version"]) if row else (0, None)
-
-
-def commit_version(spark: SparkSession, root: str, version: str) -> None:
-    """Make a version whose tables are all written the newest one."""
-    row = spark.createDataFrame([(last_commit(spark, root)[0] + 1, version)], _COMMITS)
-    row.coalesce(1).write.mode("append").parquet(f"{root}/commits")
-
-
 def ingest_exports(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Validate all lines; write telemetry, quarantine and per-file counts.
 

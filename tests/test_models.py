@@ -181,6 +181,17 @@ def test_saved_models_predict_the_same(spark, data, tmp_path, name, family, sett
     assert a and a == b
 
 
+def test_saving_again_replaces_a_model(spark, data, tmp_path):
+    _, train, test, _ = data
+    path = str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        storage.load(spark, path)
+    for n_trees in (1, 5):
+        model = trees.gradient_boosting(n_trees, 3).fit(train)
+        storage.save(spark, model, path)
+        assert np.array_equal(storage.load(spark, path).model.values, model.model.values)
+
+
 def test_unknown_model_names_are_refused():
     with pytest.raises(ValueError, match="Extra Ridge"):
         catalog.build({"model_name": "Extra Ridge", "family": "linear", "scaled": False})
