@@ -22,7 +22,8 @@ from fuelgrid.models.mlp import MLPRegressor
 from fuelgrid.models.scaling import Standardized, ZScore
 from fuelgrid.operators import cleaning, sampling, scores, timeseries
 from fuelgrid.operators import telemetry as tel
-from fuelgrid.plans import experiments, ingest, parallel
+from fuelgrid.operators.joins import lookup_join
+from fuelgrid.plans import deployment, experiments, ingest, parallel
 from fuelgrid.plans.fleet import Fleet
 from fuelgrid.sources import exports, writers
 
@@ -706,33 +707,30 @@ def period_sweep(spark: SparkSession, data_dir: str, n_trees: int = 200,
     return back
 
 
+def _fit_final(fleet: Fleet, out: str, period_s: int = 120, n_trees: int = 200, max_depth: int = 7,
+               learning_rate: float = 0.1, cap: int = 1_500_000) -> experiments.HoldoutData:
+    """Fits the final model and saves it, with its scaler, as ``out``/model; without training rows there is none."""
+    cleaned = fleet.clean(period_s, cleaning.CARRY_COMPLETE)
+    writers.write_table(fleet.audit(cleaned), f"{out}/audit")
+    d = experiments.holdout_data(fleet, period_s, "fleet", cap, job="train_final_model", cleaned=cleaned)
+    if not d.train.isEmpty():
+        model = trees.gradient_boosting(n_trees, max_depth, learning_rate).fit(d.train)
+        storage.save(fleet.spark, model, f"{out}/model")
+    return d
+
+
 def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
                       n_trees: int = 200, max_depth: int = 7, learning_rate: float = 0.1,
                       cap: int = 1_500_000) -> DataFrame:
     """Carry-fill cleaning, final boosted model, per-vehicle scores.
 
-    Writes the scores as CSV, the fitted scaler and model (and checks that
-    the reloaded model predicts the same), the run configuration and the
-    vehicle audit.
+    Writes the scores as CSV, the fitted scaler and model, the run configuration and
+    the vehicle audit. The scores are those of the model as loaded again.
     """
     fleet = Fleet(spark, data_dir)
-    cleaned = fleet.clean(period_s, cleaning.CARRY_COMPLETE)
     out = session.output_dir(spark, "train_final_model")
-    writers.write_table(fleet.audit(cleaned), f"{out}/audit")
-    d = experiments.holdout_data(fleet, period_s, "fleet", cap, cleaning.CARRY_COMPLETE,
-                                 job="train_final_model")
-    pipeline = trees.gradient_boosting(n_trees, max_depth, learning_rate)
-    model = pipeline.fit(d.train)
-    storage.save(spark, model, f"{out}/model")
-    reloaded = storage.load(spark, f"{out}/model")
-    test = d.test.persist()
-    pred = model.transform(test).select("vehicle_id", "bucket", "fuel_rate", "prediction")
-    again = reloaded.transform(test).select("vehicle_id", "bucket",
-                                            F.col("prediction").alias("again"))
-    differs = pred.join(again, ["vehicle_id", "bucket"]).where(
-        ~F.col("prediction").eqNullSafe(F.col("again"))).count()
-    if differs:
-        raise RuntimeError(f"reloaded model disagrees on {differs} rows")
+    d = _fit_final(fleet, out, period_s, n_trees, max_depth, learning_rate, cap)
+    pred = storage.load(spark, f"{out}/model").transform(d.test)
     table = experiments.score_by_vehicle(pred)
     writers.write_report(table, f"{out}/scores")
     back = writers.read_report(spark, f"{out}/scores", table.schema)
@@ -747,10 +745,41 @@ def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
         "r2_mean", "r2_median", "rmse_mean",
         F.lit(100.0 - 100.0 / period_s).alias("bandwidth_saved_pct"))
     writers.write_json_record(config, f"{out}/run_config")
-    test.unpersist()
     return back
 
 
+def estimate_missing_fuel(spark: SparkSession, data_dir: str, period_s: int = 120) -> DataFrame:
+    """Daily distance and estimated fuel of the vehicles that report speed but no usable fuel counter.
+
+    Trains and saves the final model, loads it, and applies it to those vehicles' speed.
+    """
+    fleet = Fleet(spark, data_dir)
+    out = session.output_dir(spark, "estimate_missing_fuel")
+    trained = not _fit_final(fleet, out, period_s).train.isEmpty()
+    model = storage.load(spark, f"{out}/model") if trained else None
+    vehicles = deployment.without_fuel_counter(fleet.telemetry)
+    rows = deployment.driving(lookup_join(fleet.telemetry, vehicles, "vehicle_id", max_rows=fleet.n_files), period_s)
+    writers.write_table(deployment.daily_estimates(rows, model, period_s), f"{out}/estimates")
+    return spark.read.parquet(f"{out}/estimates")
+
+
+def fine_tune_per_vehicle(spark: SparkSession, data_dir: str, n_readings: int = 500,
+                          period_s: int = 30) -> DataFrame:
+    """Scores of the fleet model on each held-out vehicle's later data, before and after adapting it.
+
+    A vehicle's features up to its ``n_readings``-th reading adapt the model to it.
+    """
+    fleet = Fleet(spark, data_dir)
+    d = experiments.holdout_data(fleet, period_s, "fleet", None, job="fine_tune_per_vehicle")
+    predicted = session.saved(experiments.predict(_fleet_extra_trees(), d.train, d.test).select(
+        "vehicle_id", "bucket", "fuel_rate", "prediction"), "fine_tune_per_vehicle")
+    cuts = deployment.bucket_of_reading(cleaning.bucket_summary(fleet.telemetry, period_s), n_readings, period_s)
+    table = deployment.tuned_scores(predicted, cuts)
+    path = f"{session.output_dir(spark, 'fine_tune_per_vehicle')}/scores"
+    writers.write_report(table, path)
+    return writers.read_report(spark, path, table.schema)
+
+
 # --------------------------------------------------------------------------
 # Ingestion
 # --------------------------------------------------------------------------

@@ -31,9 +31,10 @@ class HoldoutData:
 
 def holdout_data(fleet: Fleet, period_s: int, policy: str, cap: int | None,
                  preset: cleaning.Preset = cleaning.LINEAR, job: str = "holdout",
-                 seed: int = 42, split: DataFrame | None = None) -> HoldoutData:
-    """Clean once, split whole vehicles, pool and cap the training rows."""
-    feats = fleet.persisted_features(fleet.clean(period_s, preset), job)
+                 seed: int = 42, split: DataFrame | None = None,
+                 cleaned: cleaning.Cleaned | None = None) -> HoldoutData:
+    """Clean once, unless it is ``cleaned`` already, split whole vehicles, pool and cap the training rows."""
+    feats = fleet.persisted_features(cleaned or fleet.clean(period_s, preset), job)
     if split is None:
         split = sampling.split_vehicles(fleet.vehicles, policy, seed)
     split = split.persist()

@@ -1,12 +1,15 @@
-"""Import of a folder of vehicle CSV files as the tables that all jobs read."""
+"""Folders of vehicle CSV files, read as telemetry or imported as the tables that all jobs read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelgrid import session
 from fuelgrid.functions import columns as C
+from fuelgrid.sources import exports
 
 
 def _reader(spark: SparkSession):
@@ -18,12 +21,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are read in blocks by several tasks. Lines are counted within their
     block, and a table with one row per block says how many lines came before it.
-    The line ends of any system are accepted.
+    Lines end in LF or CRLF.
     """
-    scan = _reader(spark).text(folder).select(
+    scan = _reader(spark).text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+        F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"))
     # Blocks depend on the cluster's size at the time of the scan, so it is made once.
     scan = session.saved(scan, "csv_lines")
     blocks = scan.groupBy("file_path", "block").agg(F.min("id").alias("first"),
@@ -38,6 +42,25 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
+def path_below(path: Column, folder: str) -> Column:
+    """The part of a scanned file's path that follows ``folder``, with '/' between names."""
+    # Scans give paths as URIs: only '%' and what follows it stands for another character.
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    start = "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).strip("/") + "/"
+    return F.substring(plain, F.locate(start, plain) + len(start), F.length(plain))
+
+
+def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed telemetry of every CSV file below ``folder``, one row per data line that isn't blank.
+
+    Cells are bound to the names in their own file's first line. ``file_path`` is relative
+    to the folder. Files that are empty or hold only a header give no rows.
+    """
+    lines = read_lines(spark, folder).withColumn("file_path", path_below(F.col("file_path"), folder))
+    filled = lines.where((F.col("line_no") == 1) | (C.trimmed_text(F.col("line")) != ""))
+    return exports.read_telemetry(filled)
+
+
 def read_files(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
     """One row per CSV file below ``folder`` with its number of ``lines``.
 

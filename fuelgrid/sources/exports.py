@@ -59,8 +59,12 @@ def parse_lines(lines: DataFrame, max_files: int | None = None) -> DataFrame:
     ``max_files`` bounds the number of files, and so of header rows. Lines of a
     file without a header can't be bound to columns; they count as mismatched.
     """
-    lines = distinct_lines(lines)
-    headers = file_headers(lines).drop("header")
+    return _parse_each(distinct_lines(lines), max_files)
+
+
+def _parse_each(lines: DataFrame, max_files: int | None) -> DataFrame:
+    """:func:`parse_lines` of every row, repeated ones included."""
+    headers = file_headers(distinct_lines(lines.where(F.col("line_no") == 1))).drop("header")
     data = lines.where(F.col("line_no") >= 2)
     joined = lookup_join(data, headers, "file_path", "left", max_rows=max_files)
     cells = F.split(F.col("line"), ",", -1)
@@ -97,8 +101,15 @@ TELEMETRY_COLUMNS = [
 
 
 def read_telemetry(lines: DataFrame, max_files: int | None = None) -> DataFrame:
-    """Typed telemetry, one row per data line, cells bound by header name."""
-    return parse_lines(lines, max_files).select(*TELEMETRY_COLUMNS)
+    """Typed telemetry, one row per data line, cells bound by header name.
+
+    Repeated rows go after parsing: what is shuffled and compared then are numbers, not
+    the lines' text.
+    """
+    values = [c for c in TELEMETRY_COLUMNS if c not in ("file_path", "line_no", "vehicle_id")]
+    rows = _parse_each(lines, max_files).groupBy("file_path", "line_no").agg(
+        *[F.first(c).alias(c) for c in values])
+    return rows.withColumn("vehicle_id", C.vehicle_id_from_path(F.col("file_path"))).select(*TELEMETRY_COLUMNS)
 
 
 def quarantine_bad_lines(lines: DataFrame, max_files: int | None = None) -> DataFrame:

@@ -40,3 +40,17 @@ def test_imported_folder_equals_its_lines(spark, tmp_path, line_end):
     telemetry = jobs.read_telemetry(spark, str(tmp_path / "tables")).select(columns)
     by_hand = exports.read_telemetry(lines_df(spark, FILES)).select(columns)
     assert sorted(map(repr, telemetry.collect())) == sorted(map(repr, by_hand.collect()))
+
+
+def test_telemetry_of_a_folder(spark, tmp_path):
+    """Paths are relative to the folder, blank lines count but give no rows, and line ends don't matter."""
+    folder = tmp_path / "fleet 100%+x"
+    for i, (name, lines) in enumerate({**FILES, "b/c d+e%20.csv": FILES["b/222.csv"]}.items()):
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(line + ("\n", "\r\n")[i % 2] for line in lines).encode())
+    found = csv_folder.read_telemetry(spark, str(folder)).collect()
+    by_hand = exports.read_telemetry(lines_df(spark, FILES)).where("NOT (file_path = 'b/222.csv' AND line_no = 3)").collect()
+    odd = [r for r in found if r.file_path == "b/c d+e%20.csv"]
+    assert sorted(map(repr, by_hand)) == sorted(repr(r) for r in found if r not in odd)
+    assert sorted((r.line_no, r.vehicle_id, r.gps_speed) for r in odd) == [(2, "c d+e%20", 20.5), (4, "c d+e%20", 1.0)]
