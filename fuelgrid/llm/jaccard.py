@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,9 @@ from fuelgrid.llm.hashing import LOWER, WordHashes, run_hashes
 from fuelgrid.llm.tables import saved
 
 #: Bytes of text for each fragment of the counting step; a fragment's n-grams fit into one task.
-FRAGMENT_BYTES = 16 << 20
+FRAGMENT_BYTES = 4 << 20
+#: Bytes of text that a task cuts at once, and words whose hashes it keeps.
+BLOCK_BYTES, KNOWN_WORDS = 4 << 20, 150_000
 #: Fragments in which the overlaps of pairs are counted.
 PARTS = 4
 
@@ -48,9 +51,9 @@ def gram_sets(documents: DataFrame, text: str, size: int) -> DataFrame:
     kept = [name for name in documents.columns if name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = WordHashes(KNOWN_WORDS)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, BLOCK_BYTES):
                 sets = [gram_set(value, size, known) for value in texts_of(part.column(text))]
                 digests = pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary())
                 arrays = [*map(part.column, kept), digests, pa.array([len(x) for x in sets], pa.int64())]
@@ -60,67 +63,78 @@ def gram_sets(documents: DataFrame, text: str, size: int) -> DataFrame:
     return documents.mapInArrow(run, schema)
 
 
-def shared_grams(documents: DataFrame, text: str, size: int, threshold: float) -> DataFrame:
-    """Sets that may have a partner: ``set``, ``n``, and ``grams``, those that other sets hold too, rarest first."""
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut into one binary for each of ``starts``."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in all binaries of ``column``, one after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def cut_grams(documents: DataFrame, text: str, size: int) -> DataFrame:
+    """``block``, ``fragment``, ``head``, ``grams`` and ``owners``: a row for each fragment that a block of texts has n-grams in.
+
+    So there are never more rows than n-grams, however many fragments the order is cut into.
+    """
     volume = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     fragments = 1 + volume // FRAGMENT_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, block = WordHashes(), TaskContext.get().partitionId() << 32
+        """Each block's n-grams by fragment, with the place of the set that each belongs to."""
+        known, block = WordHashes(KNOWN_WORDS), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, BLOCK_BYTES):
                 sets = [gram_set(value, size, known) for value in texts_of(part.column(text))]
                 sets = list({xxhash.xxh3_128_digest(x.tobytes()): x for x in sets if len(x)}.items())
                 if not sets:
                     continue
                 lengths = np.array([len(x) for _, x in sets], np.uint32)
                 grams = np.concatenate([x for _, x in sets])
-                place = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-                owner = np.repeat(np.arange(len(sets)), lengths)
-                counts = np.bincount(place * len(sets) + owner, minlength=fragments * len(sets)).reshape(-1, len(sets))
-                grams = grams[np.argsort(place, kind="stable")]
-                ends = np.cumsum(counts.sum(axis=1))
-                pieces = [x.tobytes() for x in np.split(grams, ends[:-1])]
+                place = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(place, kind="stable")
+                used, starts = np.unique(place[order], return_index=True)
                 head = b"".join(digest for digest, _ in sets) + lengths.tobytes()
                 yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block] * fragments, pa.int64()),
-                    "fragment": pa.array(range(fragments), pa.int32()),
-                    "head": pa.array([head, *[None] * (fragments - 1)], pa.binary()),
-                    "counts": pa.array([x.astype(np.uint32).tobytes() for x in counts], pa.binary()),
-                    "grams": pa.array(pieces, pa.binary()),
+                    "block": pa.array(np.full(len(used), block)),
+                    "fragment": pa.array(used),
+                    "head": pa.array([head, *[None] * (len(used) - 1)], pa.binary()),
+                    "grams": packed(grams[order], starts),
+                    "owners": packed(np.repeat(np.arange(len(sets), dtype=np.uint32), lengths)[order], starts),
                 })
                 block += 1
 
+    return documents.select(text).mapInArrow(cut, "block long, fragment int, head binary, grams binary, owners binary")
+
+
+def shared_grams(documents: DataFrame, text: str, size: int, threshold: float) -> DataFrame:
+    """Sets that may have a partner: ``set``, ``n``, and ``grams``, those that other sets hold too, rarest first."""
+
     def count(rows: pa.Table) -> pa.Table:
         """Each block's n-grams that several sets hold, and in how many (at most 2**32 - 1)."""
-        pieces = [np.frombuffer(x, np.uint64) for x in rows["grams"].to_pylist()]
-        grams = np.concatenate(pieces)
+        grams = unpacked(rows["grams"], np.uint64)
         order = np.argsort(grams, kind="stable")
         ranked = grams[order]
-        first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.empty(0, np.int64)
+        ends = np.concatenate([np.flatnonzero(ranked[1:] != ranked[:-1]) + 1, [len(ranked)]])
+        runs = np.diff(ends, prepend=0)
         held = np.empty(len(grams), np.uint32)
-        held[order] = np.repeat(np.diff([*first, len(ranked)]), np.diff([*first, len(ranked)]))
-        counts, kept, held_by, at = [], [], [], 0
-        for piece, packed in zip(pieces, rows["counts"].to_pylist(), strict=True):
-            sizes, n = np.frombuffer(packed, np.uint32), held[at : at + len(piece)]
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            counts.append(np.bincount(owner[n > 1], minlength=len(sizes)).astype(np.uint32).tobytes())
-            kept.append(piece[n > 1].tobytes())
-            held_by.append(n[n > 1].tobytes())
-            at += len(piece)
+        held[order] = np.repeat(runs, runs)
+        keep = held > 1
+        sizes = pc.binary_length(rows["grams"]).to_numpy() // 8
+        starts = np.concatenate([[0], np.cumsum(keep)])[np.cumsum(sizes) - sizes]
         return pa.table({
-            "block": rows["block"], "head": rows["head"], "counts": pa.array(counts, pa.binary()),
-            "grams": pa.array(kept, pa.binary()), "held_by": pa.array(held_by, pa.binary()),
+            "block": rows["block"], "head": rows["head"], "grams": packed(grams[keep], starts),
+            "owners": packed(unpacked(rows["owners"], np.uint32)[keep], starts), "held_by": packed(held[keep], starts),
         })
 
     def gather(rows: pa.Table) -> pa.Table:
         """The block's sets that keep enough of their n-grams."""
-        head = next(x for x in rows["head"].to_pylist() if x is not None)
+        head = rows["head"].drop_null()[0].as_py()
         k = len(head) // 20
         lengths = np.frombuffer(head, np.uint32, offset=16 * k)
-        owner = np.concatenate([np.repeat(np.arange(k), np.frombuffer(x, np.uint32)) for x in rows["counts"].to_pylist()])
-        grams = np.frombuffer(b"".join(rows["grams"].to_pylist()), np.uint64)
-        held_by = np.frombuffer(b"".join(rows["held_by"].to_pylist()), np.uint32)
+        owner, grams, held_by = unpacked(rows["owners"], np.uint32), unpacked(rows["grams"], np.uint64), unpacked(rows["held_by"], np.uint32)
         enough = np.bincount(owner, minlength=k) >= threshold * lengths - 1e-6
         keep = enough[owner]
         owner, grams, held_by = owner[keep], grams[keep], held_by[keep]
@@ -133,8 +147,8 @@ def shared_grams(documents: DataFrame, text: str, size: int, threshold: float) -
             "grams": pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[order].view(np.int64))),
         })
 
-    cuts = documents.select(text).mapInArrow(cut, "block long, fragment int, head binary, counts binary, grams binary")
-    counted = cuts.groupBy("fragment").applyInArrow(count, "block long, head binary, counts binary, grams binary, held_by binary")
+    counted = cut_grams(documents, text, size).groupBy("fragment").applyInArrow(count, "block long, head binary, grams binary, owners binary, held_by binary")
+    counted = counted.where("head IS NOT NULL OR octet_length(grams) > 0")
     found = counted.groupBy("block").applyInArrow(gather, "set binary, n long, grams array<long>")
     return found.groupBy("set").agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
 

@@ -93,6 +93,20 @@ def test_near_duplicates_equal_all_pairs(spark, rows):
     assert jaccard.near_duplicates(df.where("doc_id < 0")).count() == 0
 
 
+def test_more_fragments_shuffle_no_more(spark, monkeypatch):
+    """The counting step's volume follows the texts, however many fragments the n-grams are cut into."""
+    random = np.random.default_rng(6)
+    texts = [(" ".join(random.choice(WORDS, 400)),) for _ in range(100)]
+    df = spark.createDataFrame(texts * 2, "text string").coalesce(2)
+    volumes, found = [], []
+    for size in (1 << 30, 1 << 12, 1 << 4):
+        monkeypatch.setattr(jaccard, "FRAGMENT_BYTES", size)
+        cuts = jaccard.cut_grams(df, "text", 5)
+        volumes.append(cuts.selectExpr("sum(octet_length(grams) + octet_length(owners) + coalesce(octet_length(head), 0))").first()[0])
+        found.append(sorted((x.set, x.n, x.grams) for x in jaccard.shared_grams(df, "text", 5, 0.8).collect()))
+    assert volumes[0] == volumes[1] == volumes[2] and found[0] == found[1] == found[2] and len(found[0]) == 100
+
+
 def test_benchmark_windows_are_found(spark, rows):
     items = [(1, " ".join(SHARED.split()[5:25])), (2, "Words, are"), (2, "Words, are"), (3, None), (4, "!!"), (5, "nowhere to be found"), (None, "five words")]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda x: x[0].lower(), t or ""))
