@@ -12,7 +12,7 @@ the whole text is encoded in one piece.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fuelgrid.llm.batches import texts_of, with_results
-from fuelgrid.llm.tokens import WordEncoder, broadcast_tokenizer, word_encoder
+from fuelgrid.llm.tokens import OncePerTask, WordEncoder, broadcast_tokenizer
 
 #: Bytes that the rolling hash looks back on, and the mean length of a chunk.
 WINDOW, CHUNK_BYTES = 8, 2048
@@ -107,27 +107,19 @@ class ChunkEncoder:
             last, between = chunk.last, chunk.tail
         return [*bodies, b""], [*seams, (last, between, b"")]
 
+    @cached_property
+    def strings(self) -> pa.Array | None:
+        """Each id's string, if decoding only puts spaces between them."""
+        tokenizer = self.words.tokenizer
+        if json.loads(tokenizer.to_str())["decoder"] is not None:
+            return None
+        return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
 
-@lru_cache(maxsize=2)
-def chunk_encoder(settings: str) -> ChunkEncoder:
-    """The worker's encoder, kept from task to task."""
-    return ChunkEncoder(word_encoder(settings))
-
-
-@lru_cache(maxsize=2)
-def id_strings(settings: str) -> pa.Array | None:
-    """Each id's string, if decoding only puts spaces between them."""
-    if json.loads(settings)["decoder"] is not None:
-        return None
-    tokenizer = word_encoder(settings).tokenizer
-    return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
-
-
-def decode(settings: str, ids: pa.ListArray) -> pa.Array:
-    """The tokenizer's text of each list of ids, special tokens included."""
-    if (strings := id_strings(settings)) is None:
-        return pa.array(word_encoder(settings).tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False))
-    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, strings.take(ids.values)), " ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokenizer's text of each list of ids, special tokens included."""
+        if self.strings is None:
+            return pa.array(self.words.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False))
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.strings.take(ids.values)), " ")
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -138,11 +130,12 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, text: str = "te
     Every row is encoded for itself: repeated rows and ids don't matter.
     """
     settings = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
+    encoder = OncePerTask(lambda: ChunkEncoder(WordEncoder(settings.value)))
 
     def run(column: pa.Array) -> list[pa.Array]:
-        packed = chunk_encoder(settings.value).encode(texts_of(column))
+        packed = encoder.get().encode(texts_of(column))
         offsets = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-        return [ids, decode(settings.value, ids)]
+        return [ids, encoder.get().decode(ids)]
 
     return with_results(documents, run, "ids array<int>, decoded string", text)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelgrid.llm.batches import slices, texts_of, with_results
-from fuelgrid.llm.tokens import broadcast_tokenizer, word_encoder
+from fuelgrid.llm.tokens import OncePerTask, WordEncoder, broadcast_tokenizer
 
 
 def frequent_words(documents: DataFrame, text: str = "text", size: int = 65_536, per_task: int = 8_192) -> list[bytes]:
@@ -52,13 +52,14 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
     spark = documents.sparkSession
     settings = broadcast_tokenizer(spark, tokenizer_path)
     words = frequent_words(documents, text, frequent)
-    ids = word_encoder(settings.value).learn(words) if words else {}
+    ids = WordEncoder(settings.value).learn(words) if words else {}
     table = spark.sparkContext.broadcast({word: len(ids[word]) // 4 for word in words})
+    encoder = OncePerTask(lambda: WordEncoder(settings.value))
 
     def count(column: pa.Array) -> list[pa.Array]:
         common, split = table.value, [value.split() for value in texts_of(column)]
         rare = [[word for word in words if word not in common] for words in split]
-        known = word_encoder(settings.value).learn(chain.from_iterable(rare))
+        known = encoder.get().learn(chain.from_iterable(rare))
         counts = [
             sum(map(common.get, words, repeat(0))) + sum([len(known[word]) for word in missed]) // 4
             for words, missed in zip(split, rare, strict=True)

@@ -2,14 +2,13 @@
 
 A tokenizer that drops white space never joins what stands on both sides of
 it, so a text's tokens are those of its white-space separated words in order.
-Words recur far more often than texts; each worker keeps what it has encoded.
+Words recur far more often than texts; each task keeps what it has encoded.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ from tokenizers import Tokenizer
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The tokenizer file's text for :func:`word_encoder`; executors need no copy of the file."""
+    """The tokenizer file's text for :class:`WordEncoder`; executors need no copy of the file."""
     settings = Path(path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(settings)
     for left, right in (("on", "to"), ("A.", "7b"), ("é", "'s")):
@@ -54,7 +53,17 @@ class WordEncoder:
         return known
 
 
-@lru_cache(maxsize=2)
-def word_encoder(settings: str) -> WordEncoder:
-    """The worker's encoder, kept from task to task."""
-    return WordEncoder(settings)
+class OncePerTask[T]:
+    """What ``make`` returns, made when a task first needs it and dropped with the task.
+
+    A worker runs tasks of many operators one after another, so what it kept would take
+    memory from the next ones.
+    """
+
+    def __init__(self, make: Callable[[], T]):
+        self.make, self.made = make, None
+
+    def get(self) -> T:
+        if self.made is None:
+            self.made = self.make()
+        return self.made
