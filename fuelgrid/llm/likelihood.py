@@ -15,7 +15,6 @@ import base64
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from fuelgrid.llm import attention
 from fuelgrid.llm.batches import slices, texts_of
 from fuelgrid.llm.hashing import LOWER
-from fuelgrid.llm.tables import saved
+from fuelgrid.llm.tables import Sent, saved
 
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +36,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 HELD, FREQUENT = 500_000, 150_000
 
 
-@lru_cache(maxsize=1)
 def subword_encoding(ranks: str) -> tiktoken.Encoding:
     """The encoding of a vocabulary file of base64 tokens and their ranks."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
@@ -143,7 +141,7 @@ def learn(documents: DataFrame, vocabulary_path: str, text: str = "text", rounds
     model = attention.new_model(counts)
     numbers = [f"x{i}" for i in range(attention.WIDTH)]
     for turn in range(rounds):
-        start = spark.sparkContext.broadcast((ranks, model))
+        start = Sent(spark, (ranks, model))
 
         def fit(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
             ranks, model = start.value
@@ -178,7 +176,7 @@ def score_texts(documents: DataFrame, language: Language, text: str = "text") ->
     """
     spark = documents.sparkSession
     frequent = {bytes(x.word): x.n for x in language.words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
-    sent = spark.sparkContext.broadcast((frequent, language._replace(words=None)))
+    sent = Sent(spark, (frequent, language._replace(words=None)))
     added = ("n_tokens", "n_known", "base_score", "score")
     kept = [name for name in documents.columns if name != text and name.lower() not in added]
     rows = documents.select(F.struct(*kept).alias("own"), F.coalesce(text, F.lit("")).alias("text"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelgrid.llm.tables import saved
+from fuelgrid.llm.tables import Sent, saved
 from fuelgrid.session import output_dir
 
 #: Anchors that are sent to the tasks at once.
@@ -138,7 +138,7 @@ def dense(vectors: pa.Array, size: int) -> np.ndarray:
 
 def look_up(candidates: DataFrame, search: Search) -> DataFrame:
     """The rows of ``candidates`` that may be in a slot's result (anchor, slot, id, score)."""
-    sent = candidates.sparkSession.sparkContext.broadcast(search)
+    sent = Sent(candidates.sparkSession, search)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held, rows = [], 0

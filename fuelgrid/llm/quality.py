@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelgrid.llm.batches import texts_of, with_results
+from fuelgrid.llm.tables import Sent
 
 WIDTH, STRIDE, SECTION, FILTERS = 8, 4, 256, 16
 #: Sections that are convolved at once, so that responses stay in the processor's cache.
@@ -130,5 +131,5 @@ def score_quality(documents: DataFrame, net: Network, text: str = "text") -> Dat
     Only the text matters: equal texts have equal scores, and a null or empty
     text has the score of no bytes at all.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(net)
+    sent = Sent(documents.sparkSession, net)
     return with_results(documents, lambda column: [pa.array(score(sent.value, texts_of(column)).astype(np.float64))], "score double", text)

@@ -1,8 +1,12 @@
-"""Intermediate tables in the shared folder."""
+"""Intermediate tables in the shared folder, and values for all tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+from typing import Any
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid.session import output_dir
@@ -25,3 +29,14 @@ def sent_if_small(df: DataFrame, row_bytes: int, limit: int = 16 << 20) -> DataF
     A larger table is joined by shuffling. ``df`` should be cheap to count, as saved tables are.
     """
     return F.broadcast(df) if df.count() * row_bytes <= limit else df
+
+
+class Sent:
+    """A broadcast value of this package's classes, which reach workers that don't have the package."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self.packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        return cloudpickle.loads(self.packed.value)
