@@ -35,9 +35,10 @@ def texts_of(column: pa.Array) -> list[bytes]:
 
 
 def with_results(
-    df: DataFrame, function: Callable[[pa.Array], list[pa.Array]], results: str, column: str = "text"
+    df: DataFrame, function: Callable[[pa.Array], list[pa.Array]], results: str, column: str = "text",
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``df`` with the columns ``results`` (DDL) that ``function`` makes of ``column``.
+    """``df`` with the columns ``results`` (DDL) that ``function`` makes of ``column``, about ``limit`` bytes at a time.
 
     A column of ``df`` that has the name of a result is replaced by it.
     """
@@ -48,7 +49,7 @@ def with_results(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 arrays = [part.column(name) for name in names] + function(part.column(column))
                 yield pa.RecordBatch.from_arrays(arrays, names=names + added.names)
 

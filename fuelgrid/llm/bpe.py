@@ -26,6 +26,8 @@ from fuelgrid.llm.tokens import OncePerTask, WordEncoder, broadcast_tokenizer
 
 #: Bytes that the rolling hash looks back on, and the mean length of a chunk.
 WINDOW, CHUNK_BYTES = 8, 2048
+#: Bytes of text that a task encodes at once.
+BATCH_BYTES = 2 << 20
 ROLL = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64)
 
 
@@ -52,7 +54,7 @@ class Chunk(NamedTuple):
 class ChunkEncoder:
     """Encodes texts by chunks, each of them once while it stays in the bounded cache."""
 
-    def __init__(self, words: WordEncoder, limit: int = 20_000):
+    def __init__(self, words: WordEncoder, limit: int = 6_000):
         self.words, self.limit = words, limit
         self.chunks: dict[bytes, Chunk | None] = {}
 
@@ -130,7 +132,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, text: str = "te
     Every row is encoded for itself: repeated rows and ids don't matter.
     """
     settings = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
-    encoder = OncePerTask(lambda: ChunkEncoder(WordEncoder(settings.value)))
+    encoder = OncePerTask(lambda: ChunkEncoder(WordEncoder(settings.value, 150_000)))
 
     def run(column: pa.Array) -> list[pa.Array]:
         packed = encoder.get().encode(texts_of(column))
@@ -138,4 +140,4 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, text: str = "te
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
         return [ids, encoder.get().decode(ids)]
 
-    return with_results(documents, run, "ids array<int>, decoded string", text)
+    return with_results(documents, run, "ids array<int>, decoded string", text, BATCH_BYTES)
