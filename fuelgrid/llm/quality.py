@@ -22,6 +22,8 @@ from fuelgrid.llm.tables import Sent
 WIDTH, STRIDE, SECTION, FILTERS = 8, 4, 256, 16
 #: Sections that are convolved at once, so that responses stay in the processor's cache.
 BLOCK = 256
+#: Bytes of text that a task scores at once.
+BATCH_BYTES = 1 << 20
 
 
 class Network(NamedTuple):
@@ -132,4 +134,5 @@ def score_quality(documents: DataFrame, net: Network, text: str = "text") -> Dat
     text has the score of no bytes at all.
     """
     sent = Sent(documents.sparkSession, net)
-    return with_results(documents, lambda column: [pa.array(score(sent.value, texts_of(column)).astype(np.float64))], "score double", text)
+    run = lambda column: [pa.array(score(sent.value, texts_of(column)).astype(np.float64))]
+    return with_results(documents, run, "score double", text, BATCH_BYTES)
