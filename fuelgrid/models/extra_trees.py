@@ -1,316 +1,109 @@
-"""Extremely randomised regression trees (Geurts, Ernst and Wehenkel, 2006).
+"""Extremely randomised regression trees (Geurts, Ernst and Wehenkel, 2006) on two features.
 
-Every tree sees the whole training set (no bootstrap). At each node one
-threshold per feature is drawn uniformly between the node's minimum and
-maximum of that feature, and the candidate with the largest variance
-reduction is kept. Nodes with fewer than two rows, zero variance or only
-constant features become leaves.
+Every tree sees the whole training set. At each node one threshold per feature is drawn
+uniformly between the node's lowest and highest value of it, and the better of the two
+splits is kept. A drawn threshold moves to the nearest split point of the
+:mod:`~fuelgrid.models.grid` that the training rows fill, so a tree needs only the grid.
 
-Distributed growth, one Spark pass per tree level
--------------------------------------------------
-The trees of a batch grow together, level by level. Each level:
-
-1. the driver draws a threshold per feature for every frontier node from a
-   hash of (seed, tree, node, feature), and broadcasts the node table grown
-   so far with those candidates; its size is bounded by
-   ``trees x 2^(depth + 1)``, never by the data;
-2. a ``mapInPandas`` pass routes each training row from the root of every
-   tree to its frontier node and emits, per partition, count, label sum,
-   label square sum and feature ranges of both sides of every candidate;
-3. Spark sums the partials by candidate and side, and the driver keeps the
-   best feature per node.
-
-Rows are routed from the root every level, so no per-row state is carried
-between levels: losing an executor only re-runs that level's tasks. Trees
-are grown in batches to bound the broadcast node table, and prediction adds
-each batch's trees in a chained pass over the scored rows.
+The trees are grown in Spark tasks, each with its own. A task returns the sum of its
+trees' values on every cell, so what comes back doesn't grow with the number of trees,
+their depth or the rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-_PARTIAL = StructType([
-    StructField("g", LongType()), StructField("cnt", LongType()),
-    StructField("sy", DoubleType()), StructField("syy", DoubleType()),
-    StructField("min0", DoubleType()), StructField("max0", DoubleType()),
-    StructField("min1", DoubleType()), StructField("max1", DoubleType()),
-])
-
-_M64 = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix(z: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser on uint64 arrays."""
-    with np.errstate(over="ignore"):
-        z = (z + np.uint64(0x9E3779B97F4A7C15)) & _M64
-        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _M64
-        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _M64
-        return z ^ (z >> np.uint64(31))
-
-
-def uniform(seed: int, tree: np.ndarray, node: np.ndarray, feature: int) -> np.ndarray:
-    """Reproducible draws in [0, 1) per (seed, tree, heap node id, feature)."""
-    z = _mix(np.full(len(tree), seed, dtype=np.uint64))
-    z = _mix(z ^ tree.astype(np.uint64))
-    z = _mix(z ^ node.astype(np.uint64))
-    z = _mix(z ^ np.uint64(feature))
-    return (z >> np.uint64(11)).astype(np.float64) / float(2 ** 53)
-
-
-class NodeTable:
-    """All nodes of a batch of trees in flat arrays; tree t's root is node t.
-
-    ``feat`` is -1 for a leaf or an unsplit frontier node; ``left`` and
-    ``right`` index the children (``<= threshold`` goes left).
-    """
-
-    def __init__(self, n_trees: int):
-        self.feat = np.full(n_trees, -1, dtype=np.int8)
-        self.thr = np.zeros(n_trees)
-        self.left = np.zeros(n_trees, dtype=np.int64)
-        self.right = np.zeros(n_trees, dtype=np.int64)
-        self.value = np.zeros(n_trees)
-        self.tree = np.arange(n_trees, dtype=np.int64)
-        self.heap = np.zeros(n_trees, dtype=np.int64)
-
-    def add(self, tree: np.ndarray, heap: np.ndarray) -> np.ndarray:
-        start = len(self.feat)
-        k = len(tree)
-        self.feat = np.concatenate([self.feat, np.full(k, -1, dtype=np.int8)])
-        self.thr = np.concatenate([self.thr, np.zeros(k)])
-        self.left = np.concatenate([self.left, np.zeros(k, dtype=np.int64)])
-        self.right = np.concatenate([self.right, np.zeros(k, dtype=np.int64)])
-        self.value = np.concatenate([self.value, np.zeros(k)])
-        self.tree = np.concatenate([self.tree, tree])
-        self.heap = np.concatenate([self.heap, heap])
-        return np.arange(start, start + k)
-
-    def routing(self):
-        return self.feat, self.thr, self.left, self.right
-
 
-def route(x0: np.ndarray, x1: np.ndarray, table, n_trees: int) -> np.ndarray:
-    """Node index of every (row, tree) after descending to an unsplit node."""
-    feat, thr, left, right = table
-    node = np.tile(np.arange(n_trees, dtype=np.int64), (len(x0), 1))
-    xs = (x0[:, None], x1[:, None])
-    active = feat[node] >= 0
-    while active.any():
-        f = feat[node]
-        go_left = np.where(f == 0, xs[0] <= thr[node], xs[1] <= thr[node])
-        nxt = np.where(go_left, left[node], right[node])
-        node = np.where(active, nxt, node)
-        active = feat[node] >= 0
-    return node
-
-
-def _group_stats(g: np.ndarray, y, x0, x1) -> pd.DataFrame:
-    order = np.argsort(g, kind="stable")
-    gs = g[order]
-    starts = np.flatnonzero(np.r_[True, gs[1:] != gs[:-1]])
-    ys, a, b = y[order], x0[order], x1[order]
-    return pd.DataFrame({
-        "g": gs[starts],
-        "cnt": np.diff(np.r_[starts, len(gs)]).astype(np.int64),
-        "sy": np.add.reduceat(ys, starts),
-        "syy": np.add.reduceat(ys * ys, starts),
-        "min0": np.minimum.reduceat(a, starts), "max0": np.maximum.reduceat(a, starts),
-        "min1": np.minimum.reduceat(b, starts), "max1": np.maximum.reduceat(b, starts),
-    })
-
-
-class ExtraTreesModel:
-    """A fitted forest; ``transform`` adds the mean tree prediction."""
-
-    def __init__(self, batches, features, n_trees):
-        self.batches = batches  # per batch: (feat, thr, left, right, value, n_trees)
-        self.features = list(features)
-        self.n_trees = n_trees
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        spark = df.sparkSession
-        a, b = self.features
-        out = df.withColumn("_psum", F.lit(0.0))
-        schema = out.schema
-        for batch in self.batches:
-            bc = spark.sparkContext.broadcast(batch)
-
-            def add(batches, bc=bc):
-                feat, thr, left, right, value, k = bc.value
-                for pdf in batches:
-                    if pdf.empty:
-                        yield pdf
-                        continue
-                    node = route(pdf[a].to_numpy(float), pdf[b].to_numpy(float),
-                                 (feat, thr, left, right), k)
-                    pdf["_psum"] = pdf["_psum"].to_numpy() + value[node].sum(axis=1)
-                    yield pdf
-
-            out = out.mapInPandas(add, schema)
-        return out.withColumn("prediction", F.col("_psum") / F.lit(float(self.n_trees))).drop(
-            "_psum")
+from fuelgrid.models.grid import GridModel, label_grid
+
+# Groups of trees that are grown apart; each returns 8 bytes for each cell of the grid.
+GROUPS = 32
+
+
+def numbered(node: np.ndarray) -> tuple[np.ndarray, int]:
+    """The nodes numbered anew without gaps, and how many there are."""
+    used = np.bincount(node) > 0
+    return (np.cumsum(used) - 1)[node], int(used.sum())
+
+
+def random_tree(splits: list[np.ndarray], counts: np.ndarray, sums: np.ndarray,
+                edges: list[tuple[np.ndarray, np.ndarray]], max_depth: int,
+                draw: np.random.Generator) -> np.ndarray:
+    """The values of one tree on every cell; ``edges`` holds each bin's lowest and highest value by feature."""
+    shape = counts.shape
+    place = [np.repeat(np.arange(shape[0]), shape[1]), np.tile(np.arange(shape[1]), shape[0])]
+    weight, total = counts.ravel(), sums.ravel()
+    filled = np.flatnonzero(weight)
+    middles = [(s[1:] + s[:-1]) / 2 for s in splits]
+    node, n_nodes = np.zeros(weight.size, np.int64), 1
+    for _ in range(max_depth):
+        node_of_filled = node[filled]
+        cuts, gains = np.zeros((2, n_nodes), np.int64), np.full((2, n_nodes), -np.inf)
+        for f in range(2):
+            low, high = np.full(n_nodes, shape[f]), np.full(n_nodes, -1)
+            np.minimum.at(low, node_of_filled, place[f][filled])
+            np.maximum.at(high, node_of_filled, place[f][filled])
+            u = draw.random(n_nodes)
+            can = np.flatnonzero(high > low)
+            if not len(can):
+                continue
+            start, end = edges[f][0][low[can]], edges[f][1][high[can]]
+            nearest = np.searchsorted(middles[f], start + u[can] * (end - start))
+            cuts[f, can] = nearest.clip(low[can], high[can] - 1)
+            right = place[f][filled] > cuts[f][node_of_filled]
+            side = 2 * node_of_filled + right
+            n = np.bincount(side, weight[filled], 2 * n_nodes).reshape(-1, 2)[can]
+            s = np.bincount(side, total[filled], 2 * n_nodes).reshape(-1, 2)[can]
+            gains[f, can] = (s**2 / n).sum(axis=1)
+        feature = gains.argmax(axis=0)
+        split = gains.max(axis=0) > -np.inf
+        if not split.any():
+            break
+        beyond = np.where(feature[node] == 0, place[0], place[1]) > cuts[feature, np.arange(n_nodes)][node]
+        # Both sides of a split hold training rows, so no node is without a mean.
+        node, n_nodes = numbered(2 * node + (split[node] & beyond))
+    return (np.bincount(node, total, n_nodes) / np.bincount(node, weight, n_nodes))[node]
+
+
+def grow_groups(batches, grid, edges, n_trees: int, max_depth: int, seed: int):
+    """For each group number, the summed values of every ``GROUPS``-th tree from there on."""
+    splits, counts, sums = grid.value
+    for batch in batches:
+        for group in batch["id"]:
+            values = np.zeros(counts.size)
+            for tree in range(group, n_trees, GROUPS):
+                values += random_tree(splits, counts, sums, edges, max_depth, np.random.default_rng([seed, tree]))
+            yield pd.DataFrame({"id": [group], "values": [values.tobytes()]})
 
 
 class ExtraTreesRegressor:
-    """Estimator of :class:`ExtraTreesModel` on two numeric feature columns."""
+    """Estimator of a :class:`GridModel` on two feature columns without nulls."""
 
     def __init__(self, n_trees: int = 100, max_depth: int = 10, seed: int = 42,
                  features=("speed_z", "acceleration_z"), label: str = "fuel_rate",
-                 trees_per_batch: int = 100):
+                 max_bins: int = 256):
         self.n_trees = n_trees
         self.max_depth = max_depth
         self.seed = seed
         self.features = list(features)
         self.label = label
-        self.trees_per_batch = trees_per_batch
-
-    def fit(self, train: DataFrame) -> ExtraTreesModel:
-        a, b = self.features
-        rows = train.select(F.col(a).cast("double").alias("x0"),
-                            F.col(b).cast("double").alias("x1"),
-                            F.col(self.label).cast("double").alias("y"))
-        # Every level is a full pass over these rows: spread them over all
-        # task slots once, instead of inheriting the few partitions of a
-        # small feature table.
-        slots = train.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < slots:
-            rows = rows.repartition(slots)
-        rows = rows.persist()
-        root = rows.agg(F.count("*").alias("n"), F.sum("y").alias("sy"),
-                        F.sum(F.col("y") * F.col("y")).alias("syy"),
-                        F.min("x0").alias("lo0"), F.max("x0").alias("hi0"),
-                        F.min("x1").alias("lo1"), F.max("x1").alias("hi1")).first()
-        if not root["n"]:
-            raise ValueError("no training rows")
-        batches = []
-        for start in range(0, self.n_trees, self.trees_per_batch):
-            k = min(self.trees_per_batch, self.n_trees - start)
-            batches.append(self._grow(rows, start, k, root))
-        rows.unpersist()
-        return ExtraTreesModel(batches, self.features, self.n_trees)
-
-    def _grow(self, rows: DataFrame, first_tree: int, k: int, root):
-        spark = rows.sparkSession
-        nodes = NodeTable(k)
-        # Frontier: node index and its statistics.
-        fr = pd.DataFrame({
-            "idx": np.arange(k), "cnt": np.full(k, root["n"], dtype=np.int64),
-            "sy": np.full(k, root["sy"]), "syy": np.full(k, root["syy"]),
-            "lo0": np.full(k, root["lo0"]), "hi0": np.full(k, root["hi0"]),
-            "lo1": np.full(k, root["lo1"]), "hi1": np.full(k, root["hi1"]),
-        })
-        for depth in range(self.max_depth + 1):
-            sse = np.maximum(fr["syy"] - fr["sy"] ** 2 / fr["cnt"], 0.0)
-            fr = fr.assign(sse=sse)
-            can = ((depth < self.max_depth) & (fr["cnt"] >= 2)
-                   & (sse > 1e-12 * np.maximum(1.0, fr["syy"].abs()))
-                   & ((fr["hi0"] > fr["lo0"]) | (fr["hi1"] > fr["lo1"])))
-            leaves = fr[~can]
-            nodes.value[leaves["idx"].to_numpy()] = (leaves["sy"] / leaves["cnt"]).to_numpy()
-            cand = fr[can].reset_index(drop=True)
-            if cand.empty:
-                break
-            idx = cand["idx"].to_numpy()
-            trees = nodes.tree[idx] + first_tree
-            heap = nodes.heap[idx]
-            thr = np.empty((len(cand), 2))
-            for f in range(2):
-                lo, hi = cand[f"lo{f}"].to_numpy(), cand[f"hi{f}"].to_numpy()
-                draw = lo + uniform(self.seed, trees, heap, f) * (hi - lo)
-                thr[:, f] = np.where(hi > lo, draw, np.nan)
-            cand_pos = np.full(len(nodes.feat), -1, dtype=np.int64)
-            cand_pos[idx] = np.arange(len(cand))
-            part = self._partials(rows, nodes.routing(), k, cand_pos, thr).toPandas()
-            best = self._choose(cand, thr, part)
-            # Unsplittable candidates (no valid feature) become leaves.
-            split = best["f"].to_numpy() >= 0
-            stay = cand[~split]
-            nodes.value[stay["idx"].to_numpy()] = (stay["sy"] / stay["cnt"]).to_numpy()
-            chosen = best[split]
-            pidx = cand["idx"].to_numpy()[split]
-            ptree = nodes.tree[pidx]
-            pheap = nodes.heap[pidx]
-            lchild = nodes.add(ptree, 2 * pheap + 1)
-            rchild = nodes.add(ptree, 2 * pheap + 2)
-            nodes.feat[pidx] = chosen["f"].to_numpy().astype(np.int8)
-            nodes.thr[pidx] = chosen["thr"].to_numpy()
-            nodes.left[pidx] = lchild
-            nodes.right[pidx] = rchild
-            fr = pd.concat([
-                pd.DataFrame({"idx": lchild, **{c: chosen[f"L_{c}"].to_numpy() for c in
-                                                 ("cnt", "sy", "syy", "lo0", "hi0", "lo1", "hi1")}}),
-                pd.DataFrame({"idx": rchild, **{c: chosen[f"R_{c}"].to_numpy() for c in
-                                                 ("cnt", "sy", "syy", "lo0", "hi0", "lo1", "hi1")}}),
-            ], ignore_index=True)
-        if len(fr):
-            nodes.value[fr["idx"].to_numpy()] = (fr["sy"] / fr["cnt"]).to_numpy()
-        return nodes.feat, nodes.thr, nodes.left, nodes.right, nodes.value, k
-
-    @staticmethod
-    def _choose(cand: pd.DataFrame, thr: np.ndarray, part: pd.DataFrame) -> pd.DataFrame:
-        """Best feature per candidate by variance reduction; f = -1 when none."""
-        c = len(cand)
-        cols = ("cnt", "sy", "syy", "min0", "max0", "min1", "max1")
-        full = {name: np.zeros(4 * c) for name in cols}
-        full["cnt"] = np.zeros(4 * c, dtype=np.int64)
-        g = part["g"].to_numpy()
-        for name in cols:
-            full[name][g] = part[name].to_numpy()
-        stat = {name: full[name].reshape(c, 2, 2) for name in cols}  # cand, feature, side
-        cnt = stat["cnt"]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            side_sse = np.where(cnt > 0, stat["syy"] - stat["sy"] ** 2 / np.maximum(cnt, 1), 0.0)
-        gain = cand["sse"].to_numpy()[:, None] - side_sse.sum(axis=2)
-        valid = (~np.isnan(thr)) & (cnt[:, :, 0] > 0) & (cnt[:, :, 1] > 0)
-        gain = np.where(valid, gain, -np.inf)
-        f = np.argmax(gain, axis=1)
-        ok = np.isfinite(gain[np.arange(c), f])
-        rows = np.arange(c)
-        out = {"f": np.where(ok, f, -1), "thr": thr[rows, f]}
-        for s, tag in ((0, "L"), (1, "R")):
-            out[f"{tag}_cnt"] = cnt[rows, f, s]
-            out[f"{tag}_sy"] = stat["sy"][rows, f, s]
-            out[f"{tag}_syy"] = stat["syy"][rows, f, s]
-            out[f"{tag}_lo0"] = stat["min0"][rows, f, s]
-            out[f"{tag}_hi0"] = stat["max0"][rows, f, s]
-            out[f"{tag}_lo1"] = stat["min1"][rows, f, s]
-            out[f"{tag}_hi1"] = stat["max1"][rows, f, s]
-        return pd.DataFrame(out)
-
-    @staticmethod
-    def _partials(rows: DataFrame, table, k: int, cand_pos: np.ndarray,
-                  thr: np.ndarray) -> DataFrame:
-        bc = rows.sparkSession.sparkContext.broadcast((table, cand_pos, thr))
-
-        def stats(batches):
-            (feat, th, left, right), pos, cand_thr = bc.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x0 = pdf["x0"].to_numpy(float)
-                x1 = pdf["x1"].to_numpy(float)
-                y = pdf["y"].to_numpy(float)
-                node = route(x0, x1, (feat, th, left, right), k)
-                cp = pos[node]  # rows x trees
-                r, t = np.nonzero(cp >= 0)
-                ci = cp[r, t]
-                frames = []
-                for f, xf in enumerate((x0, x1)):
-                    tv = cand_thr[ci, f]
-                    keep = ~np.isnan(tv)
-                    side = (xf[r[keep]] > tv[keep]).astype(np.int64)
-                    g = ci[keep] * 4 + f * 2 + side
-                    rr = r[keep]
-                    frames.append(_group_stats(g, y[rr], x0[rr], x1[rr]))
-                yield pd.concat(frames, ignore_index=True)
-
-        parts = rows.mapInPandas(stats, _PARTIAL)
-        return parts.groupBy("g").agg(
-            F.sum("cnt").alias("cnt"), F.sum("sy").alias("sy"), F.sum("syy").alias("syy"),
-            F.min("min0").alias("min0"), F.max("max0").alias("max0"),
-            F.min("min1").alias("min1"), F.max("max1").alias("max1"))
+        self.max_bins = max_bins
+
+    def fit(self, train: DataFrame) -> GridModel:
+        spark = train.sparkSession
+        grid = label_grid(train, self.features, self.label, self.max_bins)
+        ends = train.agg(*[f(name) for name in self.features for f in (F.min, F.max)]).first()
+        edges = [(np.r_[ends[2 * i], s], np.r_[s, ends[2 * i + 1]]) for i, s in enumerate(grid.splits)]
+        n_groups = min(GROUPS, self.n_trees)
+        sent = spark.sparkContext.broadcast((grid.splits, grid.counts, grid.sums))
+        grow = partial(grow_groups, grid=sent, edges=edges, n_trees=self.n_trees,
+                       max_depth=self.max_depth, seed=self.seed)
+        groups = spark.range(0, n_groups, 1, n_groups).mapInPandas(grow, "id long, values binary").collect()
+        # Added in a fixed order, so that a seed always gives the same model.
+        total = sum(np.frombuffer(bytes(g["values"])) for g in sorted(groups, key=lambda g: g["id"]))
+        return GridModel(grid.splits, total / self.n_trees, self.features)

@@ -2,7 +2,7 @@
 
 Each model has a folder of versions, of which the newest complete one counts, so a
 model can be saved again to the same place while others load it. A version holds the
-settings as one JSON record. Whatever may be large lies beside it: a forest's nodes and
+settings as one JSON record. Whatever may be large lies beside it: the cells of a grid of trees and
 a neighbour search's training rows as Parquet, MLlib stages in their own format.
 Nothing outside the folder is needed to load a model.
 """
@@ -18,17 +18,14 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from fuelgrid.models.boosting import BoostedGridModel
 from fuelgrid.models.catalog import RenamedModel
-from fuelgrid.models.extra_trees import ExtraTreesModel
+from fuelgrid.models.grid import GridModel
 from fuelgrid.models.knn import KNNModel
 from fuelgrid.models.linear import FittedLinear, LinearFit
 from fuelgrid.models.mlp import MLPModel
 from fuelgrid.models.scaling import StandardizedModel, ZScoreModel
 from fuelgrid.sources.versions import commit_version, last_commit
 
-NODE_COLUMNS = ["feature", "threshold", "left", "right", "value"]
-
 
 def save(spark: SparkSession, model, path: str) -> None:
     """Write any fitted model of this package to ``path``, in place of one saved there before."""
@@ -63,17 +60,10 @@ def _write(spark: SparkSession, model, path: str) -> None:
         settings = {"k": model.k, "features": model.features, "label": model.label,
                     "keys": model.keys, "salt": model.salt, "start_shrink": model.start_shrink}
         model.train.select(*model.features, model.label, *model.keys).write.parquet(f"{path}/rows")
-    elif isinstance(model, BoostedGridModel):
+    elif isinstance(model, GridModel):
         settings = {"splits": [s.tolist() for s in model.splits], "features": model.features}
         cells = pd.DataFrame({"cell": np.arange(len(model.values)), "value": model.values})
         spark.createDataFrame(cells).write.parquet(f"{path}/cells")
-    elif isinstance(model, ExtraTreesModel):
-        settings = {"features": model.features, "n_trees": model.n_trees,
-                    "batch_trees": [batch[-1] for batch in model.batches]}
-        for i, batch in enumerate(model.batches):
-            nodes = pd.DataFrame(dict(zip(NODE_COLUMNS, batch))).astype({"feature": "int64"})
-            nodes.insert(0, "node", np.arange(len(nodes)))
-            spark.createDataFrame(nodes).write.parquet(f"{path}/nodes_{i}")
     else:
         raise TypeError(f"can't save a {type(model).__name__}")
     record = json.dumps({"kind": type(model).__name__, "settings": settings})
@@ -95,15 +85,8 @@ def _read(spark: SparkSession, path: str):
         return MLPModel(**settings | {"weights": np.array(settings["weights"])})
     if kind == "KNNModel":
         return KNNModel(spark.read.parquet(f"{path}/rows"), **settings)
-    if kind == "BoostedGridModel":
+    if kind == "GridModel":
         # One value for each cell of the grid, whatever the training rows were.
         cells = spark.read.parquet(f"{path}/cells").toPandas().sort_values("cell")
-        return BoostedGridModel(settings["splits"], cells["value"].to_numpy(), settings["features"])
-    if kind == "ExtraTreesModel":
-        batches = []
-        for i, trees in enumerate(settings["batch_trees"]):
-            # The nodes of one batch of trees; their number depends on depth, not on the data.
-            nodes = spark.read.parquet(f"{path}/nodes_{i}").toPandas().sort_values("node")
-            batches.append((*(nodes[name].to_numpy() for name in NODE_COLUMNS), trees))
-        return ExtraTreesModel(batches, settings["features"], settings["n_trees"])
+        return GridModel(settings["splits"], cells["value"].to_numpy(), settings["features"])
     raise ValueError(f"unknown kind of model {kind!r} in {path}")
