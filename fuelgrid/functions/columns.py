@@ -13,6 +13,7 @@ TIME_HEADER = "time"
 GPS_HEADER = "TRACKS.MUNIC.GPS_SPEED (km/h)"
 OBD_HEADER = "TRACKS.MUNIC.MDI_OBD_SPEED (km/h)"
 FUEL_HEADER = "TRACKS.MUNIC.MDI_OBD_FUEL (ml)"
+EVENT_HEADER = "cloud_event_id"
 
 # Event-time layout: whole seconds with optional milliseconds.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]"

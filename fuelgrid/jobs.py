@@ -20,10 +20,10 @@ from fuelgrid.models.extra_trees import ExtraTreesRegressor
 from fuelgrid.models.knn import KNNRegressor
 from fuelgrid.models.mlp import MLPRegressor
 from fuelgrid.models.scaling import Standardized, ZScore
-from fuelgrid.operators import cleaning, sampling, scores, timeseries
+from fuelgrid.operators import cleaning, driving, sampling, scores, timeseries
 from fuelgrid.operators import telemetry as tel
 from fuelgrid.operators.joins import lookup_join
-from fuelgrid.plans import deployment, experiments, ingest, parallel
+from fuelgrid.plans import crossvalidation, deployment, experiments, ingest, parallel
 from fuelgrid.plans.fleet import Fleet
 from fuelgrid.sources import exports, writers
 
@@ -145,14 +145,14 @@ def _linear(spark, data_dir, period_s=30):
 def step_differences(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Speed and counter change since the previous kept bucket."""
     _, c = _linear(spark, data_dir, period_s)
-    return c.annotated.where(F.col("n_filled") >= 50).select(
+    return c.counted.select(
         "vehicle_id", "bucket", "speed", "fuel_consumed", "acceleration", "fuel_increment")
 
 
 def fuel_rate_from_counter(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Fuel rate in ml/s from counter increments, resets masked."""
     _, c = _linear(spark, data_dir, period_s)
-    return c.annotated.where((F.col("n_filled") >= 50) & F.col("fuel_rate").isNotNull()).select(
+    return c.counted.where("fuel_rate IS NOT NULL").select(
         *cleaning.FEATURE_COLUMNS)
 
 
@@ -160,21 +160,18 @@ def complete_cases(spark: SparkSession, data_dir: str, period_s: int = 30) -> Da
     """Rows whose derived values and every header speed source are present."""
     fleet = Fleet(spark, data_dir)
     c = fleet.clean(period_s, cleaning.LINEAR_COMPLETE)
-    return c.annotated.where((F.col("n_filled") >= 50) & F.col("passes_drop")).select(
+    return c.counted.where("passes_drop").select(
         *cleaning.FEATURE_COLUMNS)
 
 
-def _rates_gated(c: cleaning.Cleaned) -> DataFrame:
-    return c.annotated.where((F.col("n_filled") >= 50) & (F.col("n_rates") >= 50)
-                             & F.col("passes_drop"))
+_ENOUGH_RATES = "n_filled >= 50 AND n_rates >= 50"
 
 
 def vehicle_quartiles(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Exact interpolated quartiles of each vehicle's fuel rate."""
     _, c = _linear(spark, data_dir, period_s)
-    return _rates_gated(c).groupBy("vehicle_id").agg(
-        F.first("q1").alias("q1"), F.first("q3").alias("q3")
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    return c.quartiles.where(_ENOUGH_RATES).select(
+        "vehicle_id", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def approx_vehicle_quartiles(spark: SparkSession, data_dir: str, period_s: int = 30,
@@ -186,7 +183,7 @@ def approx_vehicle_quartiles(spark: SparkSession, data_dir: str, period_s: int =
     gathered in one place.
     """
     _, c = _linear(spark, data_dir, period_s)
-    rates = _rates_gated(c).select("vehicle_id", "fuel_rate")
+    rates = c.counted.where(_ENOUGH_RATES).where("passes_drop").select("vehicle_id", "fuel_rate")
     q = F.percentile_approx("fuel_rate", [0.25, 0.75], accuracy)
     return rates.groupBy("vehicle_id").agg(
         F.count("*").alias("n_rates"), q.alias("_q")
@@ -197,7 +194,7 @@ def approx_vehicle_quartiles(spark: SparkSession, data_dir: str, period_s: int =
 def iqr_filter(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Rates inside each vehicle's 1.5-IQR fences; zero-spread vehicles dropped."""
     _, c = _linear(spark, data_dir, period_s)
-    return _rates_gated(c).where((F.col("q3") > F.col("q1")) & F.col("in_fence")).select(
+    return c.fenced.where(_ENOUGH_RATES).where("q3 > q1 AND in_fence").select(
         *cleaning.FEATURE_COLUMNS)
 
 
@@ -244,6 +241,50 @@ def clean_carry_complete_features(spark: SparkSession, data_dir: str,
                             "clean_carry_complete")
 
 
+# --------------------------------------------------------------------------
+# Driving reports
+# --------------------------------------------------------------------------
+
+
+def daily_fuel_use(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Distance, fuel and litres per 100 km of each vehicle and day; written as a table."""
+    _, c = _linear(spark, data_dir, period_s)
+    return session.saved(driving.daily_fuel_use(c.features, period_s), "daily_fuel_use")
+
+
+def vehicle_idle_share(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Share of each vehicle's known buckets that it spends standing with the engine on."""
+    return driving.idle_share(interpolate_linear(spark, data_dir, period_s))
+
+
+def counter_jump_report(spark: SparkSession, data_dir: str, period_s: int = 30,
+                        tank_ml: float = 40_000) -> DataFrame:
+    """Fuel-counter increments larger than a tank, and those that the outlier filter leaves."""
+    _, c = _linear(spark, data_dir, period_s)
+    return driving.counter_jumps(c.counted, c.features, tank_ml)
+
+
+def trip_report(spark: SparkSession, data_dir: str, gap_s: int = 600) -> DataFrame:
+    """Begin, end, distance, top speed and fuel of every trip."""
+    return driving.trips(exports.usable(Fleet(spark, data_dir).telemetry), gap_s)
+
+
+def measured_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic that each sampling period saves on the fleet's real readings, beside the nominal saving."""
+    fleet = Fleet(spark, data_dir)
+    # Valid periods divide a day, so there are at most 96.
+    valid = scores.bandwidth_usage(fleet.table("sweep_periods")).where("valid").select("period_s").distinct()
+    periods = sorted(r["period_s"] for r in valid.collect())
+    return driving.measured_traffic(exports.usable(fleet.telemetry), periods)
+
+
+def merge_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per vehicle from exports that overlap: each device event once, as last exported."""
+    fleet = Fleet(spark, data_dir)
+    lines = exports.usable(exports.read_telemetry(fleet.lines, fleet.n_files, extra=("event_id",)))
+    return exports.merge_events(lines, fleet.files, fleet.n_files)
+
+
 # --------------------------------------------------------------------------
 # Score reports over the prediction log
 # --------------------------------------------------------------------------
@@ -260,6 +301,11 @@ def vehicle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def weekly_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed model's error week by week, against its first week."""
+    return scores.weekly_drift(Fleet(spark, data_dir).table("prediction_log"))
+
+
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and spread of per-vehicle scores per run, model, period."""
     return scores.score_summary(_scores(spark, data_dir))
@@ -707,6 +753,38 @@ def period_sweep(spark: SparkSession, data_dir: str, n_trees: int = 200,
     return back
 
 
+def _predict_folds(spark, data_dir, n_trees, max_depths, period_s):
+    fleet = Fleet(spark, data_dir)
+    feats = fleet.persisted_features(fleet.clean(period_s, cleaning.CARRY_COMPLETE), "folds_features")
+    return crossvalidation.predict_folds(spark, feats, n_trees, max_depths)
+
+
+def tune_boosting(spark: SparkSession, data_dir: str, n_trees: tuple[int, ...] = (100, 200),
+                  max_depths: tuple[int, ...] = (5, 7), period_s: int = 120) -> DataFrame:
+    """Tree counts and depths of the final model ranked by cross-validation over whole vehicles.
+
+    There are no rows when fewer than two vehicles are accepted.
+    """
+    predicted = _predict_folds(spark, data_dir, list(n_trees), list(max_depths), period_s)
+    if predicted is None:
+        return spark.createDataFrame([], "n_trees int, max_depth int, r2_mean double, r2_median double, "
+                                         "r2_std double, rmse_mean double, n_vehicles bigint, rank int")
+    return crossvalidation.rank_settings(predicted)
+
+
+def excess_fuel_report(spark: SparkSession, data_dir: str, n_trees: int = 200, max_depth: int = 7,
+                       period_s: int = 120) -> DataFrame:
+    """Each vehicle's fuel beside what a model of other vehicles expects for the same driving.
+
+    There are no rows when fewer than two vehicles are accepted.
+    """
+    predicted = _predict_folds(spark, data_dir, [n_trees], [max_depth], period_s)
+    if predicted is None:
+        return spark.createDataFrame([], "vehicle_id string, n_buckets bigint, km double, fuel_ml double, "
+                                         "expected_ml double, excess_pct double")
+    return crossvalidation.excess_fuel(predicted, period_s)
+
+
 def _fit_final(fleet: Fleet, out: str, period_s: int = 120, n_trees: int = 200, max_depth: int = 7,
                learning_rate: float = 0.1, cap: int = 1_500_000) -> experiments.HoldoutData:
     """Fits the final model and saves it, with its scaler, as ``out``/model; without training rows there is none."""

@@ -26,6 +26,7 @@ tables. No step holds all rows of a vehicle in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,74 +160,106 @@ def exact_quantiles(rows: DataFrame, col: str, fractions: dict[str, float]) -> D
     return found.select("vehicle_id", *out)
 
 
-def annotate(buckets: DataFrame, period_s: int, preset: Preset,
-             chunk_positions: int = T.CHUNK_POSITIONS) -> DataFrame:
-    """Kept grid rows with differences, rates and every gate's per-vehicle count.
+class Cleaned:
+    """One preset's cleaning of the whole fleet, and the views taken from it.
 
-    Columns added: ``acceleration``, ``fuel_increment``, ``fuel_rate``,
-    ``passes_drop``, ``n_filled``, ``n_rates``, ``q1``, ``q3``, ``n_clean``,
-    ``in_fence`` and ``accepted``. The filled rows, the rates and the gates are
-    each computed once, into tables of the shared folder.
+    A stage runs when a view first needs it, and once: its rows go into a table of the
+    shared folder that later views read. The rates alone need neither quartiles nor fences.
     """
-    period_s = T.check_period(period_s)
-    grid = filled_grid(buckets, preset, chunk_positions)
-    kept = session.saved(
-        grid.where(F.col("speed").isNotNull() & F.col("fuel_consumed").isNotNull()), "filled")
-    row = F.struct("pos", "speed", "fuel_consumed")
-    out = T.with_neighbours(kept, {"row": row}, include_row=False, chunk_positions=chunk_positions)
-    out = out.withColumns({
-        "acceleration": F.col("speed") - F.col("_prev_row.speed"),
-        "fuel_increment": F.col("fuel_consumed") - F.col("_prev_row.fuel_consumed"),
-    }).drop("_prev_row", "_next_row")
-    out = out.withColumn(
-        "fuel_rate", C.counter_increment_rate(F.col("fuel_increment"), period_s)
-    )
-    if preset.complete_cases:
-        fin = {c: C.finite_or_null(F.col(c))
-               for c in ["speed", "fuel_consumed", "acceleration", "fuel_rate",
-                         "gps_speed", "obd_speed"]}
-        out = out.withColumns(fin)
-        passes = (
-            F.col("speed").isNotNull() & F.col("fuel_consumed").isNotNull()
-            & F.col("acceleration").isNotNull() & F.col("fuel_rate").isNotNull()
-            & (~F.col("has_gps") | F.col("gps_speed").isNotNull())
-            & (~F.col("has_obd") | F.col("obd_speed").isNotNull())
+
+    def __init__(self, buckets: DataFrame, period_s: int, preset: Preset,
+                 status: DataFrame | None = None, summary: DataFrame | None = None,
+                 chunk_positions: int = T.CHUNK_POSITIONS):
+        self.buckets = buckets
+        self.period_s = T.check_period(period_s)
+        self.preset = preset
+        self.status = status
+        self.summary = summary
+        self.chunk_positions = chunk_positions
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        """Grid rows with speed and fuel, their differences and rates.
+
+        Adds ``acceleration``, ``fuel_increment``, ``fuel_rate`` and ``passes_drop``.
+        """
+        grid = filled_grid(self.buckets, self.preset, self.chunk_positions)
+        kept = session.saved(
+            grid.where(F.col("speed").isNotNull() & F.col("fuel_consumed").isNotNull()), "filled")
+        row = F.struct("pos", "speed", "fuel_consumed")
+        out = T.with_neighbours(kept, {"row": row}, include_row=False,
+                                chunk_positions=self.chunk_positions)
+        out = out.withColumns({
+            "acceleration": F.col("speed") - F.col("_prev_row.speed"),
+            "fuel_increment": F.col("fuel_consumed") - F.col("_prev_row.fuel_consumed"),
+        }).drop("_prev_row", "_next_row")
+        out = out.withColumn(
+            "fuel_rate", C.counter_increment_rate(F.col("fuel_increment"), self.period_s)
         )
-    else:
         passes = F.col("fuel_rate").isNotNull()
-    rates = session.saved(out.withColumn("passes_drop", passes), "rates")
-
-    counts = rates.groupBy("vehicle_id").agg(
-        F.count("*").alias("n_filled"), F.count_if("passes_drop").alias("n_rates"))
-    quartiles = exact_quantiles(rates.where("passes_drop"), "fuel_rate", {"q1": 0.25, "q3": 0.75})
-    gates = session.saved(counts.join(quartiles, "vehicle_id", "left"), "gates")
-    spread = F.lit(preset.iqr_k) * (F.col("q3") - F.col("q1"))
-    in_fence = F.coalesce(F.col("passes_drop") & F.col("fuel_rate").between(
-        F.col("q1") - spread, F.col("q3") + spread), F.lit(False))
-    fenced = rates.join(gates, "vehicle_id").withColumn("in_fence", in_fence)
-    clean_counts = session.saved(
-        fenced.groupBy("vehicle_id").agg(F.count_if("in_fence").alias("n_clean")), "clean_counts")
-    accepted = (
-        (F.col("n_filled") >= preset.min_filled) & (F.col("n_rates") >= preset.min_rates)
-        & (F.col("q3") > F.col("q1")) & (F.col("n_clean") >= preset.min_clean)
-    )
-    return fenced.join(clean_counts, "vehicle_id").withColumn("accepted", accepted)
+        if self.preset.complete_cases:
+            fin = {c: C.finite_or_null(F.col(c))
+                   for c in ["speed", "fuel_consumed", "acceleration", "fuel_rate",
+                             "gps_speed", "obd_speed"]}
+            out = out.withColumns(fin)
+            passes &= (
+                F.col("speed").isNotNull() & F.col("fuel_consumed").isNotNull()
+                & F.col("acceleration").isNotNull()
+                & (~F.col("has_gps") | F.col("gps_speed").isNotNull())
+                & (~F.col("has_obd") | F.col("obd_speed").isNotNull())
+            )
+        return session.saved(out.withColumn("passes_drop", passes), "rates")
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Per vehicle: ``n_filled`` grid rows and ``n_rates`` that pass the drop."""
+        return self.rates.groupBy("vehicle_id").agg(
+            F.count("*").alias("n_filled"), F.count_if("passes_drop").alias("n_rates"))
 
+    @property
+    def counted(self) -> DataFrame:
+        """:attr:`rates` of the vehicles with enough filled rows, with their ``counts``."""
+        enough = self.counts.where(F.col("n_filled") >= self.preset.min_filled)
+        return self.rates.join(enough, "vehicle_id")
+
+    @cached_property
+    def quartiles(self) -> DataFrame:
+        """:attr:`counts` with each vehicle's quartiles ``q1`` and ``q3`` of the rates, null without any."""
+        found = exact_quantiles(self.rates.where("passes_drop"), "fuel_rate",
+                                {"q1": 0.25, "q3": 0.75})
+        return session.saved(self.counts.join(found, "vehicle_id", "left"), "quartiles")
 
-def features(annotated: DataFrame) -> DataFrame:
-    """Feature rows of accepted vehicles."""
-    return annotated.where(F.col("accepted") & F.col("in_fence")).select(*FEATURE_COLUMNS)
+    @property
+    def fenced(self) -> DataFrame:
+        """:attr:`rates` with the vehicle's quartiles and whether a row lies ``in_fence``."""
+        spread = F.lit(self.preset.iqr_k) * (F.col("q3") - F.col("q1"))
+        in_fence = F.coalesce(F.col("passes_drop") & F.col("fuel_rate").between(
+            F.col("q1") - spread, F.col("q3") + spread), F.lit(False))
+        return self.rates.join(self.quartiles, "vehicle_id").withColumn("in_fence", in_fence)
+
+    @cached_property
+    def gate_counts(self) -> DataFrame:
+        """Per vehicle that reached the grid: the row count at each gate, and ``accepted``."""
+        n_clean = self.fenced.groupBy("vehicle_id").agg(F.count_if("in_fence").alias("n_clean"))
+        accepted = (
+            (F.col("n_filled") >= self.preset.min_filled)
+            & (F.col("n_rates") >= self.preset.min_rates)
+            & (F.col("q3") > F.col("q1")) & (F.col("n_clean") >= self.preset.min_clean)
+        )
+        return session.saved(self.quartiles.join(n_clean, "vehicle_id").withColumn(
+            "accepted", F.coalesce(accepted, F.lit(False))), "gates")
 
+    @property
+    def features(self) -> DataFrame:
+        """Feature rows of accepted vehicles."""
+        accepted = self.gate_counts.where("accepted").select("vehicle_id")
+        return self.fenced.where("in_fence").join(accepted, "vehicle_id", "left_semi").select(
+            *FEATURE_COLUMNS)
 
-def vehicle_gate_counts(annotated: DataFrame, preset: Preset) -> DataFrame:
-    """Per vehicle that reached the grid: the row count at each gate."""
-    return annotated.groupBy("vehicle_id").agg(
-        F.max("n_filled").alias("n_filled"),
-        F.max("n_rates").alias("n_rates"),
-        F.max("q1").alias("q1"),
-        F.max("q3").alias("q3"),
-        F.max("n_clean").alias("n_clean"),
-    )
+    def release(self) -> None:
+        """Drop cached intermediate data."""
+        if self.summary is not None:
+            self.summary.unpersist()
 
 
 def require_min_rows(status: DataFrame, gate_counts: DataFrame, preset: Preset,
@@ -286,26 +319,6 @@ def vehicle_audit(vehicles: DataFrame, status: DataFrame, gate_counts: DataFrame
             .select("vehicle_id", "status", rows.cast("bigint").alias("n_rows")))
 
 
-@dataclass
-class Cleaned:
-    """The annotated plan of one preset and the views taken from it."""
-
-    annotated: DataFrame
-    status: DataFrame
-    gate_counts: DataFrame
-    preset: Preset
-    summary: DataFrame | None = None
-
-    @property
-    def features(self) -> DataFrame:
-        return features(self.annotated)
-
-    def release(self) -> None:
-        """Drop cached intermediate data."""
-        if self.summary is not None:
-            self.summary.unpersist()
-
-
 def clean(telemetry: DataFrame, header_flags: DataFrame, period_s: int,
           preset: Preset = LINEAR, max_vehicles: int | None = None) -> Cleaned:
     """Run one cleaning preset over the whole fleet."""
@@ -314,6 +327,4 @@ def clean(telemetry: DataFrame, header_flags: DataFrame, period_s: int,
     summary = bucket_summary(telemetry, period_s).persist()
     status = status_from_summary(summary, header_flags, max_vehicles)
     buckets = buckets_from_summary(summary, status, max_vehicles)
-    annotated = annotate(buckets, period_s, preset)
-    return Cleaned(annotated, status, vehicle_gate_counts(annotated, preset), preset,
-                   summary)
+    return Cleaned(buckets, period_s, preset, status, summary)

@@ -64,6 +64,25 @@ def vehicle_scores(log: DataFrame) -> DataFrame:
     return scores.select(*GROUP, "vehicle_id", "r2", "rmse", "n_samples")
 
 
+def weekly_drift(log: DataFrame) -> DataFrame:
+    """Error of each run, model and period by week of the scored buckets, every vehicle weighing equally.
+
+    ``week`` is a Monday (UTC). ``rmse_ratio`` compares the week with the first one.
+    """
+    day = F.floor(F.col("bucket") * F.col("period_s") / 86_400)
+    # Day 0 was a Thursday.
+    monday = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+    error = F.col("predicted_rate") - F.col("actual_rate")
+    vehicles = usable_predictions(log).groupBy(*GROUP, monday.alias("week"), "vehicle_id").agg(
+        F.count("*").alias("n"), F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    weeks = vehicles.groupBy(*GROUP, "week").agg(
+        F.sum("n").alias("n_samples"), F.count("*").alias("n_vehicles"),
+        F.avg("bias").alias("bias"), F.avg("rmse").alias("rmse_mean"))
+    first = F.first("rmse_mean").over(Window.partitionBy(*GROUP).orderBy("week"))
+    return weeks.withColumn("_first", first).withColumn(
+        "rmse_ratio", F.when(F.col("_first") != 0, F.col("rmse_mean") / F.col("_first"))).drop("_first")
+
+
 def band_counts(col: str = "r2") -> list[Column]:
     r2 = F.col(col)
     return [

@@ -9,15 +9,18 @@ exactly the rows of one.
 The feature table is kept equal to a full clean of every file seen so far.
 Fills and quartiles depend on a vehicle's whole history, so a batch of new
 files recomputes every vehicle it touches from all of that vehicle's files;
-untouched vehicles keep their rows. Each merge writes a new version of the
-state and then appends it to the table of complete versions, so a merge stopped
-half-way leaves the previous version current, and replaying a batch gives
-the same version again.
+untouched vehicles keep their rows. Vehicles are dealt to a fixed number of parts
+by a hash, and a merge rewrites only the parts of the vehicles it touches. A new
+version lists where the newest copy of each part lies. It counts once it is
+committed, so a merge stopped half-way leaves the previous version current, and
+replaying a batch changes no row.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from fuelgrid.functions import columns as C
 from fuelgrid.operators import cleaning
+from fuelgrid.operators.joins import lookup_join
 from fuelgrid.sources import exports, writers
 from fuelgrid.sources.versions import commit_version, last_commit
 
@@ -44,9 +48,11 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, files: DataFrame, root
     out = f"{root}/versions/{version}"
     parsed = exports.parse_lines(lines).persist()
     good = parsed.where(F.col("ts").isNotNull() & ~F.col("bad_value"))
-    # The number of files follows from the lines, not from the tasks.
-    telemetry = good.select(*INGEST_COLUMNS).repartition(
-        "vehicle_id", F.floor(F.col("line_no") / LINES_PER_FILE))
+    # The number of files follows from a vehicle's lines, however many exports hold them.
+    sizes = good.groupBy("vehicle_id").agg(F.ceil(F.count("*") / LINES_PER_FILE).alias("_slices"))
+    sliced = lookup_join(good.select(*INGEST_COLUMNS), sizes, "vehicle_id")
+    telemetry = sliced.repartition(
+        "vehicle_id", F.pmod(F.xxhash64("file_path", "line_no"), F.col("_slices"))).select(*INGEST_COLUMNS)
     writers.write_table(telemetry, f"{out}/telemetry", ["vehicle_id"])
     reason = (F.when(F.col("count_mismatch"), "cell_count")
               .when(F.col("bad_time"), "bad_time")
@@ -70,37 +76,61 @@ def read_telemetry_table(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(path).select(*INGEST_COLUMNS)
 
 
+# Tables of the feature store, each dealt to parts by vehicle.
+STORE_TABLES = {
+    "features": "vehicle_id string, bucket bigint, speed double, acceleration double, fuel_rate double",
+    "audit": "vehicle_id string, status string, n_rows bigint",
+    "seen": "vehicle_id string, file_path string",
+}
+
+# Time buckets that one file of the features spans, about a year at 30 s.
+BUCKETS_PER_FILE = 1_000_000
+
+
 class FeatureStore:
     """A feature table kept equal to a full clean of every file merged so far.
 
-    State lives under ``root``: ``versions/<id>/{features,audit,seen}`` and
-    the table ``commits`` with a numbered row for each complete version. Rows
-    are only ever appended, after all of a version's tables are written, so an
-    interrupted merge leaves the last complete version in place.
+    State lives under ``root``: ``versions/<id>`` holds the parts that a merge has
+    rewritten and the table ``parts``, which names the version of every part, and
+    ``commits`` a numbered row for each complete version. ``n_parts`` counts for a new
+    store; one that exists keeps its number.
     """
 
     def __init__(self, spark: SparkSession, root: str, period_s: int = 30,
-                 preset: cleaning.Preset = cleaning.LINEAR):
+                 preset: cleaning.Preset = cleaning.LINEAR, n_parts: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.period_s = period_s
         self.preset = preset
+        self.n_parts = n_parts
 
     def current(self) -> str | None:
         """Id of the newest complete version."""
         return last_commit(self.spark, self.root)[1]
 
-    def _part(self, name: str) -> DataFrame | None:
+    def parts(self) -> dict[int, str | None]:
+        """For each part, the version that holds its newest copy; None where nothing was merged yet."""
         version = self.current()
         if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/versions/{version}/{name}")
-
-    def features(self) -> DataFrame | None:
-        return self._part("features")
-
-    def audit(self) -> DataFrame | None:
-        return self._part("audit")
+            return dict.fromkeys(range(self.n_parts))
+        rows = self.spark.read.parquet(f"{self.root}/versions/{version}/parts").collect()
+        return {r["part"]: r["version"] for r in rows}
+
+    def _read(self, name: str, parts: dict[int, str | None]) -> DataFrame:
+        held = defaultdict(list)
+        for part, version in parts.items():
+            if version is not None:
+                held[version].append(part)
+        columns = STORE_TABLES[name]
+        tables = [self.spark.read.schema(f"{columns}, part int").parquet(f"{self.root}/versions/{v}/{name}")
+                  .where(F.col("part").isin(some)).drop("part") for v, some in held.items()]
+        return reduce(DataFrame.unionByName, tables, self.spark.createDataFrame([], columns))
+
+    def features(self) -> DataFrame:
+        return self._read("features", self.parts())
+
+    def audit(self) -> DataFrame:
+        return self._read("audit", self.parts())
 
     def merge(self, all_lines: DataFrame, new_files: DataFrame) -> str:
         """Merge a batch of newly arrived files; returns the new version id.
@@ -108,32 +138,30 @@ class FeatureStore:
         ``all_lines`` is the landing table of raw lines (it may hold files not
         yet arrived); ``new_files`` lists the batch's ``file_path`` values.
         """
-        seen_old = self._part("seen")
-        batch = new_files.select("file_path").distinct()
-        seen = batch if seen_old is None else seen_old.unionByName(batch).distinct()
-        touched = batch.select(
-            C.vehicle_id_from_path(F.col("file_path")).alias("vehicle_id")).distinct()
-        seen_with_vehicle = seen.withColumn(
-            "vehicle_id", C.vehicle_id_from_path(F.col("file_path")))
-        touched_files = seen_with_vehicle.join(touched, "vehicle_id", "left_semi").select(
-            "file_path")
-        lines = all_lines.join(touched_files, "file_path", "left_semi")
-        telemetry = exports.read_telemetry(lines)
-        flags = exports.vehicle_header_flags(lines)
-        cleaned = cleaning.clean(telemetry, flags, self.period_s, self.preset)
-        fresh = cleaned.features
-        fresh_audit = cleaning.vehicle_audit(touched, cleaned.status, cleaned.gate_counts,
-                                             self.preset)
-        old = self.features()
-        old_audit = self.audit()
-        if old is not None:
-            fresh = old.join(touched, "vehicle_id", "left_anti").unionByName(fresh)
-            fresh_audit = old_audit.join(touched, "vehicle_id", "left_anti").unionByName(
-                fresh_audit)
+        parts = self.parts()
+        part = F.pmod(F.hash("vehicle_id"), F.lit(len(parts))).alias("part")
+        batch = new_files.select(
+            C.vehicle_id_from_path(F.col("file_path")).alias("vehicle_id"), "file_path").distinct()
+        touched = batch.select("vehicle_id").distinct()
+        rewritten = {r["part"] for r in touched.select(part).distinct().collect()}
+        old = {p: parts[p] for p in rewritten}
+        seen = self._read("seen", old).unionByName(batch).distinct()
+        files = seen.join(touched, "vehicle_id", "left_semi").select("file_path")
+        lines = all_lines.join(files, "file_path", "left_semi")
+        cleaned = cleaning.clean(exports.read_telemetry(lines), exports.vehicle_header_flags(lines),
+                                 self.period_s, self.preset)
+        audit = cleaning.vehicle_audit(touched, cleaned.status, cleaned.gate_counts, self.preset)
+        others = lambda name: self._read(name, old).join(touched, "vehicle_id", "left_anti")
         version = uuid.uuid4().hex
         base = f"{self.root}/versions/{version}"
-        writers.write_table(fresh, f"{base}/features")
-        writers.write_table(fresh_audit, f"{base}/audit")
-        writers.write_table(seen, f"{base}/seen")
+        features = others("features").unionByName(cleaned.features).select("*", part)
+        writers.write_table(features.repartition("part", F.floor(F.col("bucket") / BUCKETS_PER_FILE)),
+                            f"{base}/features", ["part"])
+        for name, table in (("audit", others("audit").unionByName(audit)), ("seen", seen)):
+            writers.write_table(table.select("*", part).repartition("part"), f"{base}/{name}", ["part"])
+        cleaned.release()
+        now = parts | dict.fromkeys(rewritten, version)
+        writers.write_table(self.spark.createDataFrame(list(now.items()), "part int, version string").coalesce(1),
+                            f"{base}/parts")
         commit_version(self.spark, self.root, version)
         return version

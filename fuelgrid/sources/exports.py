@@ -40,6 +40,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.array_position(names, C.GPS_HEADER).cast("int").alias("gps_idx"),
         F.array_position(names, C.OBD_HEADER).cast("int").alias("obd_idx"),
         F.array_position(names, C.FUEL_HEADER).cast("int").alias("fuel_idx"),
+        F.array_position(names, C.EVENT_HEADER).cast("int").alias("event_idx"),
     ).withColumns({
         "has_gps": F.col("gps_idx") > 0,
         "has_obd": F.col("obd_idx") > 0,
@@ -91,6 +92,7 @@ def _parse_each(lines: DataFrame, max_files: int | None) -> DataFrame:
         mismatch.alias("count_mismatch"),
         ts.isNull().alias("bad_time"),
         bad_signal.alias("bad_signal"),
+        C.trimmed_text(_cell(cells, F.col("event_idx"))).alias("event_id"),
     )
 
 
@@ -100,16 +102,42 @@ TELEMETRY_COLUMNS = [
 ]
 
 
-def read_telemetry(lines: DataFrame, max_files: int | None = None) -> DataFrame:
+def read_telemetry(lines: DataFrame, max_files: int | None = None,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed telemetry, one row per data line, cells bound by header name.
 
+    ``extra`` names further columns of :func:`parse_lines` to keep.
+
     Repeated rows go after parsing: what is shuffled and compared then are numbers, not
     the lines' text.
     """
     values = [c for c in TELEMETRY_COLUMNS if c not in ("file_path", "line_no", "vehicle_id")]
+    values += extra
     rows = _parse_each(lines, max_files).groupBy("file_path", "line_no").agg(
         *[F.first(c).alias(c) for c in values])
-    return rows.withColumn("vehicle_id", C.vehicle_id_from_path(F.col("file_path"))).select(*TELEMETRY_COLUMNS)
+    return rows.withColumn("vehicle_id", C.vehicle_id_from_path(F.col("file_path"))).select(
+        *TELEMETRY_COLUMNS, *extra)
+
+
+def usable(telemetry: DataFrame) -> DataFrame:
+    """The rows with a valid time and no malformed value, which ingestion keeps."""
+    return telemetry.where("ts IS NOT NULL AND NOT bad_value")
+
+
+def merge_events(telemetry: DataFrame, files: DataFrame, max_files: int | None = None) -> DataFrame:
+    """One row per vehicle and device event, whole from the line exported last, with its number of lines.
+
+    ``telemetry`` holds ``event_id``; lines without an id of 19 digits are left out. Ties go to
+    the greatest path and line number, and files that ``files`` doesn't list count as oldest.
+    """
+    exported = files.select("file_path", "exported_at")
+    lines = lookup_join(telemetry.where(F.col("event_id").rlike("^[0-9]{19}$")), exported, "file_path",
+                        "left", max_files)
+    values = ["ts", "gps_speed", "obd_speed", "fuel_consumed", "file_path", "line_no"]
+    latest = F.max_by(F.struct(*values), F.struct("exported_at", "file_path", "line_no"))
+    return lines.groupBy("vehicle_id", "event_id").agg(
+        latest.alias("line"), F.count("*").alias("n_copies")
+    ).select("vehicle_id", "event_id", "line.*", "n_copies")
 
 
 def quarantine_bad_lines(lines: DataFrame, max_files: int | None = None) -> DataFrame:

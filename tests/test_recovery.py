@@ -33,11 +33,11 @@ def test_interrupted_merge_keeps_the_last_version(spark, sf0001, tmp_path, monke
     first = store.merge(lines, batch(files[:2]))
     write, calls = ingest.writers.write_table, []
 
-    def fail_late(df, path):
+    def fail_late(df, path, partition_by=None):
         calls.append(path)
         if len(calls) == 3:
             raise OSError("made-up loss of the cluster")
-        write(df, path)
+        write(df, path, partition_by)
 
     monkeypatch.setattr(ingest.writers, "write_table", fail_late)
     with pytest.raises(OSError):
@@ -52,6 +52,36 @@ def test_interrupted_merge_keeps_the_last_version(spark, sf0001, tmp_path, monke
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/export_lines.parquet")
+    files = lines.select("file_path").distinct()
+    store = ingest.FeatureStore(spark, str(tmp_path / "store"), n_parts=16)
+    first = store.merge(lines, files)
+    features = store.features().collect()
+    assert set(store.parts().values()) <= {first, None}
+    second = ingest.FeatureStore(spark, str(tmp_path / "store")).merge(lines, files.orderBy("file_path").limit(1))
+    assert len(store.parts()) == 16 and list(store.parts().values()).count(second) == 1
+    assert len(list((tmp_path / "store" / "versions" / second / "audit").glob("part=*"))) == 1
+    assert sorted(store.features().collect()) == sorted(features)
+
+
+def test_a_vehicle_with_many_short_files_is_spread(spark, tmp_path, monkeypatch):
+    # Invented exports: forty files of one vehicle, with five lines each.
+    monkeypatch.setattr(ingest, "LINES_PER_FILE", 50)
+    header = "time,TRACKS.MUNIC.GPS_SPEED (km/h)"
+    rows = [(f"{day}/v.csv", i, header if i == 1 else f"2024-01-01 00:00:0{i},1.0") for day in range(40) for i in range(1, 7)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    root = tmp_path / "table"
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")  # or Spark puts such small slices together again
+    try:
+        found = ingest.ingest_exports(spark, lines, lines.select("file_path").distinct(), str(root))
+    finally:
+        spark.conf.unset(coalescing)
+    assert found.count() == 200 == found.select("file_path", "line_no").distinct().count()
+    assert len(list(root.rglob("telemetry/vehicle_id=v/*.parquet"))) > 1
+
+
 def test_repeated_ingestion_leaves_one_table(spark, tmp_path):
     # Invented lines: one good and one bad, and a file without data.
     header = "time,TRACKS.MUNIC.GPS_SPEED (km/h),TRACKS.MUNIC.MDI_OBD_FUEL (ml)"

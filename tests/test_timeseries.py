@@ -156,7 +156,7 @@ def test_three_presets_on_one_vehicle(spark):
     for name, want in expected.items():
         base = cleaning.PRESETS[name]
         preset = cleaning.Preset(base.fill, base.complete_cases, base.fill_limit, **open_gates)
-        ann = cleaning.annotate(b, 10, preset).where("passes_drop").collect()
+        ann = cleaning.Cleaned(b, 10, preset).rates.where("passes_drop").collect()
         got = {r.bucket: (r.speed, r.acceleration, r.fuel_rate) for r in ann}
         assert got.keys() == want.keys(), (name, got)
         for k, v in want.items():
@@ -175,13 +175,21 @@ def test_quartile_fences_and_zero_spread(spark):
     rows = rates("a", [1, 2, 3, 4, 5, 100]) + rates("b", [0, 0, 0, 0, 9])
     b = buckets_df(spark, rows).withColumns({"has_gps": F.lit(True), "has_obd": F.lit(False)})
     preset = cleaning.Preset("linear", False, 5, min_filled=0, min_rates=0, min_clean=0)
-    ann = cleaning.annotate(b, 1, preset).where("passes_drop")
-    q = {r.vehicle_id: (r.q1, r.q3) for r in ann.select("vehicle_id", "q1", "q3").distinct().collect()}
+    cleaned = cleaning.Cleaned(b, 1, preset)
+    q = {r.vehicle_id: (r.q1, r.q3) for r in cleaned.quartiles.collect()}
     assert q["a"] == (2.25, 4.75)
     assert q["b"] == (0.0, 0.0)
-    kept = sorted(r.fuel_rate for r in cleaning.features(ann).where("vehicle_id = 'a'").collect())
+    kept = sorted(r.fuel_rate for r in cleaned.features.where("vehicle_id = 'a'").collect())
     assert kept == [1, 2, 3, 4, 5]
-    assert cleaning.features(ann).where("vehicle_id = 'b'").count() == 0
+    assert cleaned.features.where("vehicle_id = 'b'").count() == 0
+
+
+def test_rates_need_no_quartiles(spark):
+    b = buckets_df(spark, [("a", i, 1.0, None, float(i)) for i in range(60)]).withColumns(
+        {"has_gps": F.lit(True), "has_obd": F.lit(False)})
+    cleaned = cleaning.Cleaned(b, 1, cleaning.LINEAR)
+    assert cleaned.counted.count() == 60 and "quartiles" not in vars(cleaned)
+    assert cleaned.features.isEmpty() and "quartiles" in vars(cleaned)
 
 
 def test_chunk_size_does_not_matter(spark):
@@ -195,7 +203,7 @@ def test_chunk_size_does_not_matter(spark):
     for fill in ("linear", "carry"):
         preset = cleaning.Preset(fill, False, 5, min_filled=0, min_rates=0, min_clean=0)
         whole, cut, single = (
-            sorted(map(str, cleaning.annotate(b, 10, preset, size).select(
+            sorted(map(str, cleaning.Cleaned(b, 10, preset, chunk_positions=size).fenced.select(
                 *cleaning.FEATURE_COLUMNS, "pos", "fuel_increment", "in_fence").collect()))
             for size in (10**9, 7, 1))
         assert len(whole) > 100 and whole == cut == single
