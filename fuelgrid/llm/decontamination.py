@@ -54,6 +54,7 @@ def find_contamination(
     occurrence; ``items``, the sorted ids, as strings, of items with occurring
     windows. Null and empty texts on either side have no words and no hits. Equal
     texts get equal results, repeated items count once, null item ids are left out.
+    Columns of ``documents`` with the names of added ones are replaced, all others stay.
     """
     found = saved(windows(benchmark.select(item, item_text), length, item, item_text), "windows")
     texts = with_words(documents.select(F.col(text).alias("text")), "text").select(F.md5("text").alias("digest"), "words")
@@ -80,8 +81,11 @@ def find_contamination(
     hits = hits.select("digest", F.array_sort("hits").alias("hit_words"), F.array_sort(F.array_distinct(F.flatten("found"))).alias("items"))
 
     kept = [name for name in documents.columns if name.lower() not in ("n_words", "hit_words", "items")]
-    rows = with_words(documents.select(*kept, F.md5(text).alias("__digest")), text)
-    rows = rows.select(*kept, "__digest", F.size("words").cast("long").alias("n_words"))
-    out = rows.join(hits, F.col("__digest") == F.col("digest"), "left")
+    # Numbered until the end, so that no column of the caller's clashes with one used here.
+    numbered = [F.col(name).alias(f"own{i}") for i, name in enumerate(kept)]
+    rows = with_words(documents.select(*numbered, F.col(text).alias("text")), "text").withColumn("digest", F.md5("text"))
+    rows = rows.select(*(f"own{i}" for i in range(len(kept))), "digest", F.size("words").cast("long").alias("n_words"))
+    out = rows.join(hits, "digest", "left")
     none = F.array().cast("array<int>"), F.array().cast("array<string>")
-    return out.select(*kept, "n_words", F.coalesce("hit_words", none[0]).alias("hit_words"), F.coalesce("items", none[1]).alias("items"))
+    own = [F.col(f"own{i}").alias(name) for i, name in enumerate(kept)]
+    return out.select(*own, "n_words", F.coalesce("hit_words", none[0]).alias("hit_words"), F.coalesce("items", none[1]).alias("items"))

@@ -62,7 +62,8 @@ TEMPLATES = (
     ("cc-by-sa-4.0", "under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> CC BY-SA 4.0"),
     ("gpl-2.0", """
         under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License
-        <<beginOptional>>as published by the Free Software Foundation; either<<endOptional>> version 2"""),
+        <<beginOptional>>as published by the Free Software Foundation<<beginOptional>>; either<<endOptional>><<endOptional>>
+        version 2"""),
     ("gpl-3.0", """
         under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License
         <<beginOptional>>as published by the Free Software Foundation<<beginOptional>>, either<<endOptional>><<endOptional>>
@@ -91,7 +92,18 @@ TEMPLATES = (
     ("mpl-2.0", """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
         distributed with this file, You can obtain one at"""),
-    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("unlicense", """
+        This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+        use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author
+        or authors of this software dedicate any and all copyright interest in the software to the public domain. We make
+        this dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend
+        this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software
+        under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+        BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+        EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+        OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE."""),
 )
 
 

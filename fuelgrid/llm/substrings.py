@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from fuelgrid.llm.batches import slices, texts_of
 from fuelgrid.llm.hashing import WordHashes, joined, run_hashes
+from fuelgrid.llm.tables import free_name
 
-PLACES = "key binary, hash long, n int, span long"
+PLACES = "key binary, hash long, check long, n int, span long"
 
 
 def levels(length: int, shortest: int = 8) -> list[int]:
@@ -42,19 +43,23 @@ def starts_in(spans: np.ndarray) -> np.ndarray:
     return np.unique(np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
 
 
-def standing_for(words: np.ndarray, starts: np.ndarray, short: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``short`` windows that stand for the ``length`` windows at ``starts``, and the spans of these."""
+def standing_for(words: np.ndarray, starts: np.ndarray, short: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the ``short`` windows that stand for the ``length`` windows at ``starts``, second hashes, and the spans of these.
+
+    Only full windows have second hashes, others 0: what shorter ones let through by chance is found out later.
+    """
     hashes = run_hashes(words, short)
     at = starts
     if short < length:
         at = starts + np.lib.stride_tricks.sliding_window_view(hashes, length - short + 1)[starts].argmin(axis=1)
     new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(starts) != 1)]))
     ends = np.concatenate([new[1:], [len(starts)]]) - 1
-    return hashes[at[new]], (starts[new] << 32) + starts[ends]
+    checks = run_hashes(joined(words, words), length)[at[new]] if short == length else np.zeros(len(new), np.uint64)
+    return hashes[at[new]], checks, (starts[new] << 32) + starts[ends]
 
 
-def settled(owners: np.ndarray, hashes: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Owners, hashes, counts and spans of a slice's places, with those that repeat earlier ones settled.
+def settled(owners: np.ndarray, hashes: np.ndarray, checks: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Owners, both hashes, counts and spans of a slice's places, with those that repeat earlier ones settled.
 
     Each hash's first place keeps it, with the count. The others count as repeated
     whatever other slices hold: they get a hash of their own, and those that follow
@@ -70,7 +75,7 @@ def settled(owners: np.ndarray, hashes: np.ndarray, spans: np.ndarray) -> tuple[
     follows = again[1:] & again[:-1] & (owners[1:] == owners[:-1]) & ((spans[:-1] & 0xFFFFFFFF) + 1 == spans[1:] >> 32)
     new = np.flatnonzero(np.concatenate([[True], ~follows])[: len(hashes)])
     ends = np.concatenate([new[1:], [len(hashes)]])[: len(new)] - 1
-    return owners[new], own[new], n[new], (spans[new] >> 32 << 32) + (spans[ends] & 0xFFFFFFFF)
+    return owners[new], own[new], checks[new], n[new], (spans[new] >> 32 << 32) + (spans[ends] & 0xFFFFFFFF)
 
 
 def repeated(texts: DataFrame, short: int, length: int) -> DataFrame:
@@ -80,7 +85,7 @@ def repeated(texts: DataFrame, short: int, length: int) -> DataFrame:
         known = WordHashes()
         for batch in batches:
             for part in slices(batch, "text"):
-                owners, hashes, spans = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                owners, places = [np.empty(0, np.int64)], [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
                 for i, text in enumerate(texts_of(part.column("text"))):
                     words = known.of(text.split())
                     if len(words) < length:
@@ -88,17 +93,15 @@ def repeated(texts: DataFrame, short: int, length: int) -> DataFrame:
                     starts = np.arange(len(words) - length + 1)
                     if "spans" in part.schema.names:
                         starts = starts_in(part.column("spans")[i].values.to_numpy())
-                    found = standing_for(words, starts, short, length)
-                    hashes.append(found[0])
-                    spans.append(found[1])
-                    owners.append(np.full(len(found[0]), i))
-                owner, own, n, span = settled(*map(np.concatenate, (owners, hashes, spans)))
+                    places.append(standing_for(words, starts, short, length))
+                    owners.append(np.full(len(places[-1][0]), i))
+                owner, own, check, n, span = settled(*map(np.concatenate, (owners, *zip(*places, strict=True))))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(owner)), pa.array(own.view(np.int64)), pa.array(n), pa.array(span)],
-                    names=["key", "hash", "n", "span"],
+                    [part.column("key").take(pa.array(owner)), pa.array(own.view(np.int64)), pa.array(check.view(np.int64)), pa.array(n), pa.array(span)],
+                    names=["key", "hash", "check", "n", "span"],
                 )
 
-    places = texts.mapInArrow(place, PLACES).withColumn("n", F.sum("n").over(Window.partitionBy("hash")))
+    places = texts.mapInArrow(place, PLACES).withColumn("n", F.sum("n").over(Window.partitionBy("hash", "check")))
     return places.where("n > 1").groupBy("key").agg(F.collect_list("span").alias("spans"))
 
 
@@ -115,9 +118,10 @@ def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text",
     text's words and those removed. Null and empty texts,
     and texts shorter than a window, lose nothing; a null becomes an empty text.
     """
-    rows = documents.withColumn(text, F.coalesce(text, F.lit(""))).withColumn("__key", F.substring(F.unhex(F.md5(text)), 1, 12))
+    key = free_name(documents, "key")
+    rows = documents.withColumn(text, F.coalesce(text, F.lit(""))).withColumn(key, F.substring(F.unhex(F.md5(text)), 1, 12))
     # No key is null; inner joins below would state that, and so shuffle the texts once more than outer ones.
-    texts = rows.where(F.col("__key").isNotNull()).groupBy(F.col("__key").alias("key")).agg(F.first(text).alias("text"), F.count(F.lit(1)).alias("copies"))
+    texts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.first(text).alias("text"), F.count(F.lit(1)).alias("copies"))
     found = None
     for short in levels(length):
         found = repeated(texts.join(found, "key") if found else texts, short, length)
@@ -143,9 +147,9 @@ def remove_repeated(documents: DataFrame, length: int = 35, text: str = "text",
                 n_words, n_removed = np.array(counts, np.int64).T
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(kept, pa.string()), pa.array(n_words), pa.array(n_removed)],
-                    names=["__key", text, "n_words", "n_removed"],
+                    names=[key, text, "n_words", "n_removed"],
                 )
 
-    cleaned = texts.join(found, "key", "left").mapInArrow(clean, f"__key binary, `{text}` string, n_words long, n_removed long")
+    cleaned = texts.join(found, "key", "left").mapInArrow(clean, f"{key} binary, `{text}` string, n_words long, n_removed long")
     order = [name for name in documents.columns if name.lower() not in ("n_words", "n_removed")]
-    return rows.drop(text, "n_words", "n_removed").join(cleaned, "__key").select(*order, "n_words", "n_removed")
+    return rows.drop(text, "n_words", "n_removed").join(cleaned, key).select(*order, "n_words", "n_removed")

@@ -23,6 +23,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def sent_if_small(df: DataFrame, row_bytes: int, limit: int = 16 << 20) -> DataFrame:
     """``df`` marked for broadcasting if its rows, of about ``row_bytes`` each, stay below ``limit`` bytes.
 

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelgrid.llm.batches import slices
+
 #: Fields of a header line after the URL, by version.
 FIELDS = {
     b"1": ("ip", "date", "mime", "length"),
@@ -150,8 +152,8 @@ def write_warcs(records: DataFrame, path: str, order: str = "record_id", smalles
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                yield pa.RecordBatch.from_pydict({"record": pa.array([warc_record(x) for x in batch.slice(at, 500).to_pylist()], pa.binary())})
+            for part in slices(batch, "payload", BATCH_BYTES):
+                yield pa.RecordBatch.from_pydict({"record": pa.array([warc_record(x) for x in part.to_pylist()], pa.binary())})
 
     names = [field.split()[0] for field in RECORD.split(", ")]
     packed = marked.select(*names, "refers_to").mapInArrow(pack, "record binary")

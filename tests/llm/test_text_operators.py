@@ -125,6 +125,26 @@ def test_benchmark_windows_are_found(spark, rows):
     same([(x.doc_id, x.n_words, x.hit_words, x["items"]) for x in got.collect()], expected)
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["digest", "split", "words", "items", "key", "key_", "at", "own0"]
+    df = spark.createDataFrame([(*names, SHARED), (*names, None)], [*names, "text"])
+    benchmark = spark.createDataFrame([(1, SHARED)], "item_id long, text string")
+    found = decontamination.find_contamination(df, benchmark)
+    assert sorted(found.columns) == sorted([*names, "text", "n_words", "hit_words"])
+    same([tuple(x) for x in found.select(*names[:3], *names[4:], "text", F.size("hit_words")).collect()], [(*names[:3], *names[4:], SHARED, 45), (*names[:3], *names[4:], None, 0)])
+    same([tuple(x) for x in substrings.remove_repeated(df).select(*names, "n_words").collect()], [(*names, 45), (*names, 0)])
+
+
+def test_second_hashes_tell_passages_apart(spark, monkeypatch):
+    """With first hashes that are all equal, only passages that really occur twice go."""
+    first = substrings.standing_for
+    monkeypatch.setattr(substrings, "standing_for", lambda *x: (first(*x)[0] * np.uint64(0), *first(*x)[1:]))
+    monkeypatch.setattr(substrings, "settled", lambda owners, hashes, checks, spans: (owners, hashes, checks, np.ones(len(owners), np.int32), spans))
+    texts = [f"{SHARED} x", f"y {SHARED}", LONG]
+    found = substrings.remove_repeated(spark.createDataFrame([(x,) for x in texts], "text string"))
+    assert sorted(x.n_removed for x in found.collect()) == [0, 45, 45]
+
+
 def test_tokens_equal_the_tokenizers_own(rows, tokenizer_path):
     own = Tokenizer.from_file(tokenizer_path)
     expected = [own.encode(text or "", add_special_tokens=False).ids for text in TEXTS]
@@ -161,6 +181,9 @@ def test_licence_templates(spark):
     assert find("Released under the MIT Licence.").matched == []
     gpl = find("// under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3")
     assert (gpl.matched, gpl.named, gpl.places) == (["gpl-3.0"], ["gpl"], [6])
+    second = "under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License"
+    assert find(second).matched == find(second.replace("version", "either version")).matched == ["gpl-2.0"]
+    assert find("This is free and unencumbered software released into the public domain. Except that you may not sell it.").matched == []
     assert (find(None).n_words, find("").score) == (0, 0.0)
     gap = licenses.Automaton("a <<var;n=2>> b <<beginOptional>>c<<beginOptional>>d<<endOptional>><<endOptional>> e")
     accepts = lambda text: gap.found_in(text.encode().split())
