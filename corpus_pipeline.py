@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid.llm import bpe, decontamination, jaccard, quality, substrings
-from fuelgrid.llm.tables import saved, sent_if_small
+from fuelgrid.llm.tables import free_name, saved, sent_if_small
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,15 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id; all others stay."""
-    keyed = docs.withColumn("__row", F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest")))
-    found = jaccard.near_duplicates(keyed.select("__row", "text"), key="__row")
-    extra = saved(found.where((F.col("n_grams") > 0) & (F.col("component") != F.col("__row"))).select("__row").distinct(), "copies")
-    rest = keyed.join(sent_if_small(extra, 100), "__row", "left_anti")
+    key = free_name(docs, "row")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest")))
+    found = jaccard.near_duplicates(keyed.select(key, "text"), key=key)
+    extra = saved(found.where((F.col("n_grams") > 0) & (F.col("component") != F.col(key))).select(key).distinct(), "copies")
+    rest = keyed.join(sent_if_small(extra, 100), key, "left_anti")
     # Repeated rows are near copies too, and have one key.
-    repeated = saved(found.where("n_grams > 0").groupBy("__row").count().where("count > 1").select("__row"), "repeated")
+    repeated = saved(found.where("n_grams > 0").groupBy(key).count().where("count > 1").select(key), "repeated")
     twice = sent_if_small(repeated, 100)
-    single = rest.join(twice, "__row", "left_anti")
-    return single.union(rest.join(twice, "__row", "left_semi").dropDuplicates(["__row"])).select(*docs.columns)
+    single = rest.join(twice, key, "left_anti")
+    return single.union(rest.join(twice, key, "left_semi").dropDuplicates([key])).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +45,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    keyed = docs.withColumn("leak_key", F.md5("text"))
-    found = decontamination.find_contamination(keyed.select("leak_key", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = saved(found.where(F.size("hit_words") > 0).select("leak_key").distinct(), "leaks")
-    return keyed.join(sent_if_small(leaks, 80), "leak_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "leak_key")
+    keyed = docs.withColumn(key, F.md5("text"))
+    found = decontamination.find_contamination(keyed.select(key, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaks = saved(found.where(F.size("hit_words") > 0).select(key).distinct(), "leaks")
+    return keyed.join(sent_if_small(leaks, 80), key, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
