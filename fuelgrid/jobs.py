@@ -797,6 +797,13 @@ def _fit_final(fleet: Fleet, out: str, period_s: int = 120, n_trees: int = 200,
     return d
 
 
+def final_model(fleet: Fleet, period_s: int = 120):
+    """The final model, fitted, saved and loaded again; None without training rows."""
+    out = session.output_dir(fleet.spark, "final_model")
+    trained = not _fit_final(fleet, out, period_s).train.isEmpty()
+    return storage.load(fleet.spark, f"{out}/model") if trained else None
+
+
 def train_final_model(spark: SparkSession, data_dir: str, period_s: int = 120,
                       n_trees: int = 200, max_depth: int = 7, learning_rate: float = 0.1,
                       cap: int = 1_500_000) -> DataFrame:
@@ -833,8 +840,7 @@ def estimate_missing_fuel(spark: SparkSession, data_dir: str, period_s: int = 12
     """
     fleet = Fleet(spark, data_dir)
     out = session.output_dir(spark, "estimate_missing_fuel")
-    trained = not _fit_final(fleet, out, period_s).train.isEmpty()
-    model = storage.load(spark, f"{out}/model") if trained else None
+    model = final_model(fleet, period_s)
     vehicles = deployment.without_fuel_counter(fleet.telemetry)
     rows = deployment.driving(lookup_join(fleet.telemetry, vehicles, "vehicle_id", max_rows=fleet.n_files), period_s)
     writers.write_table(deployment.daily_estimates(rows, model, period_s), f"{out}/estimates")

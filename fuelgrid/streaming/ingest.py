@@ -10,6 +10,8 @@ checkpoint records progress, so a restart resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,26 +29,35 @@ LINE_SCHEMA = StructType([
 ])
 
 
-def start_telemetry_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           files_per_trigger: int = 8, available_now: bool = True
-                           ) -> StreamingQuery:
-    """Start the stream from ``landing`` (Parquet line files) into ``table``."""
+def valid_rows(lines: DataFrame) -> DataFrame:
+    """The telemetry of whole files' lines: rows with a time and without malformed values."""
+    good = F.col("ts").isNotNull() & ~F.col("bad_value")
+    return exports.parse_lines(lines).where(good).select(*INGEST_COLUMNS)
+
+
+def start_line_stream(spark: SparkSession, landing: str, checkpoint: str,
+                      write_batch: Callable[[DataFrame, int], None], files_per_trigger: int = 8,
+                      available_now: bool = True) -> StreamingQuery:
+    """Start a stream that hands the line files (Parquet) arriving in ``landing`` to ``write_batch``."""
     session.configure(spark)
     source = (spark.readStream.schema(LINE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = exports.parse_lines(batch)
-        good = parsed.where(F.col("ts").isNotNull() & ~F.col("bad_value")).select(
-            *INGEST_COLUMNS)
-        good.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation",
                                                                   checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def start_telemetry_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                           files_per_trigger: int = 8, available_now: bool = True
+                           ) -> StreamingQuery:
+    """Start the stream from ``landing`` (Parquet line files) into ``table``."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        valid_rows(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return start_line_stream(spark, landing, checkpoint, write_batch, files_per_trigger, available_now)
+
+
 def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """All rows the stream has written, without the batch folder column."""
     schema = StructType([
