@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 #: Text bytes of a slice; a single longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
+#: Bytes that Spark hands to a Python function at once; it holds them beside its heap, and so does the worker.
+ARROW_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -53,4 +55,5 @@ def with_results(
                 arrays = [part.column(name) for name in names] + function(part.column(column))
                 yield pa.RecordBatch.from_arrays(arrays, names=names + added.names)
 
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     return df.mapInArrow(run, StructType(kept + added.fields))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -65,7 +65,7 @@ class ChunkEncoder:
             self.chunks.clear()
             new = list(dict.fromkeys(pieces))
         split = [(piece, (b"." + piece + b".").split()) for piece in new]
-        known = self.words.learn(word for _, words in split for word in words[1:-1])
+        known = self.words.learn(chain.from_iterable(words[1:-1] for _, words in split))
         for piece, words in split:
             inner = words[1:-1]
             self.chunks[piece] = inner and Chunk(
@@ -132,7 +132,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, text: str = "te
     Every row is encoded for itself: repeated rows and ids don't matter.
     """
     settings = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
-    encoder = OncePerTask(lambda: ChunkEncoder(WordEncoder(settings.value, 150_000)))
+    encoder = OncePerTask(lambda: ChunkEncoder(WordEncoder(settings.value, 250_000)))
 
     def run(column: pa.Array) -> list[pa.Array]:
         packed = encoder.get().encode(texts_of(column))

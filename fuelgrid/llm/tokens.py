@@ -8,10 +8,10 @@ Words recur far more often than texts; each task keeps what it has encoded.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -29,7 +29,11 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordEncoder:
-    """Token ids of words, each encoded once while it stays in the bounded cache."""
+    """Token ids of words, each encoded once while it stays in the bounded cache.
+
+    Half of the cache takes new words. When it is full, it becomes the older half, and the
+    words that are asked for again move on from there, so frequent words stay.
+    """
 
     def __init__(self, settings: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -38,18 +42,21 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The cache, holding the ids (int32, packed) of each of ``words``."""
-        known, words = self.known, dict.fromkeys(words)
-        missing = [word for word in words if word not in known]
-        if len(known) + len(missing) > self.limit:
-            known.clear()
-            missing = list(words)
+        """The newer half of the cache, holding the ids (int32, packed) of each of ``words``."""
+        words = dict.fromkeys(words)
+        new = [word for word in words if word not in self.known]
+        if 2 * (len(self.known) + len(new)) > self.limit:
+            self.known, self.older, new = {}, self.known, list(words)
+        known, older = self.known, self.older
+        known.update((word, older[word]) for word in new if word in older)
+        missing = [word for word in new if word not in known]
         for start in range(0, len(missing), 10_000):
             part = missing[start : start + 10_000]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            known.update((word, np.array(x.ids, np.int32).tobytes()) for word, x in zip(part, found, strict=True))
+            known.update((word, array("i", x.ids).tobytes()) for word, x in zip(part, found, strict=True))
         return known
 
 

@@ -10,11 +10,13 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fuelgrid.llm import attention, bpe, decontamination, fingerprints, jaccard, licenses, likelihood, quality, substrings, token_counts, warc
+from fuelgrid.llm.batches import with_results
 
 # All texts here are made up for the tests.
 WORDS = [f"w{i}" for i in range(400)]
@@ -153,6 +155,30 @@ def test_tokens_equal_the_tokenizers_own(rows, tokenizer_path):
     same([(x.doc_id, x.n_tokens) for x in token_counts.count_tokens(rows, tokenizer_path, frequent=50).collect()], [(i, len(x)) for i, x in zip(IDS, expected, strict=True)])
 
 
+def test_frequent_words_stay_in_a_full_cache(tokenizer_path):
+    words = bpe.WordEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), limit=40)
+    own, encoded = words.tokenizer, []
+
+    class Noting:
+        def encode_batch_fast(self, texts, **settings):
+            encoded.extend(texts)
+            return own.encode_batch_fast(texts, **settings)
+
+    words.tokenizer = Noting()
+    for turn in range(20):
+        new = [b"new%d" % i for i in range(10 * turn, 10 * turn + 10)]
+        found = words.learn([b"often", *new])
+        assert all(found[x] == np.array(own.encode(x.decode(), add_special_tokens=False).ids, np.int32).tobytes() for x in [b"often", *new])
+        assert len(words.known) + len(words.older) <= 40
+    assert encoded.count("often") == 1
+
+
+def test_workers_get_little_text_at_once(spark):
+    texts = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = with_results(texts, lambda column: [pa.array([column.nbytes] * len(column))], "n long", limit=1 << 40)
+    assert sizes.agg(F.max("n")).first()[0] < 8 << 20
+
+
 def test_disagreeing_joins_are_encoded_whole(tokenizer_path):
     encoder = bpe.ChunkEncoder(bpe.WordEncoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     text = (LONG * 20).encode()
