@@ -6,7 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from fuelgrid import session
 from fuelgrid.functions import columns as C
+from fuelgrid.plans.fleet import Fleet
 from fuelgrid.sources import exports
 
 WIDE = ("time,received_at,cloud_event_id,TRACKS.MUNIC.GPS_SPEED (km/h),"
@@ -70,6 +72,28 @@ def test_vehicle_id_from_either_separator(spark):
     assert got == ["123", "456", "789.CSV"]
 
 
+def test_times_are_read_as_their_format_says(spark):
+    # Made-up times: valid ones, others that a plain cast would take, and invalid dates.
+    cells = ["2024-01-01 00:00:01", "2024-01-01 23:59:59.999", "2024-1-1 00:00:01", "2024-01-01", "2024-01-01T00:00:01",
+             " 2024-01-01 00:00:01", "2024-01-01 00:00:01\n", "2024-01-01 00:00:01.5", "2024-01-01 00:00:01.123456",
+             "2024-01-01 00:00:01Z", "2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "0000-01-01 00:00:00", "", None]
+    df = spark.createDataFrame([(x,) for x in cells], "cell string")
+    plain = F.date_trunc("second", F.try_to_timestamp("cell", F.lit(C.TIME_FORMAT)))
+    assert df.where(~C.parse_event_time(F.col("cell")).eqNullSafe(plain)).collect() == []
+    assert df.where(C.parse_event_time(F.col("cell")).isNotNull()).count() >= 2
+
+
+def test_shuffles_grow_with_the_lines(spark, sf0001, monkeypatch):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    n = Fleet(spark, sf0001).lines.count()
+    assert spark.conf.get(name) == spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(session, "TASK_LINES", 50)
+    telemetry = Fleet(spark, sf0001).telemetry
+    assert int(spark.conf.get(name)) == -(-n // 50)
+    monkeypatch.undo()
+    assert telemetry.count() > 0 and Fleet(spark, sf0001).lines.count() == n
+
+
 def test_lines_without_a_header_are_quarantined(spark):
     # Invented lines: the second file has lost its first line.
     df = lines_df(spark, {
