@@ -6,6 +6,7 @@ import math
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -219,3 +220,14 @@ def test_quantiles_equal_a_sort(spark):
     assert len(got) == len(values)
     for r in got:
         assert np.allclose((r.low, r.high), np.quantile(values[r.vehicle_id], [0.25, 0.75]), rtol=1e-12)
+
+
+def test_means_do_not_depend_on_the_order_of_readings(spark):
+    # Made-up speeds of one vehicle, the same ones in two orders.
+    speeds = [(i % 50, 100 * abs(math.sin(i))) for i in range(1000)]
+    means = []
+    for rows in (speeds, speeds[::-1]):
+        df = spark.createDataFrame(rows, "bucket int, speed double").coalesce(1)
+        means.append({r.bucket: r.mean for r in df.groupBy("bucket").agg(T.steady_mean("speed").alias("mean")).collect()})
+    assert means[0] == means[1]
+    assert means[0][7] == pytest.approx(sum(v for b, v in speeds if b == 7) / 20, rel=1e-15)
