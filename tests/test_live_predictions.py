@@ -73,3 +73,19 @@ def test_no_model(spark, tmp_path):
     spark.createDataFrame(rows, "file_path string, line_no bigint, line string").coalesce(1).write.parquet(landing)
     start_prediction_stream(spark, landing, table, checkpoint, None).awaitTermination()
     assert [tuple(x)[2:] for x in read_predictions(spark, table).collect()] == [(7.0, 2.0, None)]
+
+
+def test_sums_of_a_day_are_written_together(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / x) for x in ("landing", "table", "checkpoint"))
+    # Made-up readings: 30 vehicles on the same two days.
+    rows = [(f"a/{100000000000001 + v}.csv", i + 1, x) for v in range(30)
+            for i, x in enumerate([HEADER, f"2026-02-02 10:00:00,{v},", f"2026-02-03 10:00:00,{v},"])]
+    spark.createDataFrame(rows, "file_path string, line_no bigint, line string").coalesce(1).write.parquet(landing)
+    # Small partitions stay apart, as those of a large fleet do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        start_prediction_stream(spark, landing, table, checkpoint, None).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    days = list((tmp_path / "table/speeds/batch_id=0").glob("day=*"))
+    assert len(days) == 2 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
