@@ -47,6 +47,15 @@ def test_kept_telemetry_is_not_parsed_again(spark, sf001):
     assert all("speed_grid" in f for f in driving.inputFiles())
 
 
+def test_headers_are_found_once(spark, sf001):
+    fleet = Fleet(spark, sf001)
+    assert "InMemoryRelation" in optimized(fleet.telemetry)
+    assert "InMemoryRelation" in optimized(fleet.header_flags)
+    lines = fleet.table("export_lines")
+    own = exports.vehicle_header_flags(exports.column_places(lines))
+    assert sorted(map(tuple, fleet.header_flags.collect())) == sorted(map(tuple, own.collect()))
+
+
 def test_released_cleaning_leaves_no_tables(spark):
     rows = [("a", i, 1.0, None, float(i)) for i in range(60)]
     buckets = spark.createDataFrame(
