@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import RandomForestRegressor
 
 from fuelgrid.models import catalog, linear, storage, trees
 from fuelgrid.models.extra_trees import ExtraTreesRegressor
+from fuelgrid.models.grid import GridModel
 from fuelgrid.models.knn import KNNRegressor
 from fuelgrid.models.mlp import MLPRegressor
 from fuelgrid.models.scaling import Standardized
@@ -148,6 +151,22 @@ def test_extra_trees_repeat_under_a_seed(data):
     assert pa == pb
 
 
+def test_a_forest_scores_rows_by_cell_as_its_trees_do(spark, data):
+    _, train, test, _ = data
+    fitted = trees.random_forest(8, 6, scaled=False).fit(train)
+    assert isinstance(fitted, GridModel)
+    forest = RandomForestRegressor(featuresCol="features", labelCol="fuel_rate", numTrees=8, maxDepth=6, seed=42,
+                                   featureSubsetStrategy="all", maxBins=trees.MAX_BINS)
+    reference = Pipeline(stages=[*trees.feature_stages(False), forest]).fit(train)
+    # Beside other vehicles' rows, values on the thresholds themselves and just beyond.
+    speeds, accelerations = ([*map(float, s), *map(float, np.nextafter(s, -np.inf))] for s in fitted.splits)
+    edges = spark.createDataFrame([(s, a) for s in speeds[::9] for a in accelerations[::9]],
+                                  "speed double, acceleration double")
+    rows = test.select("speed", "acceleration").union(edges)
+    got, want = (m.transform(rows).select("speed", "acceleration", "prediction") for m in (fitted, reference))
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count() == rows.count()
+
+
 def test_one_wild_reading_keeps_the_cells_narrow(spark):
     # Invented points; the last one's speed is far beyond any vehicle's.
     rng = np.random.default_rng(17)
